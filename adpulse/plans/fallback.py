@@ -88,8 +88,8 @@ def one_link_per_name(spark: SparkSession, base: str) -> DataFrame:
     return link_lookup(spark, base)
 
 
-def land_insight_records(spark: SparkSession, base: str) -> DataFrame:
-    """First arrival of each ad and day within each fetch (no staging side effects)."""
+def landed_first_arrivals(spark: SparkSession, base: str) -> DataFrame:
+    """First arrival of each ad and day within each fetch, without staging anything."""
     return FB.land_records(_records(spark, base))
 
 
@@ -123,13 +123,14 @@ def backfill_missing_days(spark: SparkSession, base: str, since: dt.date | None
                           until: dt.date | None = None) -> DataFrame:
     """Fetched rows of the range plus one re-read of each account-day they miss.
 
-    Records landed by the end of the range's last day are the fetched rows;
-    fetches landed after it are the re-reads. From those, only rows of a
-    missing account-day are added, first arrival per ad.
+    Records landed by the run's read time (the start of the second day after
+    the range) are the fetched rows; fetches landed later are the re-reads.
+    From those, only rows of a missing account-day are added, first arrival
+    per ad.
     """
     d = DEFAULT_DATES
     since, until = since or d.since, until or d.until
-    cutoff = dt.datetime.combine(until + dt.timedelta(days=1), dt.time())
+    cutoff = dt.datetime.combine(until + dt.timedelta(days=2), dt.time())
     rows = FB.with_day(_records(spark, base)).withColumn("ad_id", FB.null_to_empty("ad_id"))
     rows = rows.where(FB.in_range(F.col("day"), since, until))
     fetched = rows.where(F.col("fetched_at") < F.lit(cutoff))

@@ -115,12 +115,13 @@ def ingest(spark: SparkSession, records: DataFrame, responses: DataFrame, accoun
     1. Records of the requested accounts in the range; fail before loading
        anything when an account returned none.
     2. First arrival per (account, fetch, ad, day).
-    3. Account-days without any row are re-read once from fetches landed
-       after ``cutoff`` (default: the end of ``until``).
+    3. With a ``cutoff`` (the time the run read the feed), records landed
+       by then are the fetched rows and account-days without any row are
+       re-read once from fetches landed after it. Without one, every record
+       is a fetched row and gaps are not re-read.
     4. Flatten, attach creative URLs, stage as zstd Parquet by account and
        day, load into the raw table.
     """
-    cutoff = cutoff or dt.datetime.combine(until + dt.timedelta(days=1), dt.time())
     requested = accounts.select("account_id").distinct()
     run = select_run(records, None, since, until).join(requested, "account_id", "left_semi")
     empty = FB.empty_accounts(requested, run, since, until)
@@ -128,12 +129,14 @@ def ingest(spark: SparkSession, records: DataFrame, responses: DataFrame, accoun
     if missing:
         raise EmptyAccountsError(f"no fallback records for accounts {missing}")
     run = run.withColumn("ad_id", FB.null_to_empty("ad_id"))
-    fetched = FB.first_arrivals(run.where(F.col("fetched_at") < F.lit(cutoff)),
-                                ["account_id", "fetched_at", "ad_id", "day"])
-    reread = FB.first_arrivals(run.where(F.col("fetched_at") >= F.lit(cutoff)),
-                               ["account_id", "ad_id", "day"], ["fetched_at", "page", "pos"])
-    gaps = FB.account_day_gaps(fetched, since, until)
-    rows = FB.backfill(fetched, reread, gaps)
+    if cutoff is None:
+        rows = FB.first_arrivals(run, ["account_id", "fetched_at", "ad_id", "day"])
+    else:
+        fetched = FB.first_arrivals(run.where(F.col("fetched_at") < F.lit(cutoff)),
+                                    ["account_id", "fetched_at", "ad_id", "day"])
+        reread = FB.first_arrivals(run.where(F.col("fetched_at") >= F.lit(cutoff)),
+                                   ["account_id", "ad_id", "day"], ["fetched_at", "page", "pos"])
+        rows = FB.backfill(fetched, reread, FB.account_day_gaps(fetched, since, until))
     flat = FB.flatten(rows, cfg)
     wanted = FB.ads_to_enrich(flat, "Ad_ID")
     urls = FB.creative_urls(responses.join(wanted, "ad_id", "left_semi"), cfg)
@@ -144,8 +147,17 @@ def ingest(spark: SparkSession, records: DataFrame, responses: DataFrame, accoun
     return spark.read.schema(FLAT).parquet(stage_path).select(*FLAT.fieldNames())
 
 
+def run_cutoff(until: dt.date) -> dt.datetime:
+    """When a run over a range reads the feed: the start of the second day after it.
+
+    The range's own fetch lands the day after it ends; fetches landed later
+    are re-reads.
+    """
+    return dt.datetime.combine(until + dt.timedelta(days=2), dt.time())
+
+
 def ingest_insights(spark: SparkSession, base: str) -> DataFrame:
-    """Run the fallback ingest for every account over the default fetch range."""
+    """Run the fallback ingest for every account with records over the default fetch range."""
     work = new_work_dir(spark, "ingest")
     d = DEFAULT_DATES
     return ingest(
@@ -153,7 +165,7 @@ def ingest_insights(spark: SparkSession, base: str) -> DataFrame:
         read_table(spark, base, "insight_records"),
         read_table(spark, base, "creative_responses"),
         read_table(spark, base, "insight_records").select("account_id").distinct(),
-        d.since, d.until, f"{work}/stage", f"{work}/raw",
+        d.since, d.until, f"{work}/stage", f"{work}/raw", cutoff=run_cutoff(d.until),
     )
 
 

@@ -11,7 +11,7 @@ from adpulse.plans import alerts, attributes, fallback, jobs, reporting, winners
 from adpulse.plans.oracle import oracle_queries
 from tests.compare import assert_same
 
-MODULES = (winners, reporting, attributes, fallback, alerts, jobs)
+MODULES = (jobs, winners, reporting, attributes, fallback, alerts)
 SQL = oracle_queries()
 
 
