@@ -22,7 +22,15 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import (
+    DateType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampType,
+)
 
 from adpulse.config import DEFAULT_DATES, DEFAULT_TIERS, TierConfig
 from adpulse.operators import fact as FA
@@ -62,9 +70,14 @@ def ingest_batch_rows(batch: DataFrame) -> DataFrame:
     return first.select(*INGEST_KEY, "fetched_at", "page", "pos")
 
 
-INGEST_SCHEMA = StructType.fromDDL(
-    "account_id string, ad_id string, day date, fetched_at timestamp, page int, pos int"
-)
+INGEST_SCHEMA = StructType([
+    StructField("account_id", StringType(), True),
+    StructField("ad_id", StringType(), True),
+    StructField("day", DateType(), True),
+    StructField("fetched_at", TimestampType(), True),
+    StructField("page", IntegerType(), True),
+    StructField("pos", IntegerType(), True),
+])
 
 
 def start_insight_ingest(spark: SparkSession, landing: str, target: str, checkpoint: str,
