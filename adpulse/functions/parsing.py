@@ -23,6 +23,8 @@ CREATED_TIME_RE = (
     r"^([0-9]{4}-[0-9]{2}-[0-9]{2})"
     r"(?:[T ]([0-9]{2}:[0-9]{2}:[0-9]{2})(\.[0-9]+)?(Z|[+-][0-9]{2}:?[0-9]{2})?)?$"
 )
+# Reads the rewritten creation time; time, fraction and zone are optional.
+CANONICAL_CREATED_FORMAT = "yyyy-MM-dd'T'[HH:mm:ss][.SSSSSSSSS][XXX][XX]"
 
 
 def trim_space(col: Column) -> Column:
@@ -64,28 +66,13 @@ def parse_day(col: Column) -> Column:
 def parse_created_time(col: Column) -> Column:
     """Parse an ad creation time to a UTC timestamp, NULL unless it fits the grammar.
 
-    The offset, when present, is applied; a value without one is read as UTC.
+    One regex pass rewrites a valid value to ``date'T'time fraction zone``
+    (absent parts empty) and one parse with optional sections reads it; the
+    offset, when present, is applied, and a value without one is UTC. Text
+    that fails the grammar never reaches the parser.
     """
-    date_part, time_part, frac, zone = (F.regexp_extract(col, CREATED_TIME_RE, i) for i in (1, 2, 3, 4))
-    micros = F.rpad(F.substring(frac, 2, 6), 6, "0")
-    offset = (
-        F.when(zone == "", F.lit("+00:00"))
-        .when(zone == "Z", F.lit("+00:00"))
-        .when(F.length(zone) == 5, F.concat(F.substring(zone, 1, 3), F.lit(":"), F.substring(zone, 4, 2)))
-        .otherwise(zone)
-    )
-    canonical = F.concat(
-        date_part,
-        F.lit(" "),
-        F.when(time_part == "", F.lit("00:00:00")).otherwise(time_part),
-        F.lit("."),
-        micros,
-        offset,
-    )
-    return F.when(
-        col.rlike(CREATED_TIME_RE),
-        F.try_to_timestamp(canonical, F.lit("yyyy-MM-dd HH:mm:ss.SSSSSSXXX")),
-    )
+    canonical = F.regexp_replace(col, CREATED_TIME_RE, "$1T$2$3$4")
+    return F.when(col.rlike(CREATED_TIME_RE), F.try_to_timestamp(canonical, F.lit(CANONICAL_CREATED_FORMAT)))
 
 
 def utc_date(ts: Column) -> Column:

@@ -24,6 +24,7 @@ from adpulse.plans import alerts as AP
 from adpulse.plans.fallback import link_lookup
 from adpulse.schemas import FLAT, INSIGHT_RECORDS
 from adpulse.session import new_work_dir
+from adpulse.sources.sinks import write_table
 from adpulse.sources.tables import read_table
 
 STAGE_PARTITIONS = ("Account_ID", "day")
@@ -201,13 +202,29 @@ def build_fact(spark: SparkSession, base: str) -> DataFrame:
     return FA.build_fact(read_table(spark, base, "connector_rows"), link_lookup(spark, base), DEFAULT_DATES.as_of)
 
 
+def fact_table(spark: SparkSession, base: str, work: str) -> tuple[DataFrame, DataFrame]:
+    """Build the link lookup and the fact once, written as tables under ``work``.
+
+    The scorecard and the queue read the fact in several branches (profile,
+    daily totals, URLs); reading a written table lets each branch scan only
+    its columns instead of rebuilding the fact.
+    """
+    links = write_table(link_lookup(spark, base), f"{work}/links")
+    rows = read_table(spark, base, "connector_rows")
+    fact = write_table(FA.build_fact(rows, links, DEFAULT_DATES.as_of), f"{work}/fact")
+    return fact, links
+
+
 def winner_scorecard(spark: SparkSession, base: str) -> DataFrame:
     """The 42-column per-name scorecard over the fact table, ordered by name."""
-    return scorecard_of(build_fact(spark, base), link_lookup(spark, base))
+    fact, links = fact_table(spark, base, new_work_dir(spark, "scorecard"))
+    return scorecard_of(fact, links)
 
 
 def queue_new_winners(spark: SparkSession, base: str) -> DataFrame:
     """Merge each name's new highest tier into the queue (insert-only); returns inserted rows."""
-    state = AP.state_over(spark, base)
-    _, inserted = AP.queue_winners(build_fact(spark, base), state)
+    work = new_work_dir(spark, "queue")
+    fact, _ = fact_table(spark, base, work)
+    state = AP.state_over(spark, base, work)
+    _, inserted = AP.queue_winners(fact, state)
     return inserted

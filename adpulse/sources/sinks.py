@@ -63,3 +63,13 @@ def merge_insert_only(target: AppendOnlyTable, source: DataFrame, keys: Sequence
     new = materialize(src.join(existing, key_match(src, existing, keys, null_safe), "left_anti"))
     target.append(new)
     return new
+
+
+def write_table(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as a Parquet table and return a scan of it.
+
+    Used where several branches read one expensive result: each branch then
+    scans only its columns instead of recomputing the whole lineage.
+    """
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
