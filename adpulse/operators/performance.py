@@ -11,11 +11,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adpulse.config import DEFAULT_TIERS, TierConfig
 from adpulse.functions.calendar import month_key, month_start, week_start_sunday
+from adpulse.operators.ranking import row_numbers
 from adpulse.operators.tiers import SUM_MONEY, ratio
 
 
@@ -42,13 +43,12 @@ def monthly_rankings(monthly: DataFrame, cfg: TierConfig = DEFAULT_TIERS) -> Dat
     """Rank names by revenue within a month among those that spent enough that month.
 
     Ties go to the smaller name; NULL revenue ranks last and a NULL name first.
+    A month's names are numbered across many tasks (see ``ranking``), not
+    sorted in one.
     """
-    w = Window.partitionBy("month_year").orderBy(
-        F.col("monthly_revenue").desc_nulls_last(), F.col("ad_name").asc_nulls_first()
-    )
-    return _ranked_pairs(monthly, cfg).select(
-        "month_year", "ad_name", "monthly_revenue", F.row_number().over(w).cast("bigint").alias("revenue_rank")
-    )
+    pairs = _ranked_pairs(monthly, cfg).select("month_year", "ad_name", "monthly_revenue")
+    order = [F.col("monthly_revenue").desc_nulls_last(), F.col("ad_name").asc_nulls_first()]
+    return row_numbers(pairs, ["month_year"], order, "revenue_rank")
 
 
 def monthly_leaders(monthly: DataFrame, cfg: TierConfig = DEFAULT_TIERS) -> DataFrame:
