@@ -68,20 +68,45 @@ def token(name: Column, sep: str, index: int) -> Column:
     return F.get(tokens(name, sep), index)
 
 
+class NameParts:
+    """The convention test and both token lists of one name column, built once.
+
+    Every positional field reuses them, which keeps the expression tree (and
+    the per-row work after common-subexpression elimination) small.
+    """
+
+    def __init__(self, name: Column, cfg: NamingConfig = DEFAULT_NAMING):
+        self.name = name
+        self.cfg = cfg
+        self.new = is_new_style(name, cfg)
+        self.new_tokens = tokens(name, cfg.new_style_sep)
+        self.legacy_tokens = tokens(name, cfg.legacy_sep)
+
+    def field(self, column: str) -> Column:
+        if column == "NA_Col":
+            return F.when(self.new, F.lit("NA"))
+        expr = None
+        if column in NEW_STYLE_FIELDS:
+            expr = F.when(self.new, F.get(self.new_tokens, NEW_STYLE_FIELDS[column]))
+        if column in LEGACY_FIELDS:
+            legacy = F.get(self.legacy_tokens, LEGACY_FIELDS[column])
+            expr = F.when(~self.new, legacy) if expr is None else expr.when(~self.new, legacy)
+        if expr is None:
+            raise KeyError(column)
+        return expr
+
+    def strategist(self) -> Column:
+        """First substring rule (ASCII case ignored) wins; else the legacy strategist token."""
+        expr = None
+        for text, label in self.cfg.strategist_rules:
+            hit = self.name.rlike("(?i)" + literal_regex(text))
+            expr = F.when(hit, F.lit(label)) if expr is None else expr.when(hit, F.lit(label))
+        return expr.when(~self.new, F.get(self.legacy_tokens, self.cfg.legacy_strategist_token))
+
+
 def name_field(name: Column, column: str, cfg: NamingConfig = DEFAULT_NAMING) -> Column:
     """One positional attribute of an ad name under whichever convention it follows."""
-    new = is_new_style(name, cfg)
-    if column == "NA_Col":
-        return F.when(new, F.lit("NA"))
-    expr = None
-    if column in NEW_STYLE_FIELDS:
-        expr = F.when(new, token(name, cfg.new_style_sep, NEW_STYLE_FIELDS[column]))
-    if column in LEGACY_FIELDS:
-        legacy = token(name, cfg.legacy_sep, LEGACY_FIELDS[column])
-        expr = F.when(~new, legacy) if expr is None else expr.when(~new, legacy)
-    if expr is None:
-        raise KeyError(column)
-    return expr
+    return NameParts(name, cfg).field(column)
 
 
 def extract_tag(name: Column, pattern: str) -> Column:
@@ -110,12 +135,7 @@ def product_tag(name: Column, cfg: NamingConfig = DEFAULT_NAMING) -> Column:
 
 def strategist(name: Column, cfg: NamingConfig = DEFAULT_NAMING) -> Column:
     """First substring rule (ASCII case ignored) wins; else the legacy strategist token."""
-    expr = None
-    for text, label in cfg.strategist_rules:
-        hit = name.rlike("(?i)" + literal_regex(text))
-        expr = F.when(hit, F.lit(label)) if expr is None else expr.when(hit, F.lit(label))
-    fallback = token(name, cfg.legacy_sep, cfg.legacy_strategist_token)
-    return expr.when(~is_new_style(name, cfg), fallback)
+    return NameParts(name, cfg).strategist()
 
 
 def week_number(name: Column, cfg: NamingConfig = DEFAULT_NAMING) -> Column:

@@ -170,6 +170,46 @@ def campaign_kpis(rows: DataFrame, campaigns: DataFrame) -> DataFrame:
     )
 
 
+GRAINS = ("day", "week", "month")
+
+
+def period_of(date: Column, grain: str) -> Column:
+    """Start of the day, Sunday-start week or month containing ``date``."""
+    if grain == "day":
+        return date
+    if grain == "week":
+        return week_start_sunday(date)
+    if grain == "month":
+        return month_start(date)
+    raise ValueError(f"grain must be one of {GRAINS}")
+
+
+def performance_by(rows: DataFrame, dims: Sequence[str], grain: str = "day", subtotals: bool = False) -> DataFrame:
+    """Time-series totals and KPIs by day, week or month, broken down by ``dims``.
+
+    With ``subtotals`` the dimensions roll up (each prefix, then the period
+    total); ``grouping_level`` counts the rolled-up columns.
+    """
+    keys = [period_of(F.col("date"), grain).alias("period"), *dims]
+    sums = [
+        money_sum("spend", "spend"),
+        money_sum("action_values_omni_purchase", "revenue"),
+        count_sum("clicks", "clicks"),
+        count_sum("impressions", "impressions"),
+        count_sum("actions_offsite_conversion_fb_pixel_purchase", "purchases"),
+    ]
+    if subtotals:
+        fine = rows.groupBy(*keys).agg(*sums)
+        level = sum((F.grouping(c) for c in ["period", *dims]), F.lit(0)).cast("int")
+        again = [F.sum(c).cast(SUM_MONEY if c in ("spend", "revenue") else "bigint").alias(c)
+                 for c in ("spend", "revenue", "clicks", "impressions", "purchases")]
+        out = fine.rollup("period", *dims).agg(level.alias("grouping_level"), *again)
+    else:
+        out = rows.groupBy(*keys).agg(*sums)
+    k = kpi_columns()
+    return out.select("*", *[k[name].alias(name) for name in ("ctr", "cpc", "cpa", "roas", "conversion_rate")])
+
+
 def performance_by_period(rows: DataFrame, campaigns: DataFrame) -> DataFrame:
     """Monthly totals by account and campaign with account, month and grand subtotals.
 

@@ -73,8 +73,8 @@ def platform_url(rows: DataFrame, name: str = "ad_name", url: Column | None = No
 
 def name_fields(names: DataFrame, name: str = "ad_name", cfg: NamingConfig = DEFAULT_NAMING) -> DataFrame:
     """The positional attributes of each name under its naming convention."""
-    n = F.col(name)
-    return names.select(n.alias("ad_name"), *[N.name_field(n, c, cfg).alias(c) for c in N.FIELD_ORDER])
+    parts = N.NameParts(F.col(name), cfg)
+    return names.select(F.col(name).alias("ad_name"), *[parts.field(c).alias(c) for c in N.FIELD_ORDER])
 
 
 def name_tags(names: DataFrame, name: str = "ad_name", cfg: NamingConfig = DEFAULT_NAMING) -> DataFrame:
@@ -95,7 +95,8 @@ def name_attributes(names: DataFrame, as_of, name: str = "ad_name",
     ``keep`` lists further columns of ``names`` to carry along.
     """
     n = F.col(name)
-    fields = {c: N.name_field(n, c, cfg) for c in N.FIELD_ORDER}
+    parts = N.NameParts(n, cfg)
+    fields = {c: parts.field(c) for c in N.FIELD_ORDER}
     return names.select(
         n.alias("ad_name"),
         *keep,
@@ -104,7 +105,7 @@ def name_attributes(names: DataFrame, as_of, name: str = "ad_name",
         N.creative_type(n, cfg).alias("CreativeType"),
         N.editor_tag(n, cfg).alias("Editor"),
         N.product_tag(n, cfg).alias("Product"),
-        N.strategist(n, cfg).alias("CreativeStrategist"),
+        parts.strategist().alias("CreativeStrategist"),
         N.launch_date(n, as_of, cfg).alias("Ad_Launch_Date"),
     )
 

@@ -34,12 +34,6 @@ class EmptyAccountsError(RuntimeError):
     """Requested accounts returned no records; nothing was loaded."""
 
 
-def read_landed_records(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """Landed fallback records with their declared schema (JSON or Parquet), never inferred."""
-    reader = spark.read.schema(INSIGHT_RECORDS)
-    return reader.json(path) if fmt == "json" else reader.parquet(path)
-
-
 def select_run(records: DataFrame, accounts: Sequence[str] | None, since: dt.date | None,
                until: dt.date | None) -> DataFrame:
     """Records of the requested accounts whose day lies in the inclusive range.
