@@ -165,11 +165,16 @@ def ingest_insights(spark: SparkSession, base: str) -> DataFrame:
 
 
 def fallback_flat(spark: SparkSession, base: str) -> DataFrame:
-    """Fallback records as the URL-enriched 27-column table, first arrival per fetch."""
+    """Fallback records as the URL-enriched 27-column table, one row per account, ad and day.
+
+    A day restated by a later fetch takes that fetch's figures (earliest page
+    and position within it), so feeding these rows to the fact build counts
+    each ad-day once.
+    """
     records = FB.with_day(read_table(spark, base, "insight_records")).withColumn("ad_id", FB.null_to_empty("ad_id"))
-    firsts = FB.first_arrivals(records, ["account_id", "fetched_at", "ad_id", "day"])
+    latest = FB.latest_restatement(records, ["account_id", "ad_id", "day"])
     urls = FB.creative_urls(read_table(spark, base, "creative_responses"))
-    return FB.enrich_creatives(FB.flatten(firsts), urls).select(*FLAT.fieldNames())
+    return FB.enrich_creatives(FB.flatten(latest), urls).select(*FLAT.fieldNames())
 
 
 def insights_to_import(spark: SparkSession, base: str) -> DataFrame:
