@@ -11,31 +11,35 @@ from adpulse.config import DEFAULT_DATES
 from adpulse.functions.parsing import parse_decimal
 from adpulse.operators import fallback as FB
 from adpulse.operators.performance import money_sum
-from adpulse.sources.tables import read_table
+from adpulse.sources.tables import read_table, spread_for_row_work
 
 
 def _records(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "insight_records")
 
 
+def _record_work(spark: SparkSession, base: str) -> DataFrame:
+    return spread_for_row_work(_records(spark, base))
+
+
 def insight_scalar_metrics(spark: SparkSession, base: str) -> DataFrame:
     """Typed spend, clicks, link clicks, impressions and day of every landed record."""
-    return FB.scalar_metrics(_records(spark, base))
+    return FB.scalar_metrics(_record_work(spark, base))
 
 
 def insight_action_counts(spark: SparkSession, base: str) -> DataFrame:
     """Purchase, cart, checkout and video-view counts of every landed record."""
-    return FB.action_counts(_records(spark, base))
+    return FB.action_counts(_record_work(spark, base))
 
 
 def insight_conversion_values(spark: SparkSession, base: str) -> DataFrame:
     """Purchase, checkout and cart values of every landed record."""
-    return FB.conversion_values(_records(spark, base))
+    return FB.conversion_values(_record_work(spark, base))
 
 
 def insight_video_metrics(spark: SparkSession, base: str) -> DataFrame:
     """Video plays and average play time (seconds) of every landed record."""
-    return FB.video_metrics(_records(spark, base))
+    return FB.video_metrics(_record_work(spark, base))
 
 
 def account_day_gaps(spark: SparkSession, base: str) -> DataFrame:

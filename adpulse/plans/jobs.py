@@ -24,10 +24,13 @@ from adpulse.plans import alerts as AP
 from adpulse.plans.fallback import link_lookup
 from adpulse.schemas import FLAT, INSIGHT_RECORDS
 from adpulse.session import new_work_dir
-from adpulse.sources.sinks import write_table
-from adpulse.sources.tables import read_table
+from adpulse.sources.sinks import materialize, write_table
+from adpulse.sources.tables import read_table, spread_for_row_work
 
-STAGE_PARTITIONS = ("Account_ID", "day")
+# The ingest stages one folder per account (files sorted by day) and loads a raw
+# table partitioned by account and day, so a replace rewrites only loaded days.
+STAGE_PARTITIONS = ("Account_ID",)
+RAW_PARTITIONS = ("Account_ID", "day")
 
 
 class EmptyAccountsError(RuntimeError):
@@ -49,16 +52,17 @@ def select_run(records: DataFrame, accounts: Sequence[str] | None, since: dt.dat
     return out
 
 
-def write_staged(df: DataFrame, path: str, partitions: Sequence[str]) -> None:
-    """zstd Parquet partitioned by ``partitions``.
+def write_staged(df: DataFrame, path: str, partitions: Sequence[str], order: Sequence[str] = ()) -> None:
+    """zstd Parquet partitioned by ``partitions``, rows sorted by ``order`` within files.
 
-    Range partitioning on the partition columns plus the ad id keeps each
-    task on a contiguous run of partitions (few files) while splitting a
-    hot account-day over several tasks.
+    Range partitioning on the partition and order columns plus the ad id
+    keeps each task on a contiguous run of partitions (few files) while
+    splitting a hot account or account-day over several tasks.
     """
-    keys = [*partitions, "ad_id" if "ad_id" in df.columns else "Ad_ID"]
+    keys = [*partitions, *order, "ad_id" if "ad_id" in df.columns else "Ad_ID"]
     (
         df.repartitionByRange(*[F.col(k) for k in keys])
+        .sortWithinPartitions(*keys)
         .write.mode("overwrite")
         .option("compression", "zstd")
         .partitionBy(*partitions)
@@ -114,8 +118,10 @@ def ingest(spark: SparkSession, records: DataFrame, responses: DataFrame, accoun
        by then are the fetched rows and account-days without any row are
        re-read once from fetches landed after it. Without one, every record
        is a fetched row and gaps are not re-read.
-    4. Flatten, attach creative URLs, stage as zstd Parquet by account and
-       day, load into the raw table.
+    4. Flatten, attach creative URLs, stage as zstd Parquet (one folder per
+       account, sorted by day) and load into the raw table, which is
+       partitioned by account and day: ``append`` adds rows, ``replace``
+       overwrites only the account-days loaded.
     """
     requested = accounts.select("account_id").distinct()
     run = select_run(records, None, since, until).join(requested, "account_id", "left_semi")
@@ -135,10 +141,10 @@ def ingest(spark: SparkSession, records: DataFrame, responses: DataFrame, accoun
     flat = FB.flatten(rows, cfg)
     wanted = FB.ads_to_enrich(flat, "Ad_ID")
     urls = FB.creative_urls(responses.join(wanted, "ad_id", "left_semi"), cfg)
-    enriched = FB.enrich_creatives(flat, urls).select(*FLAT.fieldNames())
-    write_staged(enriched, stage_path, STAGE_PARTITIONS)
+    enriched = materialize(FB.enrich_creatives(flat, urls).select(*FLAT.fieldNames()))
+    write_staged(enriched, stage_path, STAGE_PARTITIONS, ["day"])
     staged = spark.read.schema(FLAT).parquet(stage_path).select(*FLAT.fieldNames())
-    load_raw(spark, staged, raw_path, STAGE_PARTITIONS, mode)
+    load_raw(spark, staged, raw_path, RAW_PARTITIONS, mode)
     return spark.read.schema(FLAT).parquet(stage_path).select(*FLAT.fieldNames())
 
 
@@ -157,7 +163,7 @@ def ingest_insights(spark: SparkSession, base: str) -> DataFrame:
     d = DEFAULT_DATES
     return ingest(
         spark,
-        read_table(spark, base, "insight_records"),
+        spread_for_row_work(read_table(spark, base, "insight_records")),
         read_table(spark, base, "creative_responses"),
         read_table(spark, base, "insight_records").select("account_id").distinct(),
         d.since, d.until, f"{work}/stage", f"{work}/raw", cutoff=run_cutoff(d.until),
@@ -171,7 +177,8 @@ def fallback_flat(spark: SparkSession, base: str) -> DataFrame:
     and position within it), so feeding these rows to the fact build counts
     each ad-day once.
     """
-    records = FB.with_day(read_table(spark, base, "insight_records")).withColumn("ad_id", FB.null_to_empty("ad_id"))
+    records = FB.with_day(spread_for_row_work(read_table(spark, base, "insight_records")))
+    records = records.withColumn("ad_id", FB.null_to_empty("ad_id"))
     latest = FB.latest_restatement(records, ["account_id", "ad_id", "day"])
     urls = FB.creative_urls(read_table(spark, base, "creative_responses"))
     return FB.enrich_creatives(FB.flatten(latest), urls).select(*FLAT.fieldNames())
