@@ -216,7 +216,7 @@ def fact_table(spark: SparkSession, base: str, work: str) -> tuple[DataFrame, Da
     its columns instead of rebuilding the fact.
     """
     links = write_table(link_lookup(spark, base), f"{work}/links")
-    rows = read_table(spark, base, "connector_rows")
+    rows = spread_for_row_work(read_table(spark, base, "connector_rows"))
     fact = write_table(FA.build_fact(rows, links, DEFAULT_DATES.as_of), f"{work}/fact")
     return fact, links
 
