@@ -23,18 +23,26 @@ from adpulse.sources.tables import read_paths
 
 @dataclass
 class AppendOnlyTable:
-    """Read-only seed folders plus one folder that appends go to."""
+    """Read-only seed folders plus one folder that appends go to.
+
+    With ``partition_by`` the appended folder is partitioned on those columns,
+    so reads filtered or semi-joined on them skip the other partitions.
+    """
 
     spark: SparkSession
     schema: T.StructType
     path: str
     seeds: Sequence[str] = field(default_factory=tuple)
+    partition_by: Sequence[str] = field(default_factory=tuple)
 
     def read(self) -> DataFrame:
-        return read_paths(self.spark, self.schema, [*self.seeds, self.path])
+        return read_paths(self.spark, self.schema, [*self.seeds, self.path]).select(*self.schema.fieldNames())
 
     def append(self, df: DataFrame) -> None:
-        df.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields]).write.mode("append").parquet(self.path)
+        writer = df.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields]).write.mode("append")
+        if self.partition_by:
+            writer = writer.partitionBy(*self.partition_by)
+        writer.parquet(self.path)
 
 
 def key_match(left: DataFrame, right: DataFrame, keys: Sequence[str], null_safe: bool) -> Column:
@@ -51,14 +59,48 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+# Most partition values a merge lists as a filter; beyond it the whole target is read.
+MAX_PRUNED_PARTITIONS = 10_000
+
+
+def touched_partitions(source: DataFrame, columns: Sequence[str]) -> Column | None:
+    """A partition filter matching the ``columns`` values present in ``source``.
+
+    The distinct values are a short list (for a day column, at most the days
+    in one batch), read to the driver as a partition list; a literal filter
+    on partition columns is applied to the file listing, so other partitions
+    are never opened. Returns None when there are more than
+    ``MAX_PRUNED_PARTITIONS`` values (the caller then reads all partitions).
+    """
+    values = source.select(*columns).distinct().limit(MAX_PRUNED_PARTITIONS + 1).collect()
+    if len(values) > MAX_PRUNED_PARTITIONS:
+        return None
+    cond = F.lit(False)
+    for row in values:
+        match = F.lit(True)
+        for c in columns:
+            match = match & F.col(c).eqNullSafe(F.lit(row[c]))
+        cond = cond | match
+    return cond
+
+
 def merge_insert_only(target: AppendOnlyTable, source: DataFrame, keys: Sequence[str],
                       null_safe: bool = True) -> DataFrame:
     """Append the source rows that have no match in the target on ``keys``.
 
     Never updates or deletes. Source rows repeating a key among themselves
-    are inserted once. Returns the inserted rows.
+    are inserted once. Returns the inserted rows. When the target is
+    partitioned on key columns, only the partitions the source touches are
+    read (see :func:`touched_partitions`), so a merge costs the source's
+    partitions, not the whole table.
     """
-    existing = target.read().select(*keys).distinct()
+    existing = target.read().select(*keys)
+    pruning = [k for k in target.partition_by if k in keys]
+    if pruning:
+        cond = touched_partitions(source, pruning)
+        if cond is not None:
+            existing = existing.where(cond)
+    existing = existing.distinct()
     src = source.dropDuplicates(list(keys))
     new = materialize(src.join(existing, key_match(src, existing, keys, null_safe), "left_anti"))
     target.append(new)

@@ -82,8 +82,12 @@ INGEST_SCHEMA = StructType([
 
 def start_insight_ingest(spark: SparkSession, landing: str, target: str, checkpoint: str,
                          available_now: bool = True, files_per_trigger: int | None = None) -> StreamingQuery:
-    """Insert-only merge of each batch's first arrivals into ``target`` on (account, ad, day)."""
-    table = AppendOnlyTable(spark, INGEST_SCHEMA, target)
+    """Insert-only merge of each batch's first arrivals into ``target`` on (account, ad, day).
+
+    The target is partitioned by day; a batch reads back only the days it
+    holds, so a merge does not grow with the target.
+    """
+    table = AppendOnlyTable(spark, INGEST_SCHEMA, target, partition_by=("day",))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         merge_insert_only(table, ingest_batch_rows(batch), INGEST_KEY, null_safe=True)
@@ -92,7 +96,7 @@ def start_insight_ingest(spark: SparkSession, landing: str, target: str, checkpo
 
 
 def read_ingested(spark: SparkSession, target: str) -> DataFrame:
-    return AppendOnlyTable(spark, INGEST_SCHEMA, target).read()
+    return AppendOnlyTable(spark, INGEST_SCHEMA, target, partition_by=("day",)).read()
 
 
 # ---------------------------------------------------------------- daily totals
