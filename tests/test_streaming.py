@@ -112,3 +112,27 @@ def test_fact_stream_matches_batch_build(spark):
     key = ["Ad_Name", "Date", "Spend", "Creative_Facebook_URL_Fixed"]
     assert sorted(map(tuple, got.select(*key).collect())) == sorted(map(tuple, want.select(*key).collect()))
     assert got.where(F.col("Ad_Name") == "a").count() == 2
+
+
+def test_winner_stream_equals_queue_job_after_each_batch(spark):
+    from tests.test_winners import DAYS, connector
+
+    from adpulse.plans import alerts as AP
+
+    early = [d for d in DAYS if d[2] <= D(2025, 1, 15)]
+    later = [d for d in DAYS if d[2] > D(2025, 1, 15)]
+    work = tempfile.mkdtemp(prefix="adpulse-stream-")
+    streamed = state(spark)
+    for part in (early, later):
+        connector(spark, part).coalesce(1).write.mode("append").parquet(f"{work}/landing")
+        S.start_winner_stream(spark, f"{work}/landing", f"{work}/history", streamed, f"{work}/ckpt").awaitTermination()
+    stepwise = state(spark)
+    AP.queue_winners(AP.connector_as_fact(connector(spark, early)), stepwise)
+    AP.queue_winners(AP.connector_as_fact(connector(spark, early + later)), stepwise)
+
+    def keys(st):
+        return {(r.ad_name, r.winner_type, r.achieved_date) for r in st.queue.read().collect()}
+
+    assert keys(streamed) == keys(stepwise)
+    assert ("steady", "Level 1 Winner", D(2025, 1, 11)) in keys(streamed)
+    assert ("steady", "Level 3 Winner", D(2025, 2, 5)) in keys(streamed)
