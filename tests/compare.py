@@ -1,4 +1,4 @@
-"""Run a report in Spark and its reference SQL in DuckDB, and compare the rows."""
+"""Run a report in Spark and its SQL statement in DuckDB, and compare the rows."""
 
 from __future__ import annotations
 

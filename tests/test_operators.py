@@ -1,4 +1,4 @@
-"""Operators without reference SQL, checked against brute-force versions on built rows.
+"""Operators without a SQL statement, checked against brute-force versions on built rows.
 
 All rows are made up for the tests.
 """

@@ -1,4 +1,4 @@
-"""Every report with reference SQL matches it on the sf0.01 tables and on the odd tables.
+"""Every report with a DuckDB SQL statement matches it on the sf0.01 tables and on the odd tables.
 
 The odd tables hold NULLs, repeated rows and repeated keys.
 """
