@@ -87,6 +87,9 @@ class IngestConfig:
     # Types accepted for each conversion value, in the value and cost lists.
     purchase_value_types: tuple[str, ...] = ("purchase", "omni_purchase")
     cart_value_types: tuple[str, ...] = ("omni_add_to_cart", "add_to_cart")
+    # When a value list has no positive value, use count x unit cost instead.
+    # That product is a cost-based figure, so reports can switch it off.
+    cost_fallback: bool = True
     # Play times in the fallback feed are milliseconds.
     play_time_divisor: float = 1000.0
     # Prefix that turns an effective story id into a post URL.
@@ -119,6 +122,13 @@ class RunDates:
     until: dt.date = dt.date(2025, 12, 31)
 
 
+# Ledger decoding that also reads the queue's own spelling ('Level n Winner'), for
+# ledgers filled from the queue.
+BOTH_LEDGER_SPELLINGS = AlertConfig(ledger_level_labels=(
+    ("Level 1", 1), ("Level 2", 2), ("Level 3", 3),
+    ("Level 1 Winner", 1), ("Level 2 Winner", 2), ("Level 3 Winner", 3),
+))
+
 DEFAULT_TIERS = TierConfig()
 DEFAULT_NAMING = NamingConfig()
 DEFAULT_INGEST = IngestConfig()

@@ -42,12 +42,14 @@ def first_nonzero_count(actions: Column, action_types: Sequence[str]) -> Column:
     return F.coalesce(*[F.nullif(c, F.lit(0)) for c in counts[:-1]], counts[-1])
 
 
-def conversion_value(values: Column, costs: Column, count: Column, types: Sequence[str]) -> Column:
+def conversion_value(values: Column, costs: Column, count: Column, types: Sequence[str],
+                     cost_fallback: bool = True) -> Column:
     """Conversion value with the cost-based fallback, as ``decimal(18,4)``.
 
     The first value entry (list order) of an accepted type that is a number > 0
     wins. Otherwise, when ``count`` > 0, ``count`` x the first parsable cost
-    entry of an accepted type, rounded half-up to cents. Otherwise 0.
+    entry of an accepted type, rounded half-up to cents (skipped when
+    ``cost_fallback`` is off). Otherwise 0.
     """
     positive = F.filter(
         as_list(values),
@@ -60,10 +62,13 @@ def conversion_value(values: Column, costs: Column, count: Column, types: Sequen
     )
     unit_cost = parse_decimal(F.get(priced, 0)["value"], 18, 8)
     from_cost = F.round(count.cast("decimal(18,0)") * unit_cost, 2)
+    zero = F.lit(0).cast("decimal(18,4)")
+    if not cost_fallback:
+        return F.coalesce(direct, zero)
     return (
         F.when(direct.isNotNull(), direct)
         .when((count > 0) & unit_cost.isNotNull(), from_cost.cast("decimal(18,4)"))
-        .otherwise(F.lit(0).cast("decimal(18,4)"))
+        .otherwise(zero)
     )
 
 

@@ -69,10 +69,11 @@ def action_counts(records: DataFrame, cfg: IngestConfig = DEFAULT_INGEST) -> Dat
 def value_columns(cfg: IngestConfig = DEFAULT_INGEST) -> dict[str, Column]:
     counts = count_columns(cfg)
     vals, costs = F.col("action_values"), F.col("cost_per_action_type")
+    fb = cfg.cost_fallback
     return {
-        "purchase_value": A.conversion_value(vals, costs, counts["purchases"], cfg.purchase_value_types),
-        "checkout_value": A.conversion_value(vals, costs, counts["initiated_checkout"], cfg.checkout_types),
-        "cart_value": A.conversion_value(vals, costs, counts["add_to_cart"], cfg.cart_value_types),
+        "purchase_value": A.conversion_value(vals, costs, counts["purchases"], cfg.purchase_value_types, fb),
+        "checkout_value": A.conversion_value(vals, costs, counts["initiated_checkout"], cfg.checkout_types, fb),
+        "cart_value": A.conversion_value(vals, costs, counts["add_to_cart"], cfg.cart_value_types, fb),
     }
 
 

@@ -158,3 +158,11 @@ def test_video_sums(spark):
     ])
     assert column(df, A.summed_count(F.col("acts"), "video_view")) == [7, 0, 0]
     assert column(df, A.summed_value(F.col("vals")) / 1000) == [2.0, 0.0, 0.0]
+
+
+def test_cost_fallback_can_be_switched_off(spark):
+    df = actions_df(spark, [([("purchase", "3")], [("purchase", "0")], [("purchase", "4.5")]),
+                            ([], [("omni_purchase", "80")], [])])
+    count = A.first_count(F.col("acts"), "purchase")
+    expr = A.conversion_value(F.col("vals"), F.col("costs"), count, ("purchase", "omni_purchase"), cost_fallback=False)
+    assert column(df, expr) == [Decimal("0.0000"), Decimal("80.0000")]

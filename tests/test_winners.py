@@ -14,6 +14,8 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from adpulse.config import BOTH_LEDGER_SPELLINGS
+from adpulse.operators import alerts as AL
 from adpulse.operators import performance as P
 from adpulse.operators import tiers as T
 from adpulse.plans import alerts as AP
@@ -175,3 +177,12 @@ def test_alert_cycle_emits_once_and_acknowledges(spark):
     assert st.ledger.read().count() == 3
     again = AP.acknowledge(st, receipts)
     assert again.count() == 0
+
+
+def test_ledger_can_decode_the_queue_spelling(spark):
+    st = state(spark, [ledger_row("fader", "Level 2 Winner")])
+    running = T.running_totals(T.daily_totals(T.metric_rows(connector(spark))))
+    highest = T.highest_level(T.first_achievements(T.tier_days(running)))
+    default = {r.ad_name for r in AL.new_winners(highest, st.ledger.read()).collect()}
+    both = {r.ad_name for r in AL.new_winners(highest, st.ledger.read(), BOTH_LEDGER_SPELLINGS).collect()}
+    assert "fader" in default and "fader" not in both
