@@ -1,8 +1,11 @@
 -- Greatest trimmed link per ad name among those with an ad-platform prefix.
-WITH u AS (
-    SELECT ad_name,
-           regexp_replace(link_url, '^[\s\x{0b}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+|[\s\x{0b}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+$', '', 'g') AS url
-    FROM connector_rows
+WITH ws AS (
+    -- Unicode white space: tab to carriage return, space, next line, no-break and other spaces.
+    SELECT chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(32)
+        || chr(133) || chr(160) || chr(5760) || chr(8192) || chr(8193) || chr(8194) || chr(8195) || chr(8196) || chr(8197) || chr(8198) || chr(8199) || chr(8200) || chr(8201) || chr(8202) || chr(8232) || chr(8233) || chr(8239) || chr(8287) || chr(12288) AS w
+),
+u AS (
+    SELECT ad_name, trim(link_url, w) AS url FROM connector_rows, ws
 )
 SELECT ad_name, max(url) AS creative_facebook_url
 FROM u
