@@ -50,3 +50,12 @@ def test_connector_scan_is_pruned(spark, root):
 def test_range_filter_reaches_the_fallback_scan(spark, root):
     text = plan_text(fallback.empty_accounts(spark, str(root / "sf0.001")))
     assert "PushedFilters" in text
+
+
+def test_tier_chain_shuffles_twice(spark, root):
+    """Daily totals shuffle once (after a partial aggregate), the windows once by name; nothing else."""
+    text = plan_text(winners.highest_level(spark, str(root / "sf0.001")))
+    physical = text.split("\n\n(1)")[0]
+    assert physical.count("Exchange") == 2
+    assert physical.count("HashAggregate") == 2
+    assert "WindowGroupLimit" in physical
