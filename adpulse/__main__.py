@@ -28,7 +28,7 @@ def available() -> dict:
                 continue
             params = inspect.signature(fn).parameters
             required = [p for p, v in params.items() if v.default is inspect.Parameter.empty]
-            if required == ["spark", "base"]:
+            if required == ["spark", "base"] and inspect.signature(fn).return_annotation == "DataFrame":
                 found.setdefault(name, fn)
     return found
 
