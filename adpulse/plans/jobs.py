@@ -2,8 +2,9 @@
 
 ``ingest`` turns landed fallback records and creative lookups into the
 27-column daily ad table, deduplicated, gap-checked, backfilled, URL-enriched,
-staged as zstd Parquet partitioned by account and day, and loaded into the
-raw table. ``build_fact`` conforms connector-layout rows into the 50-column
+staged as zstd Parquet (one folder per account) and loaded into a raw table
+partitioned by account and day. ``land`` keeps the first arrival of each ad
+and day within a fetch and stages it by account and day. ``build_fact`` conforms connector-layout rows into the 50-column
 fact; ``winner_scorecard`` and ``queue_new_winners`` read that fact.
 """
 
@@ -75,8 +76,7 @@ def load_raw(spark: SparkSession, staged: DataFrame, raw_path: str, partitions:
     """Append staged rows to the raw table, or overwrite only the partitions loaded."""
     writer = staged.write.option("compression", "zstd").partitionBy(*partitions)
     if mode == "replace":
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        writer.mode("overwrite").parquet(raw_path)
+        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(raw_path)
     elif mode == "append":
         writer.mode("append").parquet(raw_path)
     else:
