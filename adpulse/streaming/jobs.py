@@ -183,11 +183,15 @@ def start_winner_stream(spark: SparkSession, landing: str, history: str, state:
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        append_history(batch, history, batch_id)
-        touched = batch.select("ad_name").distinct()
-        hist = history_rows(spark, history)
-        rows = hist.join(touched, hist["ad_name"].eqNullSafe(touched["ad_name"]), "left_semi")
-        AP.queue_winners(AP.connector_as_fact(rows), state, tiers)
+        batch.persist()
+        try:
+            append_history(batch, history, batch_id)
+            touched = batch.select("ad_name").distinct()
+            hist = history_rows(spark, history)
+            rows = hist.join(touched, hist["ad_name"].eqNullSafe(touched["ad_name"]), "left_semi")
+            AP.queue_winners(AP.connector_as_fact(rows), state, tiers)
+        finally:
+            batch.unpersist()
 
     return _run(landed_stream(spark, landing, CONNECTOR_ROWS, files_per_trigger), handle, checkpoint, available_now)
 
@@ -203,6 +207,13 @@ def start_fact_stream(spark: SparkSession, landing: str, history: str, fact: str
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            rebuild(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    def rebuild(batch: DataFrame, batch_id: int) -> None:
         append_history(batch, history, batch_id)
         touched = batch.select(name_bucket().alias("name_bucket")).distinct()
         hist = history_rows(spark, history).withColumn("name_bucket", name_bucket())
