@@ -221,3 +221,24 @@ def queue_replay(running: DataFrame, cfg: TierConfig = DEFAULT_TIERS) -> DataFra
             "running_revenue",
         )
     )
+
+
+def weekly_progress(replay: DataFrame) -> DataFrame:
+    """Per Sunday-start week, the names that reached a higher tier in it.
+
+    Built from :func:`queue_replay` rows (days a new, higher tier was
+    reached): the week's highest new level, the first day of the week it
+    moved up, and the level held before the week (0 if none). The window
+    runs per name over at most one row per week.
+    """
+    weekly = replay.groupBy(
+        "ad_name", F.date_sub(F.col("queued_on"), F.dayofweek(F.col("queued_on")) - 1).alias("week_start")
+    ).agg(F.max("level").alias("new_level"), F.min("queued_on").alias("first_moved_on"))
+    w = Window.partitionBy("ad_name").orderBy("week_start")
+    return weekly.select(
+        "week_start",
+        "ad_name",
+        F.coalesce(F.lag("new_level").over(w), F.lit(0)).cast("bigint").alias("previous_level"),
+        F.col("new_level").cast("bigint").alias("new_level"),
+        "first_moved_on",
+    )

@@ -79,6 +79,11 @@ def daily_queue_replay(spark: SparkSession, base: str) -> DataFrame:
     return T.queue_replay(connector_running(spark, base))
 
 
+def weekly_tier_progress(spark: SparkSession, base: str) -> DataFrame:
+    """Names that moved up a winner tier in each Sunday-start week, from and to which level."""
+    return T.weekly_progress(T.queue_replay(connector_running(spark, base)))
+
+
 def bonus_by_editor(spark: SparkSession, base: str) -> DataFrame:
     """Winner count and bonus total per editor code parsed from the name."""
     levels = T.name_levels(connector_running(spark, base)).where(F.col("highest_level") > 0)
