@@ -1,4 +1,7 @@
-"""Column expressions on small rows built here, including odd ones."""
+"""Column expressions on small rows built here, including odd ones.
+
+All values are made up for the tests, some of them deliberately malformed.
+"""
 
 from __future__ import annotations
 
