@@ -42,6 +42,8 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
         .appName(app_name)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        # Call-site capture for DataFrame error messages; off, it cuts plan building by about a third.
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     )
     for key, value in SESSION_SETTINGS.items():
