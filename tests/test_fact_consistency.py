@@ -7,8 +7,12 @@ through the connector layout unchanged.
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import functions as F
 
+from adpulse.operators import tiers as T
+from adpulse.operators.scorecard import winner_scorecard
 from adpulse.plans import attributes, jobs
 
 
@@ -54,3 +58,21 @@ def test_fallback_rows_round_trip_through_the_connector_layout(spark, root):
     fact = jobs.fallback_into_fact(spark, base)
     assert fact.count() == imported.count()
     assert fact.agg(F.sum("Spend")).first()[0] == imported.agg(F.sum("spend")).first()[0]
+
+
+def test_scorecard_assembles_the_tier_results(spark, root):    base = str(root / "sf0.01")
+    fact, links = jobs.fact_table(spark, base, tempfile.mkdtemp(prefix="adpulse-card-"))
+    card = winner_scorecard(fact, links)
+    running = T.running_totals(T.daily_totals(T.metric_rows(fact, "Ad_Name", "Date", T.FACT_METRICS)))
+    highest = T.highest_level(T.first_achievements(T.tier_days(running)))
+    life = T.lifetime_totals(running)
+    got = {r.Ad_Name: (r.total_lifetime_spend, r.highest_level_num, r.highest_level_achieved_date, r.bonus_amount,
+                       r.is_monthly_highest_flag) for r in card.collect()}
+    levels = {r.ad_name: (r.level, r.achieved_date) for r in highest.collect()}
+    spends = {r.ad_name: r.total_lifetime_spend for r in life.collect()}
+    bonus = {None: 0, 1: 25, 2: 50, 3: 150}
+    want = {n: (spends[n], *levels.get(n, (None, None)), bonus[levels.get(n, (None,))[0]],
+                1 if n in levels else 0) for n in spends}
+    assert got == want
+    names = [r.Ad_Name for r in card.collect()]
+    assert names == sorted(names, key=lambda n: (n is not None, n or ""))
