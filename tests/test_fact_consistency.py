@@ -60,7 +60,8 @@ def test_fallback_rows_round_trip_through_the_connector_layout(spark, root):
     assert fact.agg(F.sum("Spend")).first()[0] == imported.agg(F.sum("spend")).first()[0]
 
 
-def test_scorecard_assembles_the_tier_results(spark, root):    base = str(root / "sf0.01")
+def test_scorecard_assembles_the_tier_results(spark, root):
+    base = str(root / "sf0.01")
     fact, links = jobs.fact_table(spark, base, tempfile.mkdtemp(prefix="adpulse-card-"))
     card = winner_scorecard(fact, links)
     running = T.running_totals(T.daily_totals(T.metric_rows(fact, "Ad_Name", "Date", T.FACT_METRICS)))
