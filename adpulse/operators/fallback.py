@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adpulse.config import DEFAULT_INGEST, IngestConfig
@@ -138,13 +138,34 @@ def flatten(records: DataFrame, cfg: IngestConfig = DEFAULT_INGEST) -> DataFrame
     )
 
 
-def first_arrivals(df: DataFrame, keys: Sequence[str], order: Sequence[str] = ("page", "pos")) -> DataFrame:
-    """Keeps the first row to arrive per ``keys`` (NULL keys group together).
+def _ascending(col: str, descending: bool = False) -> list[Column]:
+    """Sort-key fields that order ``col`` ascending (or descending), NULL last, under ``min``."""
+    c = F.col(col)
+    key = -F.unix_micros(c) if descending and col == "fetched_at" else (-c if descending else c)
+    return [c.isNull().alias(f"_null_{col}"), key.alias(f"_key_{col}")]
+
+
+def first_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[str],
+                    descending: Sequence[str] = ()) -> DataFrame:
+    """Keeps one row per ``keys`` (NULL keys group together): the first in ``order``.
 
-    A top-1-per-group window, which Spark runs with a group limit before the sort.
+    Columns in ``descending`` sort latest first; NULLs sort last. This is an
+    aggregate (``min`` over a struct of the sort keys and the row), not a
+    window: repeated rows are reduced map-side before the shuffle, so a group
+    of copies holding a large share of all rows never lands whole in one
+    task. Remaining ties are broken by the rest of the row.
     """
-    w = Window.partitionBy(*keys).orderBy(*[F.col(c).asc_nulls_last() for c in order])
-    return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+    rest = [c for c in df.columns if c not in keys]
+    sort_fields = [f for c in order for f in _ascending(c, c in descending)]
+    packed = F.struct(*sort_fields, *[F.col(c).alias(c) for c in rest])
+    return df.groupBy(*keys).agg(F.min(packed).alias("_first")).select(
+        *keys, *[F.col(f"_first.{c}").alias(c) for c in rest]
+    ).select(*df.columns)
+
+
+def first_arrivals(df: DataFrame, keys: Sequence[str], order: Sequence[str] = ("page", "pos")) -> DataFrame:
+    """Keeps the first row to arrive per ``keys``: smallest ``order`` values."""
+    return first_per_group(df, keys, order)
 
 
 def land_records(records: DataFrame) -> DataFrame:
@@ -283,8 +304,7 @@ def one_link_per_name(links: DataFrame) -> DataFrame:
 
 def latest_restatement(records: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per key, the record of the latest fetch, earliest page then pos within it."""
-    w = Window.partitionBy(*keys).orderBy(F.col("fetched_at").desc(), F.col("page").asc(), F.col("pos").asc())
-    return records.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+    return first_per_group(records, keys, ["fetched_at", "page", "pos"], descending=["fetched_at"])
 
 
 def failover(primary: DataFrame, fallback: DataFrame) -> DataFrame:

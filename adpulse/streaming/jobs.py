@@ -19,7 +19,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import (
@@ -128,9 +128,9 @@ def start_daily_totals(spark: SparkSession, landing: str, target: str, checkpoin
 def read_daily_totals(spark: SparkSession, target: str) -> DataFrame:
     """Current totals: the latest changelog row of each (name, day)."""
     log = spark.read.parquet(target)
-    w = Window.partitionBy("ad_name", "date").orderBy(F.col("batch_id").desc())
-    return log.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").select(
-        "ad_name", "date", "spend", "revenue", "purchases"
+    latest = F.max(F.struct("batch_id", "spend", "revenue", "purchases")).alias("_last")
+    return log.groupBy("ad_name", "date").agg(latest).select(
+        "ad_name", "date", "_last.spend", "_last.revenue", "_last.purchases"
     )
 
 
