@@ -1,4 +1,4 @@
-"""Operators without a SQL statement, checked against brute-force versions on built rows.
+"""Operators checked against brute-force versions and worked examples on built rows.
 
 All rows are made up for the tests.
 """
@@ -79,3 +79,32 @@ def test_landed_json_is_read_with_the_declared_schema(spark):
                              "fetched_at": "2025-07-03T02:00:00Z"}) + "\n")
     c = read_creatives(spark, f"{folder}/creatives.json", "json").first()
     assert (c.ad_id, c.status, c.creative.thumbnail_url, c.creative.object_story_spec) == ("9", 200, "t", None)
+
+
+def test_partitioned_merge_reads_only_the_source_partitions(spark):
+    from adpulse.sources.sinks import AppendOnlyTable, merge_insert_only, touched_partitions
+    from adpulse.streaming.jobs import INGEST_SCHEMA
+
+    target = AppendOnlyTable(spark, INGEST_SCHEMA, tempfile.mkdtemp(prefix="adpulse-merge-") + "/t",
+                             partition_by=("day",))
+    when = dt.datetime(2025, 2, 1)
+    target.append(spark.createDataFrame(
+        [("A", str(i), dt.date(2025, 1, 1) + dt.timedelta(days=i % 5), when, 0, i) for i in range(20)], INGEST_SCHEMA))
+    source = spark.createDataFrame([("A", "1", dt.date(2025, 1, 2), when, 0, 0), ("A", "x", None, when, 0, 1)],
+                                   INGEST_SCHEMA)
+    scan = target.read().where(touched_partitions(source, ["day"]))
+    plan = scan._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [((day" in plan
+    inserted = merge_insert_only(target, source, ["account_id", "ad_id", "day"])
+    assert sorted((r.ad_id, r.day) for r in inserted.collect()) == [("x", None)]
+    assert target.read().count() == 21
+
+
+def test_days_since_creation_uses_the_utc_date(spark):
+    from adpulse.operators.fact import calendar_columns
+
+    rows = spark.createDataFrame([(dt.date(2025, 3, 9), "2025-12-01T23:30:00-08:00"), (dt.date(2025, 3, 8), "N/A")],
+                                 "date date, ad_created_time string")
+    got = [(r.Week_First_Day, r.Days_Till_Creative_Launched)
+           for r in calendar_columns(rows, dt.date(2025, 12, 31)).collect()]
+    assert got == [(dt.date(2025, 3, 9), 29), (dt.date(2025, 3, 2), None)]
