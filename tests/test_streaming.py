@@ -120,7 +120,9 @@ def test_winner_stream_equals_queue_job_after_each_batch(spark):
     from adpulse.plans import alerts as AP
 
     early = [d for d in DAYS if d[2] <= D(2025, 1, 15)]
-    later = [d for d in DAYS if d[2] > D(2025, 1, 15)]
+    # The second batch also carries late rows for days before the first batch's last day.
+    late_rows = [("late", "5", D(2025, 1, 2), 4000, 9000), ("fader", "4", D(2025, 1, 4), 500, 1500)]
+    later = [d for d in DAYS if d[2] > D(2025, 1, 15)] + late_rows
     work = tempfile.mkdtemp(prefix="adpulse-stream-")
     streamed = state(spark)
     for part in (early, later):
@@ -136,3 +138,4 @@ def test_winner_stream_equals_queue_job_after_each_batch(spark):
     assert keys(streamed) == keys(stepwise)
     assert ("steady", "Level 1 Winner", D(2025, 1, 11)) in keys(streamed)
     assert ("steady", "Level 3 Winner", D(2025, 2, 5)) in keys(streamed)
+    assert ("late", "Level 2 Winner", D(2025, 1, 3)) in keys(streamed)
