@@ -22,3 +22,17 @@ def test_runs_one_report(spark, root):
     table = pq.read_table(out)
     assert table.column_names == ["highest_level", "names", "bonus_total"]
     assert table.num_rows > 0
+
+
+def test_ingest_command(spark, root):
+    work = tempfile.mkdtemp(prefix="adpulse-cli-")
+    base = root / "sf0.001"
+    accounts = ",".join(r.account_id for r in spark.read.parquet(str(base / "insight_records.parquet"))
+                        .select("account_id").distinct().collect())
+    args = ["ingest", "--records", str(base / "insight_records.parquet"),
+            "--creatives", str(base / "creative_responses.parquet"), "--accounts", accounts,
+            "--since", "2025-07-01", "--until", "2025-12-31", "--stage", f"{work}/stage", "--raw", f"{work}/raw"]
+    assert main(args) == 0
+    staged = pq.read_table(f"{work}/stage")
+    assert staged.num_rows > 0
+    assert spark.read.parquet(f"{work}/raw").count() == staged.num_rows
