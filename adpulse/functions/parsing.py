@@ -18,10 +18,11 @@ INTEGER_RE = r"^(?U)\s*[+-]?[0-9]+\s*$"
 # Leading or trailing white space, any Unicode white space character.
 EDGE_SPACE_RE = r"(?U)^\s+|\s+$"
 # Creation times: yyyy-MM-dd, optionally 'T' or ' ' and HH:mm:ss with an
-# optional fraction, then optionally Z, +HH:MM or +HHMM (either sign).
+# optional fraction (digits past nanoseconds are dropped), then optionally Z,
+# +HH:MM or +HHMM (either sign).
 CREATED_TIME_RE = (
     r"^([0-9]{4}-[0-9]{2}-[0-9]{2})"
-    r"(?:[T ]([0-9]{2}:[0-9]{2}:[0-9]{2})(\.[0-9]+)?(Z|[+-][0-9]{2}:?[0-9]{2})?)?$"
+    r"(?:[T ]([0-9]{2}:[0-9]{2}:[0-9]{2})(?:(\.[0-9]{1,9})[0-9]*)?(Z|[+-][0-9]{2}:?[0-9]{2})?)?$"
 )
 # Reads the rewritten creation time; time, fraction and zone are optional.
 CANONICAL_CREATED_FORMAT = "yyyy-MM-dd'T'[HH:mm:ss][.SSSSSSSSS][XXX][XX]"

@@ -49,11 +49,13 @@ def test_creation_time_grammar(spark):
     df = one_col(spark, [
         "2025-12-01T23:30:00-08:00", "2025-12-31", "2026-01-01", "junk", "", "2025", "N/A",
         "11/12/2025 04:09", "2024-08-07 22:10:55", "2024-11-27T21:48:32+0000", "2025-01-01T00:00:00Z", None,
+        "2025-06-30T23:59:59.123456789012-01:00", "2025-06-30T12:00:00.", "2025-06-30T12:00:00123",
     ])
     days = column(df, P.utc_date(P.parse_created_time(F.col("s"))))
     assert days == [
         dt.date(2025, 12, 2), dt.date(2025, 12, 31), dt.date(2026, 1, 1), None, None, None, None,
         None, dt.date(2024, 8, 7), dt.date(2024, 11, 27), dt.date(2025, 1, 1), None,
+        dt.date(2025, 7, 1), None, None,
     ]
 
 
