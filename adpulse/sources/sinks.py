@@ -26,7 +26,7 @@ class AppendOnlyTable:
     """Read-only seed folders plus one folder that appends go to.
 
     With ``partition_by`` the appended folder is partitioned on those columns,
-    so reads filtered or semi-joined on them skip the other partitions.
+    so reads filtered on them skip the other partitions.
     """
 
     spark: SparkSession
@@ -36,7 +36,11 @@ class AppendOnlyTable:
     partition_by: Sequence[str] = field(default_factory=tuple)
 
     def read(self) -> DataFrame:
-        return read_paths(self.spark, self.schema, [*self.seeds, self.path]).select(*self.schema.fieldNames())
+        cols = self.schema.fieldNames()
+        if not self.partition_by:
+            return read_paths(self.spark, self.schema, [*self.seeds, self.path]).select(*cols)
+        seeds = read_paths(self.spark, self.schema, list(self.seeds)).select(*cols)
+        return seeds.unionByName(read_paths(self.spark, self.schema, [self.path]).select(*cols))
 
     def append(self, df: DataFrame) -> None:
         writer = df.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields]).write.mode("append")

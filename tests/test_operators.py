@@ -108,3 +108,16 @@ def test_days_since_creation_uses_the_utc_date(spark):
     got = [(r.Week_First_Day, r.Days_Till_Creative_Launched)
            for r in calendar_columns(rows, dt.date(2025, 12, 31)).collect()]
     assert got == [(dt.date(2025, 3, 9), 29), (dt.date(2025, 3, 2), None)]
+
+
+def test_partitioned_table_reads_with_unpartitioned_seeds(spark):
+    from adpulse.sources.sinks import AppendOnlyTable
+    from adpulse.streaming.jobs import INGEST_SCHEMA
+
+    folder = tempfile.mkdtemp(prefix="adpulse-seed-")
+    when = dt.datetime(2025, 2, 1)
+    spark.createDataFrame([("A", "s", dt.date(2025, 1, 1), when, 0, 0)], INGEST_SCHEMA).write.parquet(f"{folder}/seed")
+    table = AppendOnlyTable(spark, INGEST_SCHEMA, f"{folder}/t", [f"{folder}/seed"], partition_by=("day",))
+    assert table.read().count() == 1
+    table.append(spark.createDataFrame([("A", "n", dt.date(2025, 1, 2), when, 0, 0)], INGEST_SCHEMA))
+    assert sorted(r.ad_id for r in table.read().collect()) == ["n", "s"]
