@@ -145,13 +145,18 @@ def _runs(n_tokens: np.ndarray) -> np.ndarray:
     return counts
 
 
+def _flat(column: pa.Array) -> np.ndarray:
+    """The ids of all rows, one after another."""
+    ends = np.frombuffer(column.buffers()[1], np.int32)[column.offset:column.offset + len(column) + 1]
+    return np.frombuffer(column.buffers()[2], np.uint8)[ends[0]:ends[-1]].view(np.uint32) if len(column) else np.zeros(0, np.uint32)
+
+
 def _bins(batches):
     total = np.zeros(0, np.int64)
     for batch in batches:
-        for ids in batch.column("ids"):
-            part = np.bincount(np.frombuffer(ids.as_buffer(), np.uint32), minlength=len(total))
-            part[: len(total)] += total
-            total = part
+        part = np.bincount(_flat(batch.column("ids")), minlength=len(total))
+        part[: len(total)] += total
+        total = part
     used = np.flatnonzero(total)
     yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["id", "n"])
 
@@ -169,19 +174,26 @@ def write_token_files(spark: SparkSession, encoded: DataFrame, folder: str) -> N
     lengths = code_lengths(found["n"].to_numpy(np.int64)) if len(ids) else ids
     spark.createDataFrame(list(zip(ids.tolist(), lengths.tolist())), "id bigint, length bigint").write.parquet(f"{folder}/code")
 
+    # Documents are dealt into ranges of doc_id of about equal numbers.
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    cuts = encoded.where("doc_id is not null").agg(
+        F.percentile_approx("doc_id", [k / parts for k in range(1, parts)] or [0.5], 10_000)).first()[0]
+    bounds = np.unique(np.array(cuts or [], np.int64))
+
     def code(batches):
         book = Code(ids, lengths)
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 part = batch.slice(at, 256)
-                rows = [np.frombuffer(x.as_buffer(), np.uint32) for x in part.column("ids")]
-                first = np.concatenate([[0], np.cumsum([len(r) for r in rows])])
-                payload, begin, bit = book.encode(np.concatenate(rows), first)
+                first = np.concatenate([[0], np.cumsum(part.column("n_tokens").to_numpy())])
+                payload, begin, bit = book.encode(_flat(part.column("ids")), first)
                 offsets = [bit[a:b:STEP] - 8 * s for a, b, s in zip(first[:-1], first[1:], begin)]
+                own = part.column("doc_id")
+                place = np.searchsorted(bounds, own.fill_null(-2**63).to_numpy(), "right").astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), part.column("n_tokens"),
+                    [pa.array(place), own, part.column("n_tokens"),
                      pa.array([payload[a:b] for a, b in zip(begin[:-1], begin[1:])], pa.binary()),
-                     pa.array(offsets, pa.list_(pa.int64()))], ["doc_id", "n_tokens", "payload", "offsets"])
+                     pa.array(offsets, pa.list_(pa.int64()))], ["part", "doc_id", "n_tokens", "payload", "offsets"])
 
     def pack(batches):
         part, block, first, rows, size = TaskContext.get().partitionId(), 0, 0, [], 0
@@ -207,8 +219,8 @@ def write_token_files(spark: SparkSession, encoded: DataFrame, folder: str) -> N
         if rows:
             yield flush()
 
-    coded = encoded.mapInArrow(code, "doc_id bigint, n_tokens bigint, payload binary, offsets array<bigint>")
-    (coded.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    coded = encoded.mapInArrow(code, "part int, doc_id bigint, n_tokens bigint, payload binary, offsets array<bigint>")
+    (coded.repartitionById(len(bounds) + 1, "part").sortWithinPartitions("doc_id")
      .mapInArrow(pack, _BLOCKS).write.parquet(f"{folder}/blocks"))
 
 
