@@ -51,7 +51,7 @@ class PieceModel:
             self.symbols[char] = n + len(self.symbols)
         self.size = n
         #: Symbol of each character; -1 - code point where pieces don't hold it.
-        self.chars = -1 - np.arange(0x110000, dtype=np.int64)
+        self.chars = -1 - np.arange(0x110000, dtype=np.int32)
         for p, i in self.symbols.items():
             if len(p) == 1:
                 self.chars[ord(p)] = i
@@ -76,7 +76,7 @@ class PieceModel:
 
     def encode_words(self, words: list[str]) -> list[bytes]:
         """Ids of each word as 32-bit integers, all words together in rounds of merges."""
-        sym = self.chars[np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), np.uint32)]
+        sym = self.chars[np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), np.uint32)].astype(np.int64)
         word = np.repeat(np.arange(len(words)), [len(w) for w in words])
         at, done = np.arange(len(sym)), []
         rank, merged = np.full(len(sym), _NONE), np.zeros(len(sym), np.int64)
@@ -194,10 +194,10 @@ def encode_pieces(docs: DataFrame, model_path: str | None = None) -> DataFrame:
     A null or empty text has no ids. Rows are independent, so repeated and null
     doc_ids keep their rows.
     """
-    model = read_model(model_path, "piece_bpe_32k.model")
+    model = PieceModel(read_model(model_path, "piece_bpe_32k.model"))  # built once, sent to the tasks
 
     def run(batches):
-        encoder = PieceEncoder(PieceModel(model))
+        encoder = PieceEncoder(model)
         for batch, texts in slices(batches):
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), _nested(encoder.encode(texts.to_pylist()))],
                                              ["doc_id", "ids"])
@@ -207,10 +207,9 @@ def encode_pieces(docs: DataFrame, model_path: str | None = None) -> DataFrame:
 
 def decode_pieces(encoded: DataFrame, model_path: str | None = None) -> DataFrame:
     """``encoded`` (doc_id, ids) with the decoded text beside the ids. Null ids give an empty text."""
-    model = read_model(model_path, "piece_bpe_32k.model")
+    decode = PieceModel(read_model(model_path, "piece_bpe_32k.model")).decode
 
     def run(batches):
-        decode = PieceModel(model).decode
         for batch in batches:
             ids = batch.column("ids")
             values, ends = ids.values.to_numpy(), ids.offsets.to_numpy()

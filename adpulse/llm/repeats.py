@@ -121,8 +121,9 @@ def repeated_passages(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").where("doc_id is not null and text is not null")
     suffixes = write_table(spark, _suffixes(texts), "suffixes")
-    shared = (suffixes.groupBy("head").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b"), F.count("*").alias("n"))
-              .where("a < b").select("head", F.ceil(F.col("n") / GROUP).cast("int").alias("groups")))
+    # Written, so that the join below deals out anew and a frequent beginning can be split over tasks.
+    shared = write_table(spark, suffixes.groupBy("head").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b"), F.count("*").alias("n"))
+              .where("a < b").select("head", F.ceil(F.col("n") / GROUP).cast("int").alias("groups")), "beginnings")
     kept = suffixes.join(shared, "head").groupBy("doc_id").agg(
         F.collect_list(F.struct("head", "groups", "at")).alias("suffixes"))
     near = _around(texts.dropDuplicates(["doc_id"]).join(kept, "doc_id"))
