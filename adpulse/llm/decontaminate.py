@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adpulse.llm.components import write_table
 from adpulse.llm.words import PUNCTUATION, WordBlock, slices
 
 #: About this many item shingles are searched for at a time; more items take more passes.
@@ -115,4 +116,5 @@ def contaminated(spark: SparkSession, docs: DataFrame, items: DataFrame, size: i
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, items: DataFrame) -> DataFrame:
     """``docs`` without the documents that hold a test item. Rows with a null doc_id stay."""
-    return docs.join(contaminated(spark, docs, items).select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    leaked = write_table(spark, contaminated(spark, docs, items).select("doc_id"), "leaks")
+    return docs.join(leaked, "doc_id", "left_anti").select(docs.columns)

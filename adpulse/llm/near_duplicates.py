@@ -171,5 +171,5 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, size: int = 5, percent
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """``docs`` without the documents that a kept near copy stands for. Rows with a null doc_id stay."""
-    gone = near_duplicates(spark, docs).where("not kept").select("doc_id")
+    gone = write_table(spark, near_duplicates(spark, docs).where("not kept").select("doc_id"), "near-copies")
     return docs.join(gone, "doc_id", "left_anti").select(docs.columns)

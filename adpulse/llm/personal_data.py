@@ -172,24 +172,25 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame) -> DataFrame:
 
     Where spans overlap, the one that starts first, or else is longest, is replaced.
     """
-    spans = find_personal_data(spark, docs).select(
-        F.col("doc_id").alias("d"), F.col("text_key").alias("k"), F.concat("fixed", "found").alias("spans")
-    ).where(F.size("spans") > 0).dropDuplicates(["d", "k"])
+    found = find_personal_data(spark, docs).where(F.size("found") > 0).select(
+        F.col("doc_id").alias("d"), F.col("text_key").alias("k"), "found").dropDuplicates(["d", "k"])
+    found = write_table(spark, found, "identifier-spans")  # its size is known to the join then; it is mostly small
 
     @F.arrow_udf("string")
-    def mask(texts: pa.Array, spans: pa.Array) -> pa.Array:
+    def mask(texts: pa.Array, found: pa.Array) -> pa.Array:
         out = []
-        for text, own in zip(texts.to_pylist(), spans.to_pylist()):
+        for text, own in zip(texts.to_pylist(), found.to_pylist()):
+            spans = fixed_spans(text or "") + [(s["kind"], s["start"], s["end"]) for s in own or []]
             parts, at = [], 0
-            for s in sorted(own or [], key=lambda s: (s["start"], -s["end"])):
-                if s["start"] >= at:
-                    parts += [text[at:s["start"]], f"<{s['kind'].upper()}>"]
-                    at = s["end"]
-            out.append(text if at == 0 else "".join(parts) + text[at:])
+            for kind, start, end in sorted(spans, key=lambda s: (s[1], -s[2])):
+                if start >= at:
+                    parts += [text[at:start], f"<{kind.upper()}>"]
+                    at = end
+            out.append("".join(parts) + text[at:] if parts else text)
         return pa.array(out, pa.string())
 
     same = F.col("doc_id").cast("bigint").eqNullSafe(F.col("d")) & (F.xxhash64("text") == F.col("k"))
-    masked = docs.join(spans, same, "left").withColumn("text", mask("text", "spans"))
+    masked = docs.join(found, same, "left").withColumn("text", mask("text", "found"))
     if "n_chars" in docs.columns:
         masked = masked.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return masked.select(docs.columns)

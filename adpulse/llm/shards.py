@@ -19,8 +19,8 @@ from adpulse.llm.components import write_table
 #: Bundles for each shard; a group as large as a bundle's share of some is a bundle of its own.
 BUNDLES = 256
 LARGE = 32
-#: Bytes are balanced first; tokens and rows as far as that allows.
-WEIGHTS = np.array([4.0, 1.0, 1.0])
+#: Bytes must come out near equal, so they weigh most; tokens and rows are balanced as far as that allows.
+WEIGHTS = np.array([100.0, 1.0, 1.0])
 
 
 def pack(sizes: np.ndarray, shards: int) -> np.ndarray:
@@ -29,7 +29,8 @@ def pack(sizes: np.ndarray, shards: int) -> np.ndarray:
     residual = np.ones((shards, sizes.shape[1]))
     out = np.zeros(len(sizes), np.int64)
     for item in np.argsort(-share.max(1), kind="stable"):
-        out[item] = int((residual @ (WEIGHTS * share[item])).argmax())
+        # What a shard has too much of counts as no room, not as less than none.
+        out[item] = int((np.maximum(residual, [-np.inf, 0, 0]) @ (WEIGHTS * share[item])).argmax())
         residual[out[item]] -= share[item]
     return out
 

@@ -181,7 +181,7 @@ def write_token_files(spark: SparkSession, encoded: DataFrame, folder: str) -> N
     bounds = np.unique(np.array(cuts or [], np.int64))
 
     def code(batches):
-        book = Code(ids, lengths)
+        book = Code(ids, lengths) if len(ids) else None  # without ids there is nothing to code
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 part = batch.slice(at, 256)
@@ -235,7 +235,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
         before[row.part], total = total, total + row.n
 
     def run(batches):
-        book = Code(ids, lengths)
+        book = Code(ids, lengths) if len(ids) else None  # without ids there is nothing to code
         for batch in batches:
             for row in range(batch.num_rows):
                 get = lambda c: batch.column(c)[row].values
