@@ -77,6 +77,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--out", help="folder to write the result to (Parquet, overwritten)")
     parser.add_argument("--master", default=None, help="Spark master when no session is configured")
     parser.add_argument("--checkpoint-dir", default=None, help="shared folder, used only if the session has none")
+    parser.add_argument("--state", help="lasting folder of the queue, ledger and outbox, for jobs that keep them")
     parser.add_argument("--list", action="store_true", help="list the report and job names")
     args = parser.parse_args(argv)
     reports = available()
@@ -85,10 +86,13 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if args.report not in reports or not args.tables or not args.out:
         parser.error("give a known report name, --tables and --out")
+    job = reports[args.report]
+    if args.state and "state" not in inspect.signature(job).parameters:
+        parser.error(f"{args.report} keeps no state")
     from adpulse.session import build_session
 
     spark = build_session(args.master or "local[*]", checkpoint_dir=args.checkpoint_dir)
-    reports[args.report](spark, args.tables).write.mode("overwrite").parquet(args.out)
+    job(spark, args.tables, **({"state": args.state} if args.state else {})).write.mode("overwrite").parquet(args.out)
     return 0
 
 

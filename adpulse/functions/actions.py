@@ -49,7 +49,7 @@ def conversion_value(values: Column, costs: Column, count: Column, types: Sequen
     The first value entry (list order) of an accepted type that is a number > 0
     wins. Otherwise, when ``count`` > 0, ``count`` x the first parsable cost
     entry of an accepted type, rounded half-up to cents (skipped when
-    ``cost_fallback`` is off). Otherwise 0.
+    ``cost_fallback`` is off). Otherwise, or when that product is out of range, 0.
     """
     positive = F.filter(
         as_list(values),
@@ -61,24 +61,26 @@ def conversion_value(values: Column, costs: Column, count: Column, types: Sequen
         lambda e: _is_type(e, types) & parse_decimal(e["value"], 18, 8).isNotNull(),
     )
     unit_cost = parse_decimal(F.get(priced, 0)["value"], 18, 8)
-    from_cost = F.round(count.cast("decimal(18,0)") * unit_cost, 2)
+    # Both factors are kept small enough for an exact product; a value no column can hold counts as none.
+    from_cost = F.round(count.try_cast("decimal(18,0)") * unit_cost, 2).try_cast("decimal(18,4)")
     zero = F.lit(0).cast("decimal(18,4)")
     if not cost_fallback:
         return F.coalesce(direct, zero)
     return (
         F.when(direct.isNotNull(), direct)
-        .when((count > 0) & unit_cost.isNotNull(), from_cost.cast("decimal(18,4)"))
+        .when((count > 0) & unit_cost.isNotNull(), F.coalesce(from_cost, zero))
         .otherwise(zero)
     )
 
 
 def summed_count(actions: Column, action_type: str) -> Column:
-    """Sum of ALL entries of ``action_type``; a non-integer value counts 0."""
-    return F.aggregate(
+    """Sum of ALL entries of ``action_type``; a non-integer value counts 0, and so does a sum out of range."""
+    total = F.aggregate(
         F.filter(as_list(actions), lambda e: e["action_type"] == action_type),
         F.lit(0).cast("bigint"),
-        lambda acc, e: acc + F.coalesce(parse_count(e["value"]), F.lit(0).cast("bigint")),
+        lambda acc, e: F.try_add(acc, F.coalesce(parse_count(e["value"]), F.lit(0).cast("bigint"))),
     )
+    return F.coalesce(total, F.lit(0).cast("bigint"))
 
 
 def summed_value(actions: Column) -> Column:

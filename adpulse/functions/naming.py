@@ -143,16 +143,16 @@ def week_number(name: Column, cfg: NamingConfig = DEFAULT_NAMING) -> Column:
     return F.when(hit != "", hit.try_cast("bigint"))
 
 
-# Largest week offset turned into a date; larger numbers are not real weeks.
-MAX_WEEKS = 100_000
-
-
 def launch_date(name: Column, as_of: dt.date, cfg: NamingConfig = DEFAULT_NAMING) -> Column:
-    """New-style names: 1 January of ``as_of``'s year plus (week - 1) x 7 days."""
+    """New-style names: 1 January of ``as_of``'s year plus (week - 1) x 7 days.
+
+    NULL when that is past the last day a date can hold, 9999-12-31.
+    """
     weeks = week_number(name, cfg)
-    start = F.lit(dt.date(as_of.year, 1, 1))
-    days = ((weeks - 1) * 7).cast("int")
-    return F.when(is_new_style(name, cfg) & (weeks <= MAX_WEEKS), F.date_add(start, days))
+    start = dt.date(as_of.year, 1, 1)
+    last_week = (dt.date.max - start).days // 7 + 1
+    return F.when(is_new_style(name, cfg) & (weeks <= last_week),
+                  F.date_add(F.lit(start), ((weeks - 1) * 7).cast("int")))
 
 
 def campaign_tokens(campaign: Column) -> Column:

@@ -55,25 +55,6 @@ METRIC_RENAMES: tuple[tuple[str, str], ...] = (
 )
 
 
-def conform_import(rows: DataFrame) -> DataFrame:
-    """Connector rows under the fact table's names, with the creation time parsed.
-
-    Both creation-time columns come from the ad's creation time.
-    """
-    created = parse_created_time(F.col("ad_created_time"))
-    renames = [
-        ("ad_id", "Ad_Id"), ("ad_name", "Ad_Name"), ("campaign_id", "Campaign_Id"), ("campaign", "Campaign_Name"),
-        ("adset_id", "Adset_Id"), ("adset_name", "Adset_Name"), ("date", "Date"), ("spend", "Spend"),
-        ("link_url", "Ad_Creative_Link"), ("creative_thumbnail_url", "Creative_Thumbnail_URL"),
-        *METRIC_RENAMES,
-    ]
-    return rows.select(
-        *[F.col(src).alias(dst) for src, dst in renames],
-        created.alias("Adset_Created_Time"),
-        created.alias("Ad_Created_Time"),
-    )
-
-
 def created_filter(raw: str = "ad_created_time", as_of: dt.date | None = None):
     """Keep a row when its raw creation time is NULL or parses to a UTC date <= ``as_of``."""
     parsed_day = utc_date(parse_created_time(F.col(raw)))

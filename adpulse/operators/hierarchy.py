@@ -12,11 +12,9 @@ def join_hierarchy(rows: DataFrame, ads: DataFrame, adsets: DataFrame, campaigns
                    accounts: DataFrame) -> DataFrame:
     """Daily fact per (ad id, date) with its hierarchy taken from the entity tables.
 
-    Metrics are summed before any join, so the joins see one row per ad-day.
-    A missing link leaves it and everything below it NULL. The account table
-    is a fixed, small list and is broadcast; the other entity tables grow with
-    the data, so Spark's runtime size check (adaptive execution) decides
-    whether to broadcast them.
+    Metrics are summed before the join. The entity tables are joined to each
+    other first, so the ad-days move once, keyed by ad id. A missing link
+    leaves it and everything above it NULL.
     """
     daily = rows.groupBy("ad_id", "date").agg(
         money_sum("spend", "spend"),
@@ -27,12 +25,10 @@ def join_hierarchy(rows: DataFrame, ads: DataFrame, adsets: DataFrame, campaigns
     a = ads.select("ad_id", "adset_id", F.col("name").alias("ad_entity_name"))
     s = adsets.select("adset_id", "campaign_id")
     c = campaigns.select("campaign_id", "account_id", F.col("name").alias("campaign_entity_name"))
-    acc = F.broadcast(accounts.select("account_id", "currency"))
+    acc = accounts.select("account_id", "currency")
+    levels = a.join(s, "adset_id", "left").join(c, "campaign_id", "left").join(acc, "account_id", "left")
     return (
-        daily.join(a, "ad_id", "left")
-        .join(s, "adset_id", "left")
-        .join(c, "campaign_id", "left")
-        .join(acc, "account_id", "left")
+        daily.join(levels, "ad_id", "left")
         .select(
             "ad_id", "date", "adset_id", "campaign_id", "account_id", "ad_entity_name",
             "campaign_entity_name", "currency", "spend", "revenue", "impressions", "clicks",

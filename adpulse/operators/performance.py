@@ -110,6 +110,23 @@ def connector_sums(rows: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
     )
 
 
+def adset_ad_kpis(rows: DataFrame, campaigns: DataFrame, adsets: DataFrame, ads: DataFrame) -> DataFrame:
+    """KPIs per ad set and per ad, under the ids the rows carry, with names from the hierarchy.
+
+    Ad sets are summed from their ads' sums, so the rows are read and moved once.
+    """
+    ad_sums = connector_sums(rows, ["campaign_id", "adset_id", "ad_id"])
+    amounts, counts = ("spend", "revenue"), ("clicks", "impressions", "purchases")
+    adset_sums = ad_sums.groupBy("campaign_id", "adset_id").agg(
+        *(money_sum(c, c) for c in amounts), *(count_sum(c, c) for c in counts))
+    by_ad = ad_sums.join(ads.select("ad_id", "name"), "ad_id", "left").withColumn("level", F.lit("ad"))
+    by_adset = (adset_sums.join(adsets.select("adset_id", "name"), "adset_id", "left")
+                .withColumns({"level": F.lit("adset"), "ad_id": F.lit(None).cast("string")}))
+    both = by_ad.unionByName(by_adset).join(campaigns.select("campaign_id", "account_id"), "campaign_id", "left")
+    return both.select("level", "account_id", "campaign_id", "adset_id", "ad_id", "name", *amounts, *counts,
+                       *(k.alias(name) for name, k in kpi_columns().items()))
+
+
 def kpi_metrics(rows: DataFrame) -> DataFrame:
     """KPIs per ad name."""
     sums = connector_sums(rows, ["ad_name"])
@@ -231,3 +248,20 @@ def performance_by_period(rows: DataFrame, campaigns: DataFrame) -> DataFrame:
         count_sum("clicks", "clicks"),
         count_sum("impressions", "impressions"),
     ).select("period", "account_id", "campaign_id", "grouping_level", "spend", "revenue", "clicks", "impressions")
+
+
+def current_ad_days(rows: DataFrame) -> DataFrame:
+    """The latest synced row of each ad and day, all columns kept, with the number of versions.
+
+    Among rows synced together the greatest spend wins, then revenue,
+    purchases, clicks, impressions and name; NULL is lowest. Versions are
+    counted over distinct sync times, so repeated rows change nothing.
+    """
+    order = ("synced_at", "spend", "action_values_omni_purchase", "actions_offsite_conversion_fb_pixel_purchase",
+             "clicks", "impressions", "ad_name")
+    rest = [c for c in rows.columns if c not in (*order, "ad_id", "date")]
+    latest = rows.groupBy("ad_id", "date", "synced_at").agg(F.max(F.struct(*order[1:], *rest)).alias("v"))
+    kept = latest.groupBy("ad_id", "date").agg(
+        F.max(F.struct("synced_at", "v")).alias("k"), F.count("*").alias("versions"))
+    return kept.select(*(F.col(c) if c in ("ad_id", "date") else F.col("k.synced_at") if c == "synced_at" else F.col(f"k.v.{c}")
+                         for c in rows.columns), "versions")

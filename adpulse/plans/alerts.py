@@ -8,6 +8,7 @@ returned DataFrame shows what the run did, not a re-evaluation after it.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,8 +25,8 @@ from adpulse.session import new_work_dir
 from adpulse.sources.sinks import AppendOnlyTable, materialize, merge_insert_only
 from adpulse.sources.tables import read_table, table_path
 
-# Queue rows match null-safely on these columns; a rerun inserts nothing.
-QUEUE_MERGE_KEYS = ("ad_name", "winner_type", "achieved_date")
+# Keys of a queue that also holds a tier again when its achievement date moves.
+DATED_PAIR = (*AL.PAIR, "achieved_date")
 
 
 @dataclass
@@ -38,7 +39,11 @@ class AlertState:
 
 
 def state_over(spark: SparkSession, base: str, work: str | None = None) -> AlertState:
-    """Append-only tables seeded with the queue and ledger found in ``base``."""
+    """Append-only tables seeded with the queue and ledger found in ``base``.
+
+    What runs add is kept in the folder ``work``: name a lasting one, and the
+    next run goes on from there. By default each run has a fresh one.
+    """
     work = work or new_work_dir(spark, "alerts")
     return AlertState(
         queue=AppendOnlyTable(spark, UNREPORTED_WINNERS, f"{work}/queue", [table_path(base, "unreported_winners")]),
@@ -83,11 +88,16 @@ def winner_candidates(fact: DataFrame, ledger: DataFrame, tiers: TierConfig = DE
 
 
 def queue_winners(fact: DataFrame, state: AlertState, tiers: TierConfig = DEFAULT_TIERS,
-                  cfg: AlertConfig = DEFAULT_ALERTS) -> tuple[DataFrame, DataFrame]:
-    """Insert-only merge of new winners into the queue; returns (candidates, inserted rows)."""
+                  cfg: AlertConfig = DEFAULT_ALERTS,
+                  keys: Sequence[str] = AL.PAIR) -> tuple[DataFrame, DataFrame]:
+    """Insert-only merge of new winners into the queue; returns (candidates, inserted rows).
+
+    Rows match null-safely on ``keys``: a tier once queued for a name isn't
+    queued again, also after a restatement moved its achievement date.
+    """
     candidates = materialize(winner_candidates(fact, state.ledger.read(), tiers, cfg))
     rows = AL.queue_rows(candidates, F.current_timestamp(), tiers, cfg)
-    inserted = merge_insert_only(state.queue, rows, QUEUE_MERGE_KEYS, null_safe=True)
+    inserted = merge_insert_only(state.queue, rows, keys, null_safe=True)
     return candidates, inserted
 
 
@@ -100,7 +110,7 @@ def new_winner_keys(spark: SparkSession, base: str) -> DataFrame:
     """New highest tiers per name, merged insert-only into the queue; returns the candidates."""
     state = state_over(spark, base)
     fact = connector_as_fact(read_table(spark, base, "connector_rows"))
-    candidates, _ = queue_winners(fact, state)
+    candidates, _ = queue_winners(fact, state, keys=DATED_PAIR)
     return candidates.select("ad_name", "level", "winner_type", "achieved_date")
 
 
@@ -118,10 +128,9 @@ def acknowledge(state: AlertState, receipts: DataFrame, cfg: AlertConfig = DEFAU
     return acks
 
 
-def acknowledge_deliveries(spark: SparkSession, base: str) -> DataFrame:
+def acknowledge_deliveries(spark: SparkSession, base: str, state: str | None = None) -> DataFrame:
     """Ledger rows appended for pending winners whose alert was delivered."""
-    state = state_over(spark, base)
-    return acknowledge(state, read_table(spark, base, "alert_receipts"))
+    return acknowledge(state_over(spark, base, state), read_table(spark, base, "alert_receipts"))
 
 
 def alert_cycle_run(state: AlertState, receipts: DataFrame, cfg: AlertConfig = DEFAULT_ALERTS) -> DataFrame:
@@ -137,7 +146,6 @@ def alert_cycle_run(state: AlertState, receipts: DataFrame, cfg: AlertConfig = D
     return outbox.select("ad_name", "winner_type", *AL.ALERT_FIELDS)
 
 
-def alert_cycle(spark: SparkSession, base: str) -> DataFrame:
+def alert_cycle(spark: SparkSession, base: str, state: str | None = None) -> DataFrame:
     """One alert per pending queued winner; delivered ones are acknowledged in the ledger."""
-    state = state_over(spark, base)
-    return alert_cycle_run(state, read_table(spark, base, "alert_receipts"))
+    return alert_cycle_run(state_over(spark, base, state), read_table(spark, base, "alert_receipts"))

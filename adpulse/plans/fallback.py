@@ -11,35 +11,31 @@ from adpulse.config import DEFAULT_DATES
 from adpulse.functions.parsing import parse_decimal
 from adpulse.operators import fallback as FB
 from adpulse.operators.performance import money_sum
-from adpulse.sources.tables import read_table, spread_for_row_work
+from adpulse.sources.tables import read_table
 
 
 def _records(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "insight_records")
 
 
-def _record_work(spark: SparkSession, base: str) -> DataFrame:
-    return spread_for_row_work(_records(spark, base))
-
-
 def insight_scalar_metrics(spark: SparkSession, base: str) -> DataFrame:
     """Typed spend, clicks, link clicks, impressions and day of every landed record."""
-    return FB.scalar_metrics(_record_work(spark, base))
+    return FB.scalar_metrics(_records(spark, base))
 
 
 def insight_action_counts(spark: SparkSession, base: str) -> DataFrame:
     """Purchase, cart, checkout and video-view counts of every landed record."""
-    return FB.action_counts(_record_work(spark, base))
+    return FB.action_counts(_records(spark, base))
 
 
 def insight_conversion_values(spark: SparkSession, base: str) -> DataFrame:
     """Purchase, checkout and cart values of every landed record."""
-    return FB.conversion_values(_record_work(spark, base))
+    return FB.conversion_values(_records(spark, base))
 
 
 def insight_video_metrics(spark: SparkSession, base: str) -> DataFrame:
     """Video plays and average play time (seconds) of every landed record."""
-    return FB.video_metrics(_record_work(spark, base))
+    return FB.video_metrics(_records(spark, base))
 
 
 def account_day_gaps(spark: SparkSession, base: str) -> DataFrame:
@@ -92,11 +88,6 @@ def one_link_per_name(spark: SparkSession, base: str) -> DataFrame:
     return link_lookup(spark, base)
 
 
-def landed_first_arrivals(spark: SparkSession, base: str) -> DataFrame:
-    """First arrival of each ad and day within each fetch, without staging anything."""
-    return FB.land_records(_records(spark, base))
-
-
 def failover_daily_metrics(spark: SparkSession, base: str) -> DataFrame:
     """Daily ad spend from the connector, with the fallback filling account-days it lacks."""
     connector = read_table(spark, base, "connector_rows")
@@ -109,7 +100,8 @@ def failover_daily_metrics(spark: SparkSession, base: str) -> DataFrame:
         .agg(money_sum("spend", "spend"), F.sum("rows").cast("bigint").alias("rows"))
         .withColumn("source", F.lit("primary"))
     )
-    fallback = FB.with_day(_records(spark, base)).where(
+    records = _records(spark, base).select("account_id", "ad_id", "date_start", "spend", "fetched_at", "page", "pos")
+    fallback = FB.with_day(records).where(
         F.col("day").isNotNull() & F.col("ad_id").isNotNull() & (F.col("ad_id") != "")
     )
     fallback = FB.latest_restatement(fallback, ["account_id", "ad_id", "day"]).select(
@@ -123,6 +115,32 @@ def failover_daily_metrics(spark: SparkSession, base: str) -> DataFrame:
     return FB.failover(primary.select("account_id", "ad_id", "day", "source", "spend", "rows"), fallback)
 
 
+def reconcile_feeds(spark: SparkSession, base: str) -> DataFrame:
+    """Ads that each feed has per account and day of the fetch range, and the spend only the fallback shows."""
+    d = DEFAULT_DATES
+    accounts = read_table(spark, base, "campaign_entities").select("campaign_id", "account_id")
+    no_spend = F.lit(None).cast("decimal(18,4)")
+    connector = (
+        read_table(spark, base, "connector_rows").select("campaign_id", "ad_id", F.col("date").alias("day"))
+        .where(FB.in_range(F.col("day"), d.since, d.until)).distinct().join(accounts, "campaign_id")
+        .select("account_id", "day", "ad_id", F.lit(True).alias("synced"), no_spend.alias("spend"))
+    )
+    records = _records(spark, base).select("account_id", "ad_id", "date_start", "spend", "fetched_at", "page", "pos")
+    records = FB.with_day(records).where(FB.in_range(F.col("day"), d.since, d.until) & (F.col("ad_id") != ""))
+    spend = F.coalesce(parse_decimal(F.col("spend"), 18, 4), F.lit(0).cast("decimal(18,4)"))
+    fallback = FB.latest_restatement(records, ["account_id", "ad_id", "day"]).select(
+        "account_id", "day", "ad_id", F.lit(False).alias("synced"), spend.alias("spend"))
+    ads = connector.unionByName(fallback).groupBy("account_id", "day", "ad_id").agg(
+        F.max("synced").alias("synced"), F.max("spend").alias("spend"))
+    missing = ~F.col("synced")
+    sums = ads.groupBy("account_id", "day").agg(
+        F.count_if("synced").alias("connector_ads"), F.count("spend").alias("fallback_ads"),
+        F.count_if(missing).alias("missing_ads"),
+        F.coalesce(F.sum(F.when(missing, F.col("spend"))), F.lit(0)).cast("decimal(28,4)").alias("missing_spend"))
+    status = F.when(F.col("connector_ads") == 0, "outage").when(F.col("missing_ads") > 0, "partial").otherwise("complete")
+    return sums.withColumn("status", status)
+
+
 def backfill_missing_days(spark: SparkSession, base: str, since: dt.date | None = None,
                           until: dt.date | None = None) -> DataFrame:
     """Fetched rows of the range plus one re-read of each account-day they miss.
@@ -135,7 +153,8 @@ def backfill_missing_days(spark: SparkSession, base: str, since: dt.date | None
     d = DEFAULT_DATES
     since, until = since or d.since, until or d.until
     cutoff = dt.datetime.combine(until + dt.timedelta(days=2), dt.time())
-    rows = FB.with_day(_records(spark, base)).withColumn("ad_id", FB.null_to_empty("ad_id"))
+    records = _records(spark, base).select("account_id", "ad_id", "date_start", "fetched_at", "page", "pos")
+    rows = FB.with_day(records).withColumn("ad_id", FB.null_to_empty("ad_id"))
     rows = rows.where(FB.in_range(F.col("day"), since, until))
     fetched = rows.where(F.col("fetched_at") < F.lit(cutoff))
     reread = FB.first_arrivals(rows.where(F.col("fetched_at") >= F.lit(cutoff)),

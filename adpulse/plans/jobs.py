@@ -26,7 +26,7 @@ from adpulse.plans.fallback import link_lookup
 from adpulse.schemas import FLAT, INSIGHT_RECORDS
 from adpulse.session import new_work_dir
 from adpulse.sources.sinks import materialize, write_table
-from adpulse.sources.tables import read_table, spread_for_row_work
+from adpulse.sources.tables import read_table
 
 # The ingest stages one folder per account (files sorted by day) and loads a raw
 # table partitioned by account and day, so a replace rewrites only loaded days.
@@ -126,7 +126,7 @@ def ingest(spark: SparkSession, records: DataFrame, responses: DataFrame, accoun
     requested = accounts.select("account_id").distinct()
     run = select_run(records, None, since, until).join(requested, "account_id", "left_semi")
     empty = FB.empty_accounts(requested, run, since, until)
-    missing = [r["account_id"] for r in empty.limit(20).collect()]
+    missing = [r["account_id"] for r in empty.orderBy("account_id").collect()]  # at most the accounts asked for
     if missing:
         raise EmptyAccountsError(f"no fallback records for accounts {missing}")
     run = run.withColumn("ad_id", FB.null_to_empty("ad_id"))
@@ -139,8 +139,7 @@ def ingest(spark: SparkSession, records: DataFrame, responses: DataFrame, accoun
                                    ["account_id", "ad_id", "day"], ["fetched_at", "page", "pos"])
         rows = FB.backfill(fetched, reread, FB.account_day_gaps(fetched, since, until))
     flat = FB.flatten(rows, cfg)
-    wanted = FB.ads_to_enrich(flat, "Ad_ID")
-    urls = FB.creative_urls(responses.join(wanted, "ad_id", "left_semi"), cfg)
+    urls = FB.creative_urls(responses.where(F.col("ad_id") != ""), cfg)
     enriched = materialize(FB.enrich_creatives(flat, urls).select(*FLAT.fieldNames()))
     write_staged(enriched, stage_path, STAGE_PARTITIONS, ["day"])
     staged = spark.read.schema(FLAT).parquet(stage_path).select(*FLAT.fieldNames())
@@ -158,14 +157,16 @@ def run_cutoff(until: dt.date) -> dt.datetime:
 
 
 def ingest_insights(spark: SparkSession, base: str) -> DataFrame:
-    """Run the fallback ingest for every account with records over the default fetch range."""
+    """Run the fallback ingest for every known account with landed records over the default fetch range."""
     work = new_work_dir(spark, "ingest")
     d = DEFAULT_DATES
+    landed = read_table(spark, base, "insight_records").select("account_id").distinct()
+    accounts = read_table(spark, base, "ad_accounts").join(landed, "account_id", "left_semi")
     return ingest(
         spark,
-        spread_for_row_work(read_table(spark, base, "insight_records")),
+        read_table(spark, base, "insight_records"),
         read_table(spark, base, "creative_responses"),
-        read_table(spark, base, "insight_records").select("account_id").distinct(),
+        accounts,
         d.since, d.until, f"{work}/stage", f"{work}/raw", cutoff=run_cutoff(d.until),
     )
 
@@ -177,7 +178,7 @@ def fallback_flat(spark: SparkSession, base: str) -> DataFrame:
     and position within it), so feeding these rows to the fact build counts
     each ad-day once.
     """
-    records = FB.with_day(spread_for_row_work(read_table(spark, base, "insight_records")))
+    records = FB.with_day(read_table(spark, base, "insight_records"))
     records = records.withColumn("ad_id", FB.null_to_empty("ad_id"))
     latest = FB.latest_restatement(records, ["account_id", "ad_id", "day"])
     urls = FB.creative_urls(read_table(spark, base, "creative_responses"))
@@ -185,8 +186,8 @@ def fallback_flat(spark: SparkSession, base: str) -> DataFrame:
 
 
 def insights_to_import(spark: SparkSession, base: str) -> DataFrame:
-    """Fallback daily rows in the connector's 22-column layout."""
-    return FB.flat_to_import(fallback_flat(spark, base))
+    """Fallback daily rows in the connector's 22-column layout; that layout has no row without a date."""
+    return FB.flat_to_import(fallback_flat(spark, base).where(F.col("day").isNotNull()))
 
 
 def fallback_into_fact(spark: SparkSession, base: str) -> DataFrame:
@@ -216,7 +217,7 @@ def fact_table(spark: SparkSession, base: str, work: str) -> tuple[DataFrame, Da
     its columns instead of rebuilding the fact.
     """
     links = write_table(link_lookup(spark, base), f"{work}/links")
-    rows = spread_for_row_work(read_table(spark, base, "connector_rows"))
+    rows = read_table(spark, base, "connector_rows")
     fact = write_table(FA.build_fact(rows, links, DEFAULT_DATES.as_of), f"{work}/fact")
     return fact, links
 
@@ -227,10 +228,9 @@ def winner_scorecard(spark: SparkSession, base: str) -> DataFrame:
     return scorecard_of(fact, links)
 
 
-def queue_new_winners(spark: SparkSession, base: str) -> DataFrame:
+def queue_new_winners(spark: SparkSession, base: str, state: str | None = None) -> DataFrame:
     """Merge each name's new highest tier into the queue (insert-only); returns inserted rows."""
     work = new_work_dir(spark, "queue")
     fact, _ = fact_table(spark, base, work)
-    state = AP.state_over(spark, base, work)
-    _, inserted = AP.queue_winners(fact, state)
+    _, inserted = AP.queue_winners(fact, AP.state_over(spark, base, state or work))
     return inserted

@@ -9,6 +9,8 @@ from adpulse.operators import performance as P
 from adpulse.operators import profile as PR
 from adpulse.operators import tiers as T
 from adpulse.operators.hierarchy import join_hierarchy as hierarchy_join
+from adpulse.session import new_work_dir
+from adpulse.sources.sinks import write_table
 from adpulse.sources.tables import read_table
 
 
@@ -55,6 +57,25 @@ def campaign_kpis(spark: SparkSession, base: str) -> DataFrame:
     return P.campaign_kpis(_connector(spark, base), read_table(spark, base, "campaign_entities"))
 
 
+def adset_ad_kpis(spark: SparkSession, base: str) -> DataFrame:
+    """KPIs per ad set and per ad, with account and names from the hierarchy tables."""
+    tables = (read_table(spark, base, f"{level}_entities") for level in ("campaign", "adset", "ad"))
+    return P.adset_ad_kpis(_connector(spark, base), *tables)
+
+
+def current_ad_days(spark: SparkSession, base: str) -> DataFrame:
+    """One current row per ad and day of the connector feed, and how many versions it had.
+
+    The kept rows are also written with all connector columns, as a table in a
+    fresh work folder, which is what this reads back.
+    """
+    kept = P.current_ad_days(_connector(spark, base))
+    table = write_table(kept, f"{new_work_dir(spark, 'current-ad-days')}/rows")
+    return table.select(
+        "ad_id", "date", "synced_at", "ad_name", "spend", F.col("action_values_omni_purchase").alias("revenue"),
+        F.col("actions_offsite_conversion_fb_pixel_purchase").alias("purchases"), "clicks", "impressions", "versions")
+
+
 def performance_by_period(spark: SparkSession, base: str) -> DataFrame:
     """Monthly totals by account and campaign with rollup subtotals."""
     return P.performance_by_period(_connector(spark, base), read_table(spark, base, "campaign_entities"))

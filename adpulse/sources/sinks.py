@@ -63,28 +63,25 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-# Most partition values a merge lists as a filter; beyond it the whole target is read.
-MAX_PRUNED_PARTITIONS = 10_000
-
-
-def touched_partitions(source: DataFrame, columns: Sequence[str]) -> Column | None:
-    """A partition filter matching the ``columns`` values present in ``source``.
-
-    The distinct values are a short list (for a day column, at most the days
-    in one batch), read to the driver as a partition list; a literal filter
-    on partition columns is applied to the file listing, so other partitions
-    are never opened. Returns None when there are more than
-    ``MAX_PRUNED_PARTITIONS`` values (the caller then reads all partitions).
+def touched_partitions(source: DataFrame, columns: Sequence[str]) -> Column:
+    """A partition filter spanning the ``columns`` values present in ``source``.
+
+    Each column is limited to the range from its smallest to its largest
+    value, and NULL if the source has any. One row of bounds reaches the
+    driver whatever the size of the source; a literal filter on partition
+    columns is applied to the file listing, so partitions outside are never
+    opened.
     """
-    values = source.select(*columns).distinct().limit(MAX_PRUNED_PARTITIONS + 1).collect()
-    if len(values) > MAX_PRUNED_PARTITIONS:
-        return None
-    cond = F.lit(False)
-    for row in values:
-        match = F.lit(True)
-        for c in columns:
-            match = match & F.col(c).eqNullSafe(F.lit(row[c]))
-        cond = cond | match
+    bounds = source.agg(*(f(c).alias(f"{n}_{c}") for c in columns for n, f in (
+        ("least", F.min), ("most", F.max), ("nulls", lambda x: F.count(F.when(F.col(x).isNull(), 1)))))).first()
+    cond = F.lit(True)
+    for c in columns:
+        within = F.lit(False)
+        if bounds[f"least_{c}"] is not None:
+            within = F.col(c).between(F.lit(bounds[f"least_{c}"]), F.lit(bounds[f"most_{c}"]))
+        if bounds[f"nulls_{c}"]:
+            within = within | F.col(c).isNull()
+        cond = cond & within
     return cond
 
 
@@ -94,16 +91,14 @@ def merge_insert_only(target: AppendOnlyTable, source: DataFrame, keys: Sequence
 
     Never updates or deletes. Source rows repeating a key among themselves
     are inserted once. Returns the inserted rows. When the target is
-    partitioned on key columns, only the partitions the source touches are
-    read (see :func:`touched_partitions`), so a merge costs the source's
+    partitioned on key columns, only partitions in the source's range are
+    read (see :func:`touched_partitions`), so a merge costs those
     partitions, not the whole table.
     """
     existing = target.read().select(*keys)
     pruning = [k for k in target.partition_by if k in keys]
     if pruning:
-        cond = touched_partitions(source, pruning)
-        if cond is not None:
-            existing = existing.where(cond)
+        existing = existing.where(touched_partitions(source, pruning))
     existing = existing.distinct()
     src = source.dropDuplicates(list(keys))
     new = materialize(src.join(existing, key_match(src, existing, keys, null_safe), "left_anti"))

@@ -35,17 +35,3 @@ def read_paths(spark: SparkSession, schema: T.StructType, paths: list[str]) -> D
     if not existing:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*existing)
-
-
-def spread_for_row_work(df: DataFrame) -> DataFrame:
-    """Spread rows over all cores before heavy per-row expressions, if the scan is narrow.
-
-    A large input already has at least one split per core, so this is a no-op
-    at scale. A small input stored as a single row group would otherwise run
-    every array function and regex of every record in one task. The check
-    reads plan metadata only.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df

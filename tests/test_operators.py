@@ -6,6 +6,7 @@ All rows are made up for the tests.
 from __future__ import annotations
 
 import datetime as dt
+import re
 import json
 import random
 import tempfile
@@ -94,7 +95,7 @@ def test_partitioned_merge_reads_only_the_source_partitions(spark):
                                    INGEST_SCHEMA)
     scan = target.read().where(touched_partitions(source, ["day"]))
     plan = scan._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters: [((day" in plan
+    assert re.search(r"PartitionFilters: \[\(+day", plan)
     inserted = merge_insert_only(target, source, ["account_id", "ad_id", "day"])
     assert sorted((r.ad_id, r.day) for r in inserted.collect()) == [("x", None)]
     assert target.read().count() == 21
