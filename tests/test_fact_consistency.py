@@ -48,7 +48,7 @@ def test_fact_campaign_columns_equal_the_taxonomy_report(spark, root):
 
 def test_fallback_rows_round_trip_through_the_connector_layout(spark, root):
     base = str(root / "sf0.001")
-    flat = jobs.fallback_flat(spark, base)
+    flat = jobs.fallback_flat(spark, base).where("day is not null")  # the connector layout has dated rows only
     imported = jobs.insights_to_import(spark, base)
     a = flat.select("Ad_ID", "Ad_Name", "day", "amount_spent", "Purchases", "Purchases_conversion_value",
                     "Creative_Facebook_URL", "Video_plays")
