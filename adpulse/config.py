@@ -115,11 +115,13 @@ class AlertConfig:
 
 @dataclass(frozen=True)
 class RunDates:
-    """Dates that pin a run: the run date and the fetch range of the feed."""
+    """Dates that pin a run: the run date, the fetch range of the feed and the days of scheduled winner runs."""
 
     as_of: dt.date = dt.date(2025, 12, 31)
     since: dt.date = dt.date(2025, 7, 1)
     until: dt.date = dt.date(2025, 12, 31)
+    first_run: dt.date = dt.date(2025, 12, 1)
+    last_run: dt.date = dt.date(2026, 1, 4)
 
 
 # Ledger decoding that also reads the queue's own spelling ('Level n Winner'), for

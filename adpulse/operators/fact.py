@@ -16,6 +16,7 @@ instead put a hot name whole into one task.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -111,8 +112,9 @@ def name_level_table(rows: DataFrame, links: DataFrame, as_of: dt.date,
     return attrs.join(lk, attrs["ad_name"] == lk["_lk_name"], "left").drop("_lk_name")
 
 
-def build_fact(rows: DataFrame, links: DataFrame, as_of: dt.date, cfg: NamingConfig = DEFAULT_NAMING) -> DataFrame:
-    """Connector-layout rows to the 50-column fact table."""
+def build_fact(rows: DataFrame, links: DataFrame, as_of: dt.date, cfg: NamingConfig = DEFAULT_NAMING,
+               extra: Sequence[str] = ()) -> DataFrame:
+    """Connector-layout rows to the 50-column fact table; columns of ``rows`` named in ``extra`` follow."""
     kept = filter_created(rows, as_of)
     per_name = name_level_table(kept, links, as_of, cfg).withColumnRenamed("ad_name", "_name")
     joined = kept.join(per_name, kept["ad_name"].eqNullSafe(per_name["_name"]), "left")
@@ -139,4 +141,4 @@ def build_fact(rows: DataFrame, links: DataFrame, as_of: dt.date, cfg: NamingCon
     }
     for src, dst in METRIC_RENAMES:
         cols[dst] = F.col(src)
-    return joined.select(*[(cols[c] if c in cols else F.col(c)).alias(c) for c in FACT_COLUMNS])
+    return joined.select(*[(cols[c] if c in cols else F.col(c)).alias(c) for c in FACT_COLUMNS], *extra)

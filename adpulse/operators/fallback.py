@@ -316,8 +316,8 @@ def failover(primary: DataFrame, fallback: DataFrame) -> DataFrame:
     return primary.unionByName(fallback.join(covered, ["account_id", "day"], "left_anti"))
 
 
-def flat_to_import(flat: DataFrame) -> DataFrame:
-    """Fallback rows in the connector's 22-column layout, so they can feed the fact build."""
+def flat_to_import(flat: DataFrame, *extra: Column) -> DataFrame:
+    """Fallback rows in the connector's 22-column layout, so they can feed the fact build; ``extra`` columns follow."""
     return flat.select(
         F.col("Ad_ID").alias("ad_id"),
         F.col("Ad_Name").alias("ad_name"),
@@ -341,4 +341,5 @@ def flat_to_import(flat: DataFrame) -> DataFrame:
         F.col("Clicks_all").try_cast("bigint").alias("clicks"),
         F.col("Impressions").try_cast("bigint").alias("impressions"),
         F.col("Link_Clicks").try_cast("bigint").alias("link_clicks"),
+        *extra,
     )

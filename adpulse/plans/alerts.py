@@ -8,22 +8,23 @@ returned DataFrame shows what the run did, not a re-evaluation after it.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from adpulse.config import DEFAULT_ALERTS, DEFAULT_NAMING, DEFAULT_TIERS, AlertConfig, TierConfig
+from adpulse.config import DEFAULT_ALERTS, DEFAULT_DATES, DEFAULT_NAMING, DEFAULT_TIERS, AlertConfig, TierConfig
 from adpulse.functions import naming as N
 from adpulse.functions.parsing import trim_space
 from adpulse.operators import alerts as AL
 from adpulse.operators import profile as PR
 from adpulse.operators import tiers as T
-from adpulse.schemas import OUTBOX, REPORTED_WINNERS, UNREPORTED_WINNERS
+from adpulse.schemas import OUTBOX, REPORTED_WINNERS, UNREPORTED_WINNERS, WINNER_COLUMNS
 from adpulse.session import new_work_dir
 from adpulse.sources.sinks import AppendOnlyTable, materialize, merge_insert_only
-from adpulse.sources.tables import read_table, table_path
+from adpulse.sources.tables import read_paths, read_table, table_path
 
 # Keys of a queue that also holds a tier again when its achievement date moves.
 DATED_PAIR = (*AL.PAIR, "achieved_date")
@@ -74,7 +75,11 @@ def winner_candidates(fact: DataFrame, ledger: DataFrame, tiers: TierConfig = DE
     """Each name's highest tier, if above anything reported, with the queue attributes."""
     running = T.running_totals(T.daily_totals(T.metric_rows(fact, "Ad_Name", "Date", T.FACT_METRICS)))
     highest = T.highest_level(T.first_achievements(T.tier_days(running, tiers)))
-    fresh = AL.new_winners(highest, ledger, cfg)
+    return with_queue_attributes(AL.new_winners(highest, ledger, cfg), fact, cfg)
+
+
+def with_queue_attributes(fresh: DataFrame, fact: DataFrame, cfg: AlertConfig = DEFAULT_ALERTS) -> DataFrame:
+    """Add what a queue row tells of its ad name: ad id, campaign, editor, creative type and platform URL."""
     profile = PR.ad_profile(
         fact, "Ad_Name", "Date", "Ad_Id",
         (("Ad_Id", "ad_id"), ("Campaign_Name", "campaign_name"), ("Editor", "editor"), ("CreativeType", "creative_type")),
@@ -149,3 +154,68 @@ def alert_cycle_run(state: AlertState, receipts: DataFrame, cfg: AlertConfig = D
 def alert_cycle(spark: SparkSession, base: str, state: str | None = None) -> DataFrame:
     """One alert per pending queued winner; delivered ones are acknowledged in the ledger."""
     return alert_cycle_run(state_over(spark, base, state), read_table(spark, base, "alert_receipts"))
+
+
+def tiers_by_run(rows: DataFrame, first: dt.date, last: dt.date, tiers: TierConfig = DEFAULT_TIERS) -> DataFrame:
+    """The highest tiers that midnight runs from ``first`` to ``last`` find, each at its first run.
+
+    A run sees the rows synced before it. A name's figures change only at runs
+    that see new rows of it, so only those are computed. Rows are summed by
+    name, day and first run before later runs repeat them, so a name's work is
+    bounded by days x runs, however many rows it has.
+    """
+    def total(column: str) -> Column:
+        return F.coalesce(F.sum(column), F.lit(0)).cast(T.SUM_MONEY).alias(column)
+
+    seen = F.greatest(F.lit(first), F.date_add(F.to_date("synced_at"), 1))
+    metrics = rows.select("ad_name", "date", "spend", F.col("action_values_omni_purchase").alias("revenue"), seen.alias("seen"))
+    sums = metrics.where(F.col("ad_name").isNotNull() & (F.col("seen") <= F.lit(last))).groupBy("ad_name", "date", "seen").agg(
+        total("spend"), total("revenue"))
+    runs = sums.withColumn("runs", F.collect_set("seen").over(Window.partitionBy("ad_name")))
+    repeated = runs.withColumn("run_date", F.explode("runs")).where("run_date >= seen")
+    days = repeated.groupBy("ad_name", "run_date", "date").agg(total("spend"), total("revenue"))
+    so_far = Window.partitionBy("ad_name", "run_date").orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
+    running = days.select("ad_name", "run_date", "date", *[
+        F.sum(c).over(so_far).cast(T.SUM_MONEY).alias(f"running_{c}") for c in ("spend", "revenue")])
+    won = T.with_levels(running, tiers).where(F.col("level").isNotNull())
+    reached = won.groupBy("ad_name", "run_date", "level").agg(F.min(F.struct("date", "running_spend", "running_revenue")).alias("on"))
+    highest = reached.groupBy("ad_name", "run_date").agg(F.max(F.struct("level", "on")).alias("top"))
+    found = highest.groupBy("ad_name", F.col("top.level").alias("level")).agg(F.min(F.struct("run_date", "top.on")).alias("at"))
+    spend, revenue = F.col("at.on.running_spend"), F.col("at.on.running_revenue")
+    return found.select(
+        "ad_name", "level", T.winner_label(F.col("level")).alias("winner_type"), "at.run_date",
+        F.col("at.on.date").alias("achieved_date"), spend.alias("spend_at_level"), revenue.alias("revenue_at_level"),
+        T.ratio(revenue, spend).alias("roas_at_level"))
+
+
+def run_winner_days(state: AlertState, rows: DataFrame, first: dt.date, last: dt.date,
+                    tiers: TierConfig = DEFAULT_TIERS, cfg: AlertConfig = DEFAULT_ALERTS) -> DataFrame:
+    """Queue, alert and report the winners of the daily runs from ``first`` to ``last``; returns the alerted pairs.
+
+    A scheduler passes one day, or all days missed since its last run: both
+    leave the same state. Each merge inserts only what its table lacks, so a
+    run that stopped halfway can be repeated, and a finished one alerts nothing.
+    """
+    fresh = AL.new_winners(tiers_by_run(rows, first, last, tiers), state.ledger.read(), cfg)
+    visible = rows.where(F.col("synced_at") < F.lit(last).cast("timestamp"))
+    candidates = with_queue_attributes(fresh, connector_as_fact(visible), cfg)
+    merge_insert_only(state.queue, AL.queue_rows(candidates, F.col("run_date").cast("timestamp"), tiers, cfg), AL.PAIR)
+
+    # Pairs queued by runs are alerted on their day, those queued before by the first run.
+    by_runs = read_paths(state.queue.spark, UNREPORTED_WINNERS, [state.queue.path]).groupBy(*AL.PAIR).agg(
+        F.min(F.to_date("queued_at")).alias("queued_on"))
+    waiting = AL.latest_queue_rows(AL.pending(state.queue.read(), state.ledger.read()))
+    run_date = F.least(F.lit(last), F.greatest(F.lit(first), F.col("queued_on")))
+    alerted = materialize(
+        waiting.join(by_runs, AL.pair_match(waiting, by_runs), "left")
+        .select(*[waiting[c] for c in WINNER_COLUMNS.fieldNames()], run_date.alias("run_date")))
+    sent_at = F.col("run_date").cast("timestamp")
+    merge_insert_only(state.outbox, AL.outbox_records(alerted, sent_at), ["alert_key"], null_safe=False)
+    merge_insert_only(state.ledger, alerted.withColumn("reported_at", sent_at).drop("run_date"), AL.PAIR)
+    return alerted.select(*AL.PAIR, "run_date")
+
+
+def scheduled_winner_runs(spark: SparkSession, base: str, state: str | None = None) -> DataFrame:
+    """Daily winner runs on one lasting queue and ledger: each winner is alerted once, on its run's date."""
+    d = DEFAULT_DATES
+    return run_winner_days(state_over(spark, base, state), read_table(spark, base, "connector_rows"), d.first_run, d.last_run)

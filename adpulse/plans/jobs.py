@@ -179,7 +179,11 @@ def fallback_flat(spark: SparkSession, base: str) -> DataFrame:
     each ad-day once.
     """
     records = FB.with_day(read_table(spark, base, "insight_records"))
-    records = records.withColumn("ad_id", FB.null_to_empty("ad_id"))
+    return enriched_flat(spark, base, records.withColumn("ad_id", FB.null_to_empty("ad_id")))
+
+
+def enriched_flat(spark: SparkSession, base: str, records: DataFrame) -> DataFrame:
+    """The latest restatement of each account, ad and day in ``records``, flattened, with creative URLs."""
     latest = FB.latest_restatement(records, ["account_id", "ad_id", "day"])
     urls = FB.creative_urls(read_table(spark, base, "creative_responses"))
     return FB.enrich_creatives(FB.flatten(latest), urls).select(*FLAT.fieldNames())
@@ -209,17 +213,42 @@ def build_fact(spark: SparkSession, base: str) -> DataFrame:
     return FA.build_fact(read_table(spark, base, "connector_rows"), link_lookup(spark, base), DEFAULT_DATES.as_of)
 
 
+def both_feeds(spark: SparkSession, base: str) -> DataFrame:
+    """Connector rows and, for account-days the connector lacks, fallback rows in the same layout.
+
+    ``account_id`` and ``source`` (primary or fallback) follow the 22 columns.
+    Any connector row covers its account-day, also one that the fact build
+    drops later, so no day is counted from both feeds.
+    """
+    accounts = read_table(spark, base, "campaign_entities").select("campaign_id", "account_id")
+    rows = read_table(spark, base, "connector_rows").drop("synced_at")
+    primary = rows.join(accounts, "campaign_id", "left").withColumn("source", F.lit("primary"))
+    covered = primary.select("account_id", F.col("date").alias("day")).distinct()
+    records = FB.with_day(read_table(spark, base, "insight_records")).where(F.col("day").isNotNull() & (F.col("ad_id") != ""))
+    missing = enriched_flat(spark, base, records.join(covered, ["account_id", "day"], "left_anti"))
+    fallback = FB.flat_to_import(missing, F.col("Account_ID").alias("account_id"), F.lit("fallback").alias("source"))
+    return primary.select(*fallback.columns).unionByName(fallback)
+
+
 def fact_table(spark: SparkSession, base: str, work: str) -> tuple[DataFrame, DataFrame]:
-    """Build the link lookup and the fact once, written as tables under ``work``.
+    """Build the link lookup and the fact of both feeds once, written as tables under ``work``.
 
+    The fact has the account and the feed of each row besides its 50 columns.
     The scorecard and the queue read the fact in several branches (profile,
     daily totals, URLs); reading a written table lets each branch scan only
     its columns instead of rebuilding the fact.
     """
     links = write_table(link_lookup(spark, base), f"{work}/links")
-    rows = read_table(spark, base, "connector_rows")
-    fact = write_table(FA.build_fact(rows, links, DEFAULT_DATES.as_of), f"{work}/fact")
-    return fact, links
+    built = FA.build_fact(both_feeds(spark, base), links, DEFAULT_DATES.as_of, extra=("account_id", "source"))
+    return write_table(built, f"{work}/fact"), links
+
+
+def fact_from_both_feeds(spark: SparkSession, base: str) -> DataFrame:
+    """Write the fact of both feeds, so that a connector outage loses no spend; returns its keys and main metrics."""
+    fact, _ = fact_table(spark, base, new_work_dir(spark, "both-feeds"))
+    return fact.select(
+        "source", "account_id", F.col("Ad_Id").alias("ad_id"), F.col("Ad_Name").alias("ad_name"), F.col("Date").alias("date"),
+        F.col("Spend").alias("spend"), F.col("Revenue").alias("revenue"), F.col("Purchases").alias("purchases"))
 
 
 def winner_scorecard(spark: SparkSession, base: str) -> DataFrame:

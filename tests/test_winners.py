@@ -186,3 +186,26 @@ def test_ledger_can_decode_the_queue_spelling(spark):
     default = {r.ad_name for r in AL.new_winners(highest, st.ledger.read()).collect()}
     both = {r.ad_name for r in AL.new_winners(highest, st.ledger.read(), BOTH_LEDGER_SPELLINGS).collect()}
     assert "fader" in default and "fader" not in both
+
+
+def test_daily_runs_alert_each_winner_once(spark, tmp_path):
+    """One call over all days, or one call a day, alert the same pairs on the same dates; repeats alert nothing."""
+    synced = {"steady": D(2025, 12, 1), "jumper": D(2025, 12, 3), "fader": D(2025, 12, 2), "late": D(2025, 11, 1)}
+    when = F.coalesce(*[F.when(F.col("ad_name") == n, F.lit(d)) for n, d in synced.items()], F.lit(D(2026, 2, 1)))
+    # The last days of "steady" arrive later than its first ones and lift it from level 2 to level 3.
+    when = F.when((F.col("ad_name") == "steady") & (F.col("date") == D(2025, 2, 5)), F.lit(D(2025, 12, 4))).otherwise(when)
+    rows = connector(spark).withColumn("synced_at", when.cast("timestamp"))
+    want = {("steady", "Level 2 Winner", D(2025, 12, 2)), ("steady", "Level 3 Winner", D(2025, 12, 5)),
+            ("jumper", "Level 2 Winner", D(2025, 12, 4)), ("fader", "Level 1 Winner", D(2025, 12, 3)),
+            ("late", "Level 1 Winner", D(2025, 12, 1))}
+
+    def state(name):
+        tables = ((UNREPORTED_WINNERS, "queue"), (REPORTED_WINNERS, "ledger"), (AP.OUTBOX, "outbox"))
+        return AP.AlertState(*[AppendOnlyTable(spark, schema, f"{tmp_path}/{name}/{t}") for schema, t in tables])
+
+    together, daily = state("together"), state("daily")
+    assert {tuple(r) for r in AP.run_winner_days(together, rows, D(2025, 12, 1), D(2025, 12, 5)).collect()} == want
+    assert AP.run_winner_days(together, rows, D(2025, 12, 1), D(2025, 12, 5)).count() == 0
+    alerted = [tuple(r) for d in range(1, 6) for r in AP.run_winner_days(daily, rows, D(2025, 12, d), D(2025, 12, d)).collect()]
+    assert sorted(alerted) == sorted(want)
+    assert daily.outbox.read().count() == daily.ledger.read().count() == len(want)
