@@ -9,11 +9,12 @@ dropped before the sort.
 
 from __future__ import annotations
 
+from itertools import chain
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from adpulse.llm.components import write_table
 from adpulse.llm.words import WordBlock, slices
@@ -85,31 +86,43 @@ def _around(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(run, "doc_id bigint, head bigint, groups int, at int, before binary, suffix binary")
 
 
-def _extend(batches):
-    """Longest match of each suffix with a neighbour, if it has the words of a passage."""
-    def table(batch, column, width):
-        data = b"".join(x if x is not None else bytes(2 * width) for x in batch.column(column).to_pylist())
-        return np.frombuffer(data, np.uint16).reshape(-1, width)
+def _common(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """Number of equal words that each pair of rows begins with."""
+    return np.cumprod((x == y) & (x != 0), axis=1).sum(1)
 
-    def common(x, y):
-        return np.cumprod((x == y) & (x != 0), axis=1).sum(1)
 
-    for batch in batches:
-        if not batch.num_rows:
+def _extend(batches):
+    """Longest match of each suffix with the nearest ones of other documents, if it has the words of a passage.
+
+    Rows arrive sorted. Suffixes of one document that stand together wait
+    until the row after them is known; the row before them is kept as well.
+    """
+    table, seen = None, 0
+    for batch in chain(batches, [None]):
+        if batch is not None:
+            table = pa.Table.from_batches([*(table.to_batches() if table else []), batch]).combine_chunks()
+        if not table:
             continue
-        before, suffix = table(batch, "before", LEFT)[:, ::-1], table(batch, "suffix", RIGHT)
-        at, rows = batch.column("at").to_numpy(), np.arange(batch.num_rows)
-        sides = []
-        for side in ("prev", "next"):
-            left, right = common(before, table(batch, f"{side}_before", LEFT)[:, ::-1]), common(suffix, table(batch, f"{side}_suffix", RIGHT))
-            sides.append((np.where(left + right >= LEAST_WORDS, left + right, 0), left, right))
-        best = np.argmax([s[0] for s in sides], axis=0)
-        total, left, right = (np.stack([s[k] for s in sides])[best, rows] for k in range(3))
-        keep = pa.array(total > 0)
-        out = pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), pa.array((at - left).astype(np.int32)), pa.array((at + right).astype(np.int32))],
+        head, doc, at = (table.column(c).to_numpy() for c in ("head", "doc_id", "at"))
+        runs = np.flatnonzero(np.append(True, (head[1:] != head[:-1]) | (doc[1:] != doc[:-1])))
+        rows = np.arange(seen, len(head) if batch is None else runs[-1])
+        run = np.searchsorted(runs, rows, "right") - 1
+        before, suffix = (np.frombuffer(b"".join(table.column(c).to_pylist()), np.uint16).reshape(len(head), -1)
+                          for c in ("before", "suffix"))
+        before = before[:, ::-1]
+        total, start, end = np.zeros((3, len(rows)), np.int32)
+        for other in (runs[run] - 1, np.append(runs[1:], len(head))[run]):
+            beside = np.clip(other, 0, len(head) - 1)
+            left, right = _common(before[rows], before[beside]), _common(suffix[rows], suffix[beside])
+            better = (beside == other) & (head[rows] == head[beside]) & (left + right > total)
+            total, start, end = (np.where(better, new, old) for new, old in (
+                (left + right, total), (at[rows] - left, start), (at[rows] + right, end)))
+        found = total >= LEAST_WORDS
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(doc[rows][found]), pa.array(start[found].astype(np.int32)), pa.array(end[found].astype(np.int32))],
             ["doc_id", "start", "end"])
-        yield out.filter(keep)
+        kept = max(runs[-1] - 1, 0)
+        table, seen = table.slice(kept), runs[-1] - kept
 
 
 def repeated_passages(spark: SparkSession, docs: DataFrame) -> DataFrame:
@@ -127,9 +140,9 @@ def repeated_passages(spark: SparkSession, docs: DataFrame) -> DataFrame:
     kept = suffixes.join(shared, "head").groupBy("doc_id").agg(
         F.collect_list(F.struct("head", "groups", "at")).alias("suffixes"))
     near = _around(texts.dropDuplicates(["doc_id"]).join(kept, "doc_id"))
-    order = Window.partitionBy("head", F.pmod(F.xxhash64("doc_id"), "groups")).orderBy("suffix", "before", "doc_id", "at")
-    beside = {f"{side}_{c}": f(c).over(order) for side, f in (("prev", F.lag), ("next", F.lead)) for c in ("before", "suffix")}
-    spans = near.withColumns(beside).drop("head", "groups").mapInArrow(_extend, "doc_id bigint, start int, end int")
+    dealt = near.repartition("head", F.pmod(F.xxhash64("doc_id"), "groups")).drop("groups")
+    ordered = dealt.sortWithinPartitions("head", "suffix", "before", "doc_id", "at")
+    spans = ordered.mapInArrow(_extend, "doc_id bigint, start int, end int")
     joined = F.aggregate(
         F.array_sort(F.collect_set(F.struct("start", "end"))), F.array().cast("array<struct<start: int, end: int>>"),
         lambda done, x: F.when(

@@ -114,6 +114,14 @@ def test_repeated_passages_are_found_whole(spark, docs, texts, empty):
     assert repeated_passages(spark, empty).count() == 0
 
 
+def test_repeats_within_a_document_hide_and_make_no_shared_passage(spark):
+    passage, alone = prose(21, 80), prose(22, 80)
+    rows = [(1, " ".join([prose(23, 9), *[passage] * 40])), (2, f"{passage} {prose(24, 30)}"), (3, f"{alone} {alone} {alone}")]
+    found = {r.doc_id: r.passages for r in repeated_passages(spark, spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
+    assert set(found) == {1, 2}
+    assert [(p.start, p.end) for p in found[2]] == [(0, 80)] and [(p.start, p.end) for p in found[1]] == [(9, 3209)]
+
+
 def test_host_measures_and_verdicts(spark, docs, texts, empty):
     rows = {r.doc_id: r for r in host_rules(spark, docs).collect()}
     for i, text in texts.items():
