@@ -4,11 +4,11 @@ A document is the set of its distinct word shingles. Its sketch holds one
 register per hash function: the exponentially spaced step of the smallest
 hashed value, so registers merge by maximum and two sets agree in a register
 about as often as their similarity. Bands of registers find documents that may
-be similar, a likelihood over all registers drops the unlikely ones, and the
+be similar, a likelihood over all registers drops the unlikely pairs, and the
 rest are compared on their full sets.
 
 Equal texts are sketched once. Documents that share a band with the same
-smallest document form a family; a large family is dealt into blocks, each pair
+smallest document form a family, and those unlike it form families of their own; a large family is dealt into blocks, each pair
 of blocks is compared in one small task, and a task returns a spanning forest of
 its links instead of all pairs, so no link between components is lost.
 """
@@ -16,6 +16,7 @@ its links instead of all pairs, so no link between components is lost.
 from __future__ import annotations
 
 import hashlib
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -31,7 +32,11 @@ BANDS, ROWS = 28, 5
 BASE, RATE, TOP = 1.001, 20.0, 65535
 #: A pair under this estimate isn't compared; far below any threshold in use.
 LEAST_LIKELY = 0.3
+#: Room for errors of the estimate, more than twice its usual one.
+SLACK = 0.1
 BLOCK = 200
+#: Documents of one band that are grouped again in one task, about.
+CROWD = 1000
 
 _HASHES = constants(BANDS * ROWS, 101)
 _SKETCH = "doc_id bigint, n_shingles bigint, digest binary, registers binary, bands array<bigint>"
@@ -84,26 +89,79 @@ def sketches(docs: DataFrame, size: int) -> DataFrame:
     return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(run, _SKETCH)
 
 
-def _families(sketch: DataFrame) -> DataFrame:
-    """(family, doc_id): documents that share a band, under the smallest of them, unless it is unlikely."""
-    keyed = sketch.select("doc_id", F.explode("bands").alias("band"))
-    shared = keyed.groupBy("band").agg(F.min("doc_id").alias("family"), F.max("doc_id").alias("last"))
-    members = (keyed.join(shared.where("family <> last").select("band", "family"), "band")
-               .where("doc_id <> family").select("family", "doc_id").distinct())
-    own = sketch.select("doc_id", "n_shingles", "registers")
+def _scored(pairs: DataFrame, own: DataFrame) -> DataFrame:
+    """(family, doc_id, alike) with the likely similarity of the two documents."""
     head = own.select(F.col("doc_id").alias("family"), F.col("n_shingles").alias("n"), F.col("registers").alias("r"))
 
-    def likely(batches):
+    def score(batches):
         for batch in batches:
             if batch.num_rows:
                 x, y = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint16).reshape(batch.num_rows, -1)
                         for c in ("registers", "r"))
                 n, m = (batch.column(c).to_numpy().astype(float) for c in ("n_shingles", "n"))
-                keep = pa.array(likely_similarity(x, y, n, m) >= LEAST_LIKELY)
-                yield batch.select(["family", "doc_id"]).filter(keep)
-
-    pairs = members.join(own, "doc_id").join(head, "family").mapInArrow(likely, "family bigint, doc_id bigint")
-    return pairs
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("family"), batch.column("doc_id"), pa.array(likely_similarity(x, y, n, m))],
+                    ["family", "doc_id", "alike"])
+
+    return pairs.join(own, "doc_id").join(head, "family").mapInArrow(score, "family bigint, doc_id bigint, alike double")
+
+
+def _regroup(settled: float):
+    """A function from documents that share a band to (family, doc_id), each document left over leading in turn."""
+    def group(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.drop_duplicates("doc_id").sort_values("doc_id")
+        ids, n = rows["doc_id"].to_numpy(), rows["n_shingles"].to_numpy().astype(float)
+        table = np.frombuffer(b"".join(rows["registers"]), np.uint16).reshape(len(ids), -1)
+        left, heads, members = np.arange(len(ids)), [], []
+        while len(left) > 1:
+            first, left = left[0], left[1:]
+            # Registers agree about as often as the sets are alike; few pairs need the exact estimate.
+            alike = np.zeros(len(left))
+            maybe = np.flatnonzero((table[left] == table[first]).mean(1) >= LEAST_LIKELY / 2)
+            if len(maybe):
+                at = left[maybe]
+                alike[maybe] = likely_similarity(table[at], table[[first]], n[at], np.full(len(at), n[first]))
+            near = left[alike >= LEAST_LIKELY]
+            heads.append(np.full(len(near), ids[first]))
+            members.append(ids[near])
+            left = left[alike < settled]
+        none = np.zeros(0, np.int64)
+        return pd.DataFrame({"family": np.concatenate([none, *heads]), "doc_id": np.concatenate([none, *members])})
+
+    return group
+
+
+def _families(spark: SparkSession, sketch: DataFrame, percent: int) -> DataFrame:
+    """(family, doc_id): documents that share a band, under the smallest of them that they may be similar to.
+
+    Documents unlike the smallest one of their band are grouped again among themselves. So are those only
+    somewhat like it: a document linked to an unlike one is at most ``1 - percent / 100`` more like it.
+    """
+    settled = LEAST_LIKELY + 1 - percent / 100 + SLACK
+    own = sketch.select("doc_id", "n_shingles", "registers")
+    keyed, found, before = sketch.select("doc_id", F.explode("bands").alias("band")), [], None
+    while True:
+        shared = keyed.groupBy("band").agg(F.min("doc_id").alias("family"), F.max("doc_id").alias("last"))
+        members = (keyed.join(shared.where("family <> last").select("band", "family"), "band")
+                   .where("doc_id <> family").select("band", "family", "doc_id"))
+        scored = write_table(spark, _scored(members.select("family", "doc_id").distinct(), own), "likely")
+        found.append(scored.where(F.col("alike") >= LEAST_LIKELY).select("family", "doc_id"))
+        again = scored.where(F.col("alike") < settled).select("family", "doc_id")
+        keyed = write_table(spark, members.join(again, ["family", "doc_id"]).select("band", "doc_id"), "bands-left")
+        sizes = keyed.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
+        most, left = sizes.agg(F.max("n"), F.sum("n")).first()
+        # Large groups of near copies go with their first document; what hardly shrinks is unlike throughout.
+        if not left or most <= CROWD or (before and 2 * left > before):
+            break
+        before = left
+    if left:
+        blocks = F.ceil(F.col("n") / CROWD).cast("int")
+        mine = F.pmod(F.xxhash64("doc_id"), "blocks").cast("int")
+        dealt = (keyed.join(sizes.select("band", blocks.alias("blocks")), "band")
+                 .select("band", "doc_id", mine.alias("i"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("j"))
+                 .select("band", "doc_id", F.least("i", "j").alias("lo"), F.greatest("i", "j").alias("hi")).join(own, "doc_id"))
+        found.append(dealt.groupBy("band", "lo", "hi").applyInPandas(_regroup(settled), "family bigint, doc_id bigint"))
+    return reduce(DataFrame.unionByName, found).distinct()
 
 
 def _links(size: int, percent: int):
@@ -151,7 +209,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, size: int = 5, percent
     leaders = (sketch.where("n_shingles > 0 and doc_id is not null").groupBy("digest", "n_shingles")
                .agg(F.min("doc_id").alias("leader")))
     own = sketch.join(leaders.select(F.col("leader").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    families = write_table(spark, _families(own), "families")
+    families = write_table(spark, _families(spark, own, percent), "families")
     heads = families.groupBy("family").agg((F.count("*") + 1).alias("n"))
     members = (families.unionByName(heads.select("family", F.col("family").alias("doc_id")))
                .join(heads, "family").withColumn("blocks", F.ceil(F.col("n") / BLOCK).cast("int")))

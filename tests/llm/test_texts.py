@@ -20,7 +20,7 @@ from adpulse.llm.components import components
 from adpulse.llm.decontaminate import contaminated
 from adpulse.llm.host_quality import host_rules
 from adpulse.llm.language import fit_languages, identify_languages
-from adpulse.llm.near_duplicates import near_duplicates
+from adpulse.llm.near_duplicates import _families, near_duplicates, sketches
 from adpulse.llm.personal_data import find_personal_data, fixed_spans, mask_personal_data
 from adpulse.llm.repeats import repeated_passages
 from adpulse.llm.shards import shard
@@ -91,6 +91,22 @@ def test_large_family_is_linked_across_blocks(spark):
     assert found.select("component_id").distinct().collect() == [(0,)]
 
 
+def test_alike_documents_meet_whatever_leads_their_band(spark):
+    rows = [(0, prose(500, 300))]
+    for k in range(12):
+        base = prose(600 + k, 300)
+        rows += [(10 * k + j + 1, changed(base, random.Random(j).sample(range(300), 2 * j))) for j in range(9)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    one_band = sketches(docs, 5).withColumn("bands", F.array(F.lit(1).cast("bigint")))
+    families = {}
+    for r in _families(spark, one_band, 80).collect():
+        families.setdefault(r.family, {r.family}).add(r.doc_id)
+    sets = {i: shingles(t, 5) for i, t in rows}
+    alike = [(a, b) for a in sets for b in sets if a < b and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
+    assert len(alike) > 20
+    assert all(any({a, b} <= f for f in families.values()) for a, b in alike)
+
+
 def test_components_of_a_long_chain(spark):
     edges = [(i, i + 1) for i in range(60)] + [(100, 101), (101, 100), (7, 7)]
     found = dict(components(spark, spark.createDataFrame(edges, "a bigint, b bigint")).collect())
