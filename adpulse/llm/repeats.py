@@ -4,7 +4,8 @@ Only suffixes that begin at content-selected positions are kept: the minimisers
 of a sliding window of words, which a passage has wherever it stands. They are
 sorted, each is compared with its neighbours, and matches are extended to the
 left and right. Suffixes whose first words occur in one document only are
-dropped before the sort.
+dropped before the sort. Those of frequent beginnings are sorted in ranges, and
+the rows at the ends of the ranges are then compared across them.
 """
 
 from __future__ import annotations
@@ -26,8 +27,12 @@ WINDOW, GRAM = 25, 5
 #: Words that two suffixes of a passage share at least, and words kept on either side to extend a match.
 HEAD = LEAST_WORDS - WINDOW + 1
 LEFT, RIGHT = WINDOW - 1, LEAST_WORDS
-#: Suffixes with one beginning are sorted in groups of about so many.
-GROUP = 2000
+#: A beginning of more suffixes than this is sorted by several tasks.
+OFTEN = 2000
+
+
+_NEAR = "doc_id bigint, head bigint, at int, before binary, suffix binary"
+_SPANS = "doc_id bigint, start int, end int"
 
 
 def _window_min(x: np.ndarray, size: int) -> np.ndarray:
@@ -78,12 +83,12 @@ def _around(docs: DataFrame) -> DataFrame:
             begin, end = words.first[text][:, None] + LEFT, words.first[text + 1][:, None] + LEFT
             near = np.where((index >= begin) & (index < end), short[index], 0).astype(">u2")
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").take(pa.array(text)), flat.field("head"), flat.field("groups"), flat.field("at"),
+                [batch.column("doc_id").take(pa.array(text)), flat.field("head"), flat.field("at"),
                  pa.array([r.tobytes() for r in near[:, :LEFT]], pa.binary()),
                  pa.array([r.tobytes() for r in near[:, LEFT:]], pa.binary())],
-                ["doc_id", "head", "groups", "at", "before", "suffix"])
+                ["doc_id", "head", "at", "before", "suffix"])
 
-    return docs.mapInArrow(run, "doc_id bigint, head bigint, groups int, at int, before binary, suffix binary")
+    return docs.mapInArrow(run, _NEAR)
 
 
 def _common(x: np.ndarray, y: np.ndarray) -> np.ndarray:
@@ -91,6 +96,11 @@ def _common(x: np.ndarray, y: np.ndarray) -> np.ndarray:
     return np.cumprod((x == y) & (x != 0), axis=1).sum(1)
 
 
+def _runs(head: np.ndarray, doc: np.ndarray) -> np.ndarray:
+    """Where suffixes of another document or another beginning follow in sorted rows."""
+    return np.flatnonzero(np.append(True, (head[1:] != head[:-1]) | (doc[1:] != doc[:-1])))
+
+
 def _extend(batches):
     """Longest match of each suffix with the nearest ones of other documents, if it has the words of a passage.
 
@@ -104,7 +114,7 @@ def _extend(batches):
         if not table:
             continue
         head, doc, at = (table.column(c).to_numpy() for c in ("head", "doc_id", "at"))
-        runs = np.flatnonzero(np.append(True, (head[1:] != head[:-1]) | (doc[1:] != doc[:-1])))
+        runs = _runs(head, doc)
         rows = np.arange(seen, len(head) if batch is None else runs[-1])
         run = np.searchsorted(runs, rows, "right") - 1
         before, suffix = (np.frombuffer(b"".join(table.column(c).to_pylist()), np.uint16).reshape(len(head), -1)
@@ -125,6 +135,52 @@ def _extend(batches):
         table, seen = table.slice(kept), runs[-1] - kept
 
 
+def _extend_range(batches):
+    """Matches within a range of sorted rows, and the rows at its ends, whose neighbours may be in other ranges.
+
+    An end is all suffixes of its outermost document that stand together, and the row next to them.
+    """
+    first, last, open_end = None, None, True
+
+    def watched():
+        nonlocal first, last, open_end
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            for begins in (True, False) if open_end else (False,):
+                kept = first if begins else last
+                table = pa.Table.from_batches([*(kept.to_batches() if kept else []), batch]).combine_chunks()
+                runs = _runs(table.column("head").to_numpy(), table.column("doc_id").to_numpy())
+                if begins:
+                    open_end = len(runs) == 1
+                    first = table if open_end else table.slice(0, runs[1] + 1)
+                else:
+                    last = table.slice(max(runs[-1] - 1, 0))
+            yield batch
+
+    names = ["doc_id", "start", "end", "head", "at", "before", "suffix"]
+    for found in _extend(watched()):
+        n = found.num_rows
+        yield pa.RecordBatch.from_arrays(
+            [*found.columns, pa.nulls(n, pa.int64()), pa.nulls(n, pa.int32()), pa.nulls(n, pa.binary()), pa.nulls(n, pa.binary())], names)
+    for end in (first, last):
+        for rows in end.to_batches() if end else []:
+            yield pa.RecordBatch.from_arrays(
+                [rows.column("doc_id"), pa.nulls(rows.num_rows, pa.int32()), pa.nulls(rows.num_rows, pa.int32()),
+                 *(rows.column(c) for c in names[3:])], names)
+
+
+def _frequent_spans(spark: SparkSession, near: DataFrame) -> DataFrame:
+    """Matches of suffixes whose beginnings are too frequent for one task."""
+    order = ["head", "suffix", "before", "doc_id", "at"]
+    # Written, since the ranges are found by a look at the rows before they are dealt out.
+    ranges = write_table(spark, near, "frequent-suffixes").repartitionByRange(*order).sortWithinPartitions(*order)
+    found = write_table(spark, ranges.mapInArrow(_extend_range, f"{_SPANS}, head bigint, at int, before binary, suffix binary"), "range-matches")
+    ends = found.where("head is not null").select("doc_id", "head", "at", "before", "suffix")
+    across = ends.repartition("head").sortWithinPartitions(*order).mapInArrow(_extend, _SPANS)
+    return found.where("head is null").select("doc_id", "start", "end").unionByName(across)
+
+
 def repeated_passages(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """(doc_id, n_repeated_words, passages) of each document that shares a passage of 50 words or more with another.
 
@@ -134,15 +190,18 @@ def repeated_passages(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").where("doc_id is not null and text is not null")
     suffixes = write_table(spark, _suffixes(texts), "suffixes")
-    # Written, so that the join below deals out anew and a frequent beginning can be split over tasks.
+    # Written, so that the joins below deal out anew and a frequent beginning can be split over tasks.
     shared = write_table(spark, suffixes.groupBy("head").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b"), F.count("*").alias("n"))
-              .where("a < b").select("head", F.ceil(F.col("n") / GROUP).cast("int").alias("groups")), "beginnings")
-    kept = suffixes.join(shared, "head").groupBy("doc_id").agg(
-        F.collect_list(F.struct("head", "groups", "at")).alias("suffixes"))
-    near = _around(texts.dropDuplicates(["doc_id"]).join(kept, "doc_id"))
-    dealt = near.repartition("head", F.pmod(F.xxhash64("doc_id"), "groups")).drop("groups")
-    ordered = dealt.sortWithinPartitions("head", "suffix", "before", "doc_id", "at")
-    spans = ordered.mapInArrow(_extend, "doc_id bigint, start int, end int")
+              .where("a < b").select("head", (F.col("n") > OFTEN).alias("often")), "beginnings")
+
+    def near(beginnings: DataFrame) -> DataFrame:
+        kept = suffixes.join(beginnings.select("head"), "head").groupBy("doc_id").agg(F.collect_list(F.struct("head", "at")).alias("suffixes"))
+        return _around(texts.dropDuplicates(["doc_id"]).join(kept, "doc_id"))
+
+    ordered = near(shared.where("not often")).repartition("head").sortWithinPartitions("head", "suffix", "before", "doc_id", "at")
+    spans = ordered.mapInArrow(_extend, _SPANS)
+    if not shared.where("often").isEmpty():
+        spans = spans.unionByName(_frequent_spans(spark, near(shared.where("often"))))
     joined = F.aggregate(
         F.array_sort(F.collect_set(F.struct("start", "end"))), F.array().cast("array<struct<start: int, end: int>>"),
         lambda done, x: F.when(

@@ -11,6 +11,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -22,7 +23,7 @@ from adpulse.llm.host_quality import host_rules
 from adpulse.llm.language import fit_languages, identify_languages
 from adpulse.llm.near_duplicates import _families, near_duplicates, sketches
 from adpulse.llm.personal_data import find_personal_data, fixed_spans, mask_personal_data
-from adpulse.llm.repeats import repeated_passages
+from adpulse.llm.repeats import LEFT, RIGHT, _extend, _extend_range, repeated_passages
 from adpulse.llm.shards import shard
 from adpulse.llm.toxicity import INSULT, NEGATION, OTHER, REPORT, TARGET, THREAT, clause_kinds, fit_grammar, score_toxicity
 
@@ -138,6 +139,37 @@ def test_repeats_within_a_document_hide_and_make_no_shared_passage(spark):
     assert [(p.start, p.end) for p in found[2]] == [(0, 80)] and [(p.start, p.end) for p in found[1]] == [(9, 3209)]
 
 
+def test_neighbours_meet_under_a_frequent_beginning(spark):
+    """Pairs of documents go on alike after a notice that all documents hold."""
+    notice = prose(31, 45)
+    rows = [(i, f"{prose(5000 + i, 12)} {notice} {prose(9000 + i % 1500, 5)} {prose(20000 + i, 12)}") for i in range(3000)]
+    merged = "spark.sql.adaptive.coalescePartitions.enabled"  # else one task would sort so small a table
+    spark.conf.set(merged, "false")
+    try:
+        found = {r.doc_id: r.passages for r in repeated_passages(spark, spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
+    finally:
+        spark.conf.unset(merged)
+    assert len(found) == 3000
+    assert all([(p.start, p.end) for p in ps] == [(12, 62)] for ps in found.values())
+
+
+def test_ranges_find_what_one_sort_finds():
+    r, order = random.Random(8), ("head", "suffix", "before", "doc_id", "at")
+    words = lambda n, alike: np.array([1] * alike + [r.randint(2, 9) for _ in range(n - alike)], ">u2")
+    rows = sorted(({"doc_id": r.randint(1, 6), "head": r.randint(1, 3), "at": 100 * i, "before": words(LEFT, r.randint(0, LEFT))[::-1].tobytes(),
+                    "suffix": words(RIGHT, r.randint(26, RIGHT)).tobytes()} for i in range(200)), key=lambda x: [x[c] for c in order])
+    schema = pa.schema([("doc_id", pa.int64()), ("head", pa.int64()), ("at", pa.int32()), ("before", pa.binary()), ("suffix", pa.binary())])
+    batches = lambda part: [pa.RecordBatch.from_pylist(part[i:i + 3], schema) for i in range(0, len(part), 3)]
+    spans = lambda found: {(x["doc_id"], x["start"], x["end"]) for b in found for x in b.to_pylist()}
+    whole = spans(_extend(batches(rows)))
+    assert len(whole) > 50
+    for _ in range(30):
+        cuts = sorted({0, len(rows), *(r.randrange(len(rows)) for _ in range(40))})
+        out = [x for a, b in zip(cuts, cuts[1:]) for found in _extend_range(batches(rows[a:b])) for x in found.to_pylist()]
+        ends = sorted(({c: x[c] for c in schema.names} for x in out if x["head"] is not None), key=lambda x: [x[c] for c in order])
+        assert whole <= {(x["doc_id"], x["start"], x["end"]) for x in out if x["head"] is None} | spans(_extend(batches(ends)))
+
+
 def test_host_measures_and_verdicts(spark, docs, texts, empty):
     rows = {r.doc_id: r for r in host_rules(spark, docs).collect()}
     for i, text in texts.items():
