@@ -72,10 +72,11 @@ def fit_languages(docs: DataFrame, texts_per_language: int = TEXTS_PER_LANGUAGE)
     is bounded whatever the number of documents or copies.
     """
     known = docs.where("lang is not null and text is not null").select(F.col("lang").cast("string").alias("lang"), "text")
-    counts = known.groupBy("lang").count().collect()  # one row for each language
+    # One row for each language; distinct texts, since copies add nothing to the sample.
+    counts = known.groupBy("lang").agg(F.count_distinct(F.xxhash64("text")).alias("n")).collect()
     if not counts:
         raise ValueError("no labelled text to learn languages from")
-    share = F.create_map(*(F.lit(x) for row in counts for x in (row["lang"], int(texts_per_language / row["count"] * 2**20) + 1)))
+    share = F.create_map(*(F.lit(x) for row in counts for x in (row["lang"], int(texts_per_language / row["n"] * 2**20) + 1)))
     sample = known.where(F.pmod(F.xxhash64("text"), F.lit(2**20)) < share[F.col("lang")]).distinct()
     words = (sample.select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)"), F.lit(1))).alias("word"))
              .groupBy("lang", "word").agg(F.count("*").alias("n")).cache())

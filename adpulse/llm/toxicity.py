@@ -126,7 +126,8 @@ def fit_grammar(labelled: DataFrame, toxic_texts: int = TOXIC_TEXTS) -> Grammar:
     words insults. Without labels of both kinds the grammar knows threats only.
     """
     known = labelled.where("text is not null and toxic is not null").select("text", F.col("toxic").cast("int").alias("toxic"))
-    counts = {row["toxic"]: row["count"] for row in known.groupBy("toxic").count().collect()}
+    # Distinct texts, since copies add nothing to the sample.
+    counts = {row["toxic"]: row["n"] for row in known.groupBy("toxic").agg(F.count_distinct(F.xxhash64("text")).alias("n")).collect()}
     if not (counts.get(0) and counts.get(1)):
         return Grammar({})
     share = F.when(F.col("toxic") == 1, int(toxic_texts / counts[1] * 2**20) + 1).otherwise(

@@ -276,6 +276,14 @@ def test_learned_insults_find_held_out_texts(spark, docs):
     assert fit_grammar(table.limit(0)).insults == {}
 
 
+def test_copies_leave_other_texts_to_learn_from(spark):
+    """Most toxic rows, and most rows of a language, are copies of one text."""
+    toxic = [(f"you {prose(i, 1)} grubble {prose(i, 30)}", 1, "aa") for i in range(60)] + [("you snark " + prose(900, 30), 1, "aa")] * 6000
+    table = spark.createDataFrame(toxic + [(prose(1000 + i, 30), 0, "bb") for i in range(200)], "text string, toxic int, lang string")
+    assert "grubble" in fit_grammar(table, 60).insults
+    assert "grubble" in fit_languages(table, 60).words
+
+
 def test_shards_balance_bytes_and_keep_groups(spark, docs, empty):
     rows = [(i, prose(i % 900, 20 + i % 50)) for i in range(3000)] + [(9000 + i, "same text " * 12) for i in range(1500)]
     table = spark.createDataFrame(rows, "doc_id bigint, text string")
