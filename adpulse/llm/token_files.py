@@ -37,30 +37,33 @@ _BLOCKS = ("part int, block int, doc_ids array<bigint>, n_tokens array<bigint>,
            "offsets array<bigint>, payload binary")
 
 
-def _ranks(tokenizer: bytes) -> dict[bytes, int]:
-    """Bytes and id of each entry of a byte-level BPE tokenizer file, special tokens left out."""
+def _vocabulary(tokenizer: bytes) -> tuple[dict[bytes, int], dict[str, int]]:
+    """Bytes and id of each entry of a byte-level BPE tokenizer file, and name and id of each added token."""
     shown = [*range(33, 127), *range(161, 173), *range(174, 256)]  # bytes that the file writes as themselves
     hidden = [b for b in range(256) if b not in shown]
     byte = {chr(b): b for b in shown} | {chr(256 + k): b for k, b in enumerate(hidden)}
     model = json.loads(tokenizer)
-    special = {t["id"] for t in model["added_tokens"]}
-    return {bytes(map(byte.__getitem__, piece)): i for piece, i in model["model"]["vocab"].items() if i not in special}
+    added = {t["content"]: t["id"] for t in model["added_tokens"]}
+    if any(t.get(flag) for t in model["added_tokens"] for flag in ("single_word", "lstrip", "rstrip")):
+        raise ValueError("added tokens that depend on the text around them are not supported")
+    vocab = model["model"]["vocab"]
+    return {bytes(map(byte.__getitem__, piece)): i for piece, i in vocab.items() if i not in added.values()}, added
 
 
 def encode_ids(docs: DataFrame, tokenizer_path: str | None = None, end_id: int = 0) -> DataFrame:
     """(doc_id, n_tokens, ids) with 32-bit little-endian ids, ``end_id`` last.
 
-    Names of special tokens in a text are ordinary text. A null text is empty.
+    The name of an added token in a text gets that token's id. A null text is empty.
     """
-    ranks = _ranks(read_model(tokenizer_path, "byte_bpe_50k.json"))
+    ranks, added = _vocabulary(read_model(tokenizer_path, "byte_bpe_50k.json"))
 
     def run(batches):
         import tiktoken
 
         # The same vocabulary and merges in a faster library; ids follow the order of the merges.
-        encode = tiktoken.Encoding("ids", pat_str=_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+        encoding = tiktoken.Encoding("ids", pat_str=_PATTERN, mergeable_ranks=ranks, special_tokens=added)
         for batch, texts in slices(batches):
-            ids = [np.array(encode(t) + [end_id], np.uint32).tobytes() for t in texts.to_pylist()]
+            ids = [np.array(encoding.encode(t, allowed_special="all") + [end_id], np.uint32).tobytes() for t in texts.to_pylist()]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array([len(x) // 4 for x in ids], pa.int64()), pa.array(ids, pa.binary())],
                 ["doc_id", "n_tokens", "ids"])

@@ -220,6 +220,17 @@ def test_token_files_read_back_what_was_written(spark, docs, texts, empty, tmp_p
     assert token_files.read_token_files(spark, f"{tmp_path}/b").count() == 0
 
 
+def test_names_of_added_tokens_get_their_ids(spark):
+    from tokenizers import Tokenizer
+
+    library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    odd = ["a <|endoftext|> b", "<|endoftext|><|endoftext|>", "x  <|endoftext|>\n y", "<|endoftext| >", "<<|endoftext|>>"]
+    table = spark.createDataFrame(list(enumerate(odd)), "doc_id bigint, text string")
+    for row in token_files.encode_ids(table).collect():
+        want = library.encode(odd[row.doc_id], add_special_tokens=False).ids + [0]
+        assert np.frombuffer(row.ids, np.uint32).tolist() == want
+
+
 def test_code_lengths_are_limited_and_complete():
     counts = np.array([2**k for k in range(30)])
     lengths = token_files.code_lengths(counts, 8)
