@@ -12,10 +12,13 @@ from adpulse.llm.decontaminate import contaminated
 from adpulse.llm.host_quality import host_rules
 from adpulse.llm.language import fit_languages, identify_languages
 from adpulse.llm.near_duplicates import near_duplicates
+from adpulse.llm.ngram_join import similar_documents
 from adpulse.llm.personal_data import KINDS, find_personal_data
 from adpulse.llm.pieces import decode_pieces, encode_pieces
 from adpulse.llm.repeats import repeated_passages
 from adpulse.llm.shards import shard
+from adpulse.llm.source_divergence import source_divergence
+from adpulse.llm.token_alignment import align_tokens
 from adpulse.llm.token_files import encode_ids, read_token_files, write_token_files
 from adpulse.llm.toxicity import fit_grammar, score_toxicity
 from adpulse.session import new_work_dir
@@ -110,3 +113,18 @@ def balanced_shards(spark: SparkSession, tables: str) -> DataFrame:
     """Shard and slot of each document, shards being near equal in bytes."""
     return shard(spark, _table(spark, tables, "documents")).select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def ngram_groups(spark: SparkSession, tables: str) -> DataFrame:
+    """Groups of documents whose sets of three-word shingles are 90% alike."""
+    return similar_documents(spark, _table(spark, tables, "documents"), size=3, percent=90)
+
+
+def source_audit(spark: SparkSession, tables: str) -> DataFrame:
+    """How far each source's words depart from those of its language and of the other sources."""
+    return source_divergence(spark, _table(spark, tables, "documents"))
+
+
+def aligned_tokens(spark: SparkSession, tables: str) -> DataFrame:
+    """Groups and links between the tokens of the byte-level and the piece tokenizer in each document."""
+    return align_tokens(spark, _table(spark, tables, "documents"))

@@ -15,6 +15,7 @@ which the canonical code follows.
 from __future__ import annotations
 
 import json
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +32,9 @@ STEP, LONGEST = 512, 20
 BLOCK_BYTES = 1 << 20
 #: How byte-level BPE parts a text before it merges.
 _PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: White space of this length in one text is left to the slower library.
+LONG_BLANK = 100_000
+_BLANK = re.compile(rf"\s{{{LONG_BLANK}}}")
 
 _PACKED = "doc_id bigint, n_tokens bigint, ids binary"
 _BLOCKS = ("part int, block int, doc_ids array<bigint>, n_tokens array<bigint>, firsts array<bigint>, "
@@ -50,20 +54,48 @@ def _vocabulary(tokenizer: bytes) -> tuple[dict[bytes, int], dict[str, int]]:
     return {bytes(map(byte.__getitem__, piece)): i for piece, i in vocab.items() if i not in added.values()}, added
 
 
+class ByteTokenizer:
+    """Encodes texts by a byte-level BPE tokenizer file.
+
+    With ``named``, the name of an added token in a text gets that token's id; else it is ordinary text.
+    """
+
+    def __init__(self, tokenizer: bytes, named: bool = True):
+        import tiktoken
+
+        ranks, added = _vocabulary(tokenizer)
+        # The same vocabulary and merges in a faster library; ids follow the order of the merges.
+        fast = tiktoken.Encoding("ids", pat_str=_PATTERN, mergeable_ranks=ranks, special_tokens=added)
+        self._fast = (lambda text: fast.encode(text, allowed_special="all")) if named else fast.encode_ordinary
+        self._file, self._named, self._slow = tokenizer, named, None
+        entries = {**{i: piece for piece, i in ranks.items()}, **{i: name.encode() for name, i in added.items()}}
+        #: Bytes of each id.
+        self.tokens = [entries.get(i, b"") for i in range(max(entries) + 1)]
+
+    def encode(self, texts: list[str]) -> list[list[int]]:
+        return [self._blank(t) if len(t) >= LONG_BLANK and _BLANK.search(t) else self._fast(t) for t in texts]
+
+    def _blank(self, text: str) -> list[int]:
+        """Ids of a text with more white space in a row than the fast library can hold."""
+        if self._slow is None:
+            from tokenizers import Tokenizer
+
+            self._slow = Tokenizer.from_str(self._file.decode())
+            self._slow.encode_special_tokens = not self._named
+        return self._slow.encode(text, add_special_tokens=False).ids
+
+
 def encode_ids(docs: DataFrame, tokenizer_path: str | None = None, end_id: int = 0) -> DataFrame:
     """(doc_id, n_tokens, ids) with 32-bit little-endian ids, ``end_id`` last.
 
     The name of an added token in a text gets that token's id. A null text is empty.
     """
-    ranks, added = _vocabulary(read_model(tokenizer_path, "byte_bpe_50k.json"))
+    file = read_model(tokenizer_path, "byte_bpe_50k.json")
 
     def run(batches):
-        import tiktoken
-
-        # The same vocabulary and merges in a faster library; ids follow the order of the merges.
-        encoding = tiktoken.Encoding("ids", pat_str=_PATTERN, mergeable_ranks=ranks, special_tokens=added)
+        tokenizer = ByteTokenizer(file)
         for batch, texts in slices(batches):
-            ids = [np.array(encoding.encode(t, allowed_special="all") + [end_id], np.uint32).tobytes() for t in texts.to_pylist()]
+            ids = [np.array(found + [end_id], np.uint32).tobytes() for found in tokenizer.encode(texts.to_pylist())]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array([len(x) // 4 for x in ids], pa.int64()), pa.array(ids, pa.binary())],
                 ["doc_id", "n_tokens", "ids"])
