@@ -168,17 +168,6 @@ def first_arrivals(df: DataFrame, keys: Sequence[str], order: Sequence[str] = ("
     return first_per_group(df, keys, order)
 
 
-def land_records(records: DataFrame) -> DataFrame:
-    """First arrival of each (account, fetch, ad, day); NULL ad ids read as ``''``.
-
-    Records of the same ad and day in different fetches are all kept.
-    """
-    keyed = with_day(records).withColumn("ad_id", null_to_empty("ad_id"))
-    return keyed.groupBy("account_id", "fetched_at", "ad_id", "day").agg(
-        F.min(F.struct("page", "pos")).alias("first")
-    ).select("account_id", "fetched_at", "ad_id", "day", "first.page", "first.pos")
-
-
 def in_range(day: Column, since: dt.date, until: dt.date) -> Column:
     return (day >= F.lit(since)) & (day <= F.lit(until))
 
@@ -282,9 +271,12 @@ def enrich_creatives(rows: DataFrame, urls: DataFrame, ad_id: str = "Ad_ID",
 
 
 def link_table(records: DataFrame, urls: DataFrame) -> DataFrame:
-    """One row per record: its ad name and the creative URL and thumbnail of its ad id."""
+    """The creative URL and thumbnail of each ad id that an ad name has had.
+
+    An ad has a record for each of its days, so ids and names are made distinct before they are joined.
+    """
     u = urls.select(F.col("ad_id").alias("_u_id"), "creative_url", "thumbnail_url")
-    joined = records.select("ad_id", "ad_name").join(u, F.col("ad_id") == F.col("_u_id"), "left")
+    joined = records.select("ad_id", "ad_name").distinct().join(u, F.col("ad_id") == F.col("_u_id"), "left")
     return joined.select(
         "ad_name",
         F.coalesce(F.col("creative_url"), F.lit("")).alias("creative_url"),

@@ -1,7 +1,7 @@
 """The per-name winner scorecard.
 
 Every branch is reduced to one row per ad name before it is joined: the
-attribute profile (a partial-then-final aggregate over the fact rows), the
+attribute profile (over the distinct attributes of the fact rows), the
 tier chain (over daily totals, at most one row per name and day), monthly
 leaders and the link lookup. The joins therefore move one row per name, never
 fact rows. Names compare null-safely, so the NULL-name group keeps its figures.
@@ -12,10 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adpulse.config import DEFAULT_TIERS, TierConfig
+from adpulse.config import DEFAULT_DATES, DEFAULT_NAMING, DEFAULT_TIERS, NamingConfig, TierConfig
 from adpulse.operators import performance as P
 from adpulse.operators import tiers as T
-from adpulse.operators.profile import earliest_by_date, earliest_value
+from adpulse.operators.profile import earliest_value, name_attributes, versions
 
 # Output columns in order.
 SCORECARD_COLUMNS: tuple[str, ...] = (
@@ -29,33 +29,37 @@ SCORECARD_COLUMNS: tuple[str, ...] = (
     "is_monthly_highest_flag", "bonus_amount", "was_monthly_top_performer", "months_as_top_performer",
 )
 
-# Profile attributes: fact column -> scorecard column, each the earliest non-NULL value.
+# Attributes of the rows: fact column -> scorecard column, each the earliest non-NULL value.
 PROFILE_EARLIEST: tuple[tuple[str, str], ...] = (
     ("Ad_Id", "Ad_Id"), ("Campaign_Id", "campaign_id"), ("Campaign_Name", "campaign_name"),
-    ("Adset_Id", "adset_id"), ("Adset_Name", "adset_name"), ("CreativeType", "creative_type"),
-    ("Copywriter", "copywriter"), ("Actor", "actor"), ("Editor", "editor"), ("Week_Tag", "week_tag"),
-    ("Awareness", "awareness"), ("Angle", "angle"), ("Hook", "hook"), ("Product", "product"),
-    ("Brief_Number", "Brief_Number"), ("Creative_Thumbnail_URL_Fixed", "main_thumbnail"),
-    ("Creative_Facebook_URL_Fixed", "main_facebook_url"),
+    ("Adset_Id", "adset_id"), ("Adset_Name", "adset_name"),
+    ("Creative_Thumbnail_URL_Fixed", "main_thumbnail"), ("Creative_Facebook_URL_Fixed", "main_facebook_url"),
+)
+# Attributes of the name alone: column of ``name_attributes`` -> scorecard column.
+PROFILE_NAMED: tuple[tuple[str, str], ...] = (
+    ("CreativeType", "creative_type"), ("Copywriter", "copywriter"), ("Actor", "actor"), ("Editor", "editor"),
+    ("Week_Tag", "week_tag"), ("Awareness", "awareness"), ("Angle", "angle"), ("Hook", "hook"), ("Product", "product"),
+    ("Brief_Number", "Brief_Number"), ("CreativeStrategist", "CreativeStrategist"), ("Iteration_X_NetNew", "iteration_netnew"),
 )
 
 
-def scorecard_profile(fact: DataFrame) -> DataFrame:
-    aggs = [earliest_value(src, "Date", "Ad_Id").alias(dst) for src, dst in PROFILE_EARLIEST]
-    return fact.groupBy("Ad_Name").agg(
-        *aggs,
-        F.max("CreativeStrategist").alias("CreativeStrategist"),
-        earliest_by_date("Iteration_X_NetNew", "Date", "Ad_Id", skip_nulls=False).alias("iteration_netnew"),
-        F.max("Date").alias("latest_date"),
-        F.max("Ad_Creative_Link").alias("ad_creative_link"),
-    )
+def scorecard_profile(fact: DataFrame, naming: NamingConfig = DEFAULT_NAMING) -> DataFrame:
+    """The attributes of each name; ``naming`` is what the fact was built with."""
+    seen = versions(fact, ["Ad_Name", *(src for src, _ in PROFILE_EARLIEST), "Ad_Creative_Link"], "Date")
+    rows = seen.groupBy("Ad_Name").agg(
+        *[earliest_value(src, "first_date", "Ad_Id").alias(dst) for src, dst in PROFILE_EARLIEST],
+        F.max("last_date").alias("latest_date"), F.max("Ad_Creative_Link").alias("ad_creative_link"))
+    kept = [c for c in rows.columns if c != "Ad_Name"]
+    named = name_attributes(rows, DEFAULT_DATES.as_of, "Ad_Name", naming, kept)
+    return named.select(F.col("ad_name").alias("Ad_Name"), *kept, *[F.col(src).alias(dst) for src, dst in PROFILE_NAMED])
 
 
 def _keyed(df: DataFrame, name: str, tag: str) -> DataFrame:
     return df.withColumnRenamed(name, f"_{tag}_name")
 
 
-def winner_scorecard(fact: DataFrame, links: DataFrame, tiers: TierConfig = DEFAULT_TIERS) -> DataFrame:
+def winner_scorecard(fact: DataFrame, links: DataFrame, tiers: TierConfig = DEFAULT_TIERS,
+                     naming: NamingConfig = DEFAULT_NAMING) -> DataFrame:
     """The 42-column scorecard, one row per ad name, ordered by name (NULL first)."""
     daily = T.daily_totals(T.metric_rows(fact, "Ad_Name", "Date", T.FACT_METRICS))
     running = T.running_totals(daily)
@@ -65,7 +69,7 @@ def winner_scorecard(fact: DataFrame, links: DataFrame, tiers: TierConfig = DEFA
     month_max = _keyed(T.monthly_max_level(firsts), "ad_name", "m")
     flags = _keyed(P.top_performer_flags(P.monthly_performance(daily), tiers), "ad_name", "f")
     lk = _keyed(links.select("ad_name", "creative_url", "thumbnail_url"), "ad_name", "k")
-    b = scorecard_profile(fact)
+    b = scorecard_profile(fact, naming)
     name = b["Ad_Name"]
     joined = (
         b.join(lifetime, name.eqNullSafe(lifetime["_l_name"]), "left")

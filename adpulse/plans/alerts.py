@@ -196,7 +196,12 @@ def run_winner_days(state: AlertState, rows: DataFrame, first: dt.date, last: dt
     leave the same state. Each merge inserts only what its table lacks, so a
     run that stopped halfway can be repeated, and a finished one alerts nothing.
     """
-    fresh = AL.new_winners(tiers_by_run(rows, first, last, tiers), state.ledger.read(), cfg)
+    found = materialize(tiers_by_run(rows, first, last, tiers))
+    reported = state.ledger.read().select(*AL.PAIR)
+    # The first run also reports what was queued before it, which later runs then find in the ledger.
+    reported_later = reported.unionByName(state.queue.read().select(*AL.PAIR))
+    fresh = AL.new_winners(found.where(F.col("run_date") == F.lit(first)), reported, cfg).unionByName(
+        AL.new_winners(found.where(F.col("run_date") > F.lit(first)), reported_later, cfg))
     visible = rows.where(F.col("synced_at") < F.lit(last).cast("timestamp"))
     candidates = with_queue_attributes(fresh, connector_as_fact(visible), cfg)
     merge_insert_only(state.queue, AL.queue_rows(candidates, F.col("run_date").cast("timestamp"), tiers, cfg), AL.PAIR)

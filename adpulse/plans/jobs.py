@@ -113,12 +113,12 @@ def ingest(spark: SparkSession, records: DataFrame, responses: DataFrame, accoun
 
     1. Records of the requested accounts in the range; fail before loading
        anything when an account returned none.
-    2. First arrival per (account, fetch, ad, day).
+    2. Flatten, and keep the first arrival per (account, fetch, ad, day).
     3. With a ``cutoff`` (the time the run read the feed), records landed
        by then are the fetched rows and account-days without any row are
        re-read once from fetches landed after it. Without one, every record
        is a fetched row and gaps are not re-read.
-    4. Flatten, attach creative URLs, stage as zstd Parquet (one folder per
+    4. Attach creative URLs, stage as zstd Parquet (one folder per
        account, sorted by day) and load into the raw table, which is
        partitioned by account and day: ``append`` adds rows, ``replace``
        overwrites only the account-days loaded.
@@ -129,18 +129,19 @@ def ingest(spark: SparkSession, records: DataFrame, responses: DataFrame, accoun
     missing = [r["account_id"] for r in empty.orderBy("account_id").collect()]  # at most the accounts asked for
     if missing:
         raise EmptyAccountsError(f"no fallback records for accounts {missing}")
-    run = run.withColumn("ad_id", FB.null_to_empty("ad_id"))
+    # Flattened first: no action list is moved or compared from here on.
+    flat = FB.flatten(run, cfg)
+    fetch = ["Account_ID", "fetched_at", "Ad_ID", "day"]
     if cutoff is None:
-        rows = FB.first_arrivals(run, ["account_id", "fetched_at", "ad_id", "day"])
+        rows = FB.first_arrivals(flat, fetch)
     else:
-        fetched = FB.first_arrivals(run.where(F.col("fetched_at") < F.lit(cutoff)),
-                                    ["account_id", "fetched_at", "ad_id", "day"])
-        reread = FB.first_arrivals(run.where(F.col("fetched_at") >= F.lit(cutoff)),
-                                   ["account_id", "ad_id", "day"], ["fetched_at", "page", "pos"])
-        rows = FB.backfill(fetched, reread, FB.account_day_gaps(fetched, since, until))
-    flat = FB.flatten(rows, cfg)
+        fetched = FB.first_arrivals(flat.where(F.col("fetched_at") < F.lit(cutoff)), fetch)
+        reread = FB.first_arrivals(flat.where(F.col("fetched_at") >= F.lit(cutoff)),
+                                   ["Account_ID", "Ad_ID", "day"], ["fetched_at", "page", "pos"])
+        gaps = FB.account_day_gaps(run.where(F.col("fetched_at") < F.lit(cutoff)), since, until)
+        rows = FB.backfill(fetched, reread, gaps, "Account_ID")
     urls = FB.creative_urls(responses.where(F.col("ad_id") != ""), cfg)
-    enriched = materialize(FB.enrich_creatives(flat, urls).select(*FLAT.fieldNames()))
+    enriched = materialize(FB.enrich_creatives(rows, urls).select(*FLAT.fieldNames()))
     write_staged(enriched, stage_path, STAGE_PARTITIONS, ["day"])
     staged = spark.read.schema(FLAT).parquet(stage_path).select(*FLAT.fieldNames())
     load_raw(spark, staged, raw_path, RAW_PARTITIONS, mode)
@@ -157,7 +158,10 @@ def run_cutoff(until: dt.date) -> dt.datetime:
 
 
 def ingest_insights(spark: SparkSession, base: str) -> DataFrame:
-    """Run the fallback ingest for every known account with landed records over the default fetch range."""
+    """Run the fallback ingest over the default fetch range for every known account that ever landed records.
+
+    Accounts that never did are what the ``empty_accounts`` report lists.
+    """
     work = new_work_dir(spark, "ingest")
     d = DEFAULT_DATES
     landed = read_table(spark, base, "insight_records").select("account_id").distinct()
@@ -178,15 +182,14 @@ def fallback_flat(spark: SparkSession, base: str) -> DataFrame:
     and position within it), so feeding these rows to the fact build counts
     each ad-day once.
     """
-    records = FB.with_day(read_table(spark, base, "insight_records"))
-    return enriched_flat(spark, base, records.withColumn("ad_id", FB.null_to_empty("ad_id")))
+    return enriched_flat(spark, base, FB.flatten(read_table(spark, base, "insight_records")))
 
 
-def enriched_flat(spark: SparkSession, base: str, records: DataFrame) -> DataFrame:
-    """The latest restatement of each account, ad and day in ``records``, flattened, with creative URLs."""
-    latest = FB.latest_restatement(records, ["account_id", "ad_id", "day"])
+def enriched_flat(spark: SparkSession, base: str, flat: DataFrame) -> DataFrame:
+    """The latest restatement of each account, ad and day among flattened records, with creative URLs."""
+    latest = FB.latest_restatement(flat, ["Account_ID", "Ad_ID", "day"])
     urls = FB.creative_urls(read_table(spark, base, "creative_responses"))
-    return FB.enrich_creatives(FB.flatten(latest), urls).select(*FLAT.fieldNames())
+    return FB.enrich_creatives(latest, urls).select(*FLAT.fieldNames())
 
 
 def insights_to_import(spark: SparkSession, base: str) -> DataFrame:
@@ -223,9 +226,9 @@ def both_feeds(spark: SparkSession, base: str) -> DataFrame:
     accounts = read_table(spark, base, "campaign_entities").select("campaign_id", "account_id")
     rows = read_table(spark, base, "connector_rows").drop("synced_at")
     primary = rows.join(accounts, "campaign_id", "left").withColumn("source", F.lit("primary"))
-    covered = primary.select("account_id", F.col("date").alias("day")).distinct()
-    records = FB.with_day(read_table(spark, base, "insight_records")).where(F.col("day").isNotNull() & (F.col("ad_id") != ""))
-    missing = enriched_flat(spark, base, records.join(covered, ["account_id", "day"], "left_anti"))
+    covered = primary.select(F.col("account_id").alias("Account_ID"), F.col("date").alias("day")).distinct()
+    flat = FB.flatten(read_table(spark, base, "insight_records")).where(F.col("day").isNotNull() & (F.col("Ad_ID") != ""))
+    missing = enriched_flat(spark, base, flat.join(covered, ["Account_ID", "day"], "left_anti"))
     fallback = FB.flat_to_import(missing, F.col("Account_ID").alias("account_id"), F.lit("fallback").alias("source"))
     return primary.select(*fallback.columns).unionByName(fallback)
 

@@ -19,7 +19,10 @@ highest AS (
 found AS (
     SELECT ad_name, 'Level ' || n || ' Winner' AS winner_type, min(run_date) AS run_date
     FROM highest h
-    WHERE NOT EXISTS (SELECT 1 FROM reported_winners l WHERE l.ad_name = h.ad_name
+    -- What was queued before the first run is reported by it, and counts as reported from the second run on.
+    WHERE NOT EXISTS (SELECT 1 FROM (SELECT ad_name, winner_type, DATE '2025-12-01' AS since FROM reported_winners
+                                     UNION ALL SELECT ad_name, winner_type, DATE '2025-12-02' FROM unreported_winners) l
+                      WHERE l.ad_name = h.ad_name AND h.run_date >= l.since
                       AND l.winner_type IN ('Level 1', 'Level 2', 'Level 3') AND CAST(l.winner_type[7] AS INTEGER) >= h.n)
     GROUP BY ad_name, n
 ),

@@ -25,7 +25,6 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import (
     DateType,
     IntegerType,
-    LongType,
     StringType,
     StructField,
     StructType,
@@ -38,12 +37,10 @@ from adpulse.operators import fallback as FB
 from adpulse.operators import tiers as T
 from adpulse.plans import alerts as AP
 from adpulse.schemas import ALERT_RECEIPTS, CONNECTOR_ROWS, INSIGHT_RECORDS
-from adpulse.sources.sinks import AppendOnlyTable, merge_insert_only
-from adpulse.sources.tables import read_paths
+from adpulse.sources.sinks import AppendOnlyTable, materialize, merge_insert_only
+from adpulse.streaming import history as H
 
 INGEST_KEY = ("account_id", "ad_id", "day")
-# Buckets of ad names; a batch rewrites only the buckets of the names it touches.
-NAME_BUCKETS = 64
 
 
 def landed_stream(spark: SparkSession, path: str, schema: StructType, files_per_trigger: int | None = None) -> DataFrame:
@@ -65,9 +62,9 @@ def _run(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoin
 
 def ingest_batch_rows(batch: DataFrame) -> DataFrame:
     """First arrival per (account, ad, day) within a batch; NULL ad ids read as ``''``."""
-    keyed = FB.with_day(batch).withColumn("ad_id", FB.null_to_empty("ad_id"))
-    first = FB.first_arrivals(keyed, list(INGEST_KEY), ["fetched_at", "page", "pos"])
-    return first.select(*INGEST_KEY, "fetched_at", "page", "pos")
+    keyed = FB.with_day(batch).select(
+        "account_id", FB.null_to_empty("ad_id").alias("ad_id"), "day", "fetched_at", "page", "pos")
+    return FB.first_arrivals(keyed, list(INGEST_KEY), ["fetched_at", "page", "pos"])
 
 
 INGEST_SCHEMA = StructType([
@@ -150,48 +147,23 @@ def start_receipt_acknowledger(spark: SparkSession, landing: str, state: AP.Aler
 # ---------------------------------------------------------------- touched names
 
 
-def name_bucket(name_col: str = "ad_name", buckets: int = NAME_BUCKETS):
-    return F.pmod(F.xxhash64(F.col(name_col)), F.lit(buckets)).cast("int")
-
-
-def append_history(batch: DataFrame, history: str, batch_id: int) -> None:
-    """Keep every landed connector row, keyed by batch so a replay rewrites the same partition."""
-    (
-        batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id")
-        .parquet(history)
-    )
-
-
-HISTORY_SCHEMA = StructType([*CONNECTOR_ROWS.fields, StructField("batch_id", LongType(), True)])
-
-
-def history_rows(spark: SparkSession, history: str) -> DataFrame:
-    """Every connector row landed so far."""
-    return read_paths(spark, HISTORY_SCHEMA, [history]).drop("batch_id")
-
-
 def start_winner_stream(spark: SparkSession, landing: str, history: str, state: AP.AlertState, checkpoint: str,
                         tiers: TierConfig = DEFAULT_TIERS, available_now: bool = True,
                         files_per_trigger: int | None = None) -> StreamingQuery:
-    """For names a batch touches, recompute their whole history and merge new winners.
+    """For names a batch touches, recompute their tiers over all their days and merge new winners.
 
-    Only the touched names' rows are read back (a semi join on the batch's
-    distinct names), so a batch costs its names' history, not all history.
+    ``history`` keeps a summary row per name, day and batch, by name bucket. A
+    batch adds its own and reads back the buckets of its names, so it costs
+    their days, not the rows of all history.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            append_history(batch, history, batch_id)
-            touched = batch.select("ad_name").distinct()
-            hist = history_rows(spark, history)
-            rows = hist.join(touched, hist["ad_name"].eqNullSafe(touched["ad_name"]), "left_semi")
-            AP.queue_winners(AP.connector_as_fact(rows), state, tiers)
-        finally:
-            batch.unpersist()
+        summary = materialize(H.day_summary(batch))
+        H.keep_batch(summary, history, batch_id)
+        touched = summary.select("ad_name").distinct()
+        days = H.read_buckets(spark, history, H.SUMMARY, H.touched_buckets(summary))
+        days = days.join(touched, days["ad_name"].eqNullSafe(touched["ad_name"]), "left_semi")
+        AP.queue_winners(H.summary_as_fact(days), state, tiers)
 
     return _run(landed_stream(spark, landing, CONNECTOR_ROWS, files_per_trigger), handle, checkpoint, available_now)
 
@@ -202,8 +174,9 @@ def start_fact_stream(spark: SparkSession, landing: str, history: str, fact: str
     """Keep the fact table current: rebuild the name buckets a batch touches.
 
     Per-name columns (first creation date, link lookup) depend on all of a
-    name's rows, so each touched bucket is rebuilt from history and its
-    partition overwritten; untouched buckets are left as they are.
+    name's rows, so each touched bucket is rebuilt from its own history and its
+    partition overwritten; untouched buckets are neither read nor written.
+    Every batch reads ``links``, so pass a written table.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -214,11 +187,9 @@ def start_fact_stream(spark: SparkSession, landing: str, history: str, fact: str
             batch.unpersist()
 
     def rebuild(batch: DataFrame, batch_id: int) -> None:
-        append_history(batch, history, batch_id)
-        touched = batch.select(name_bucket().alias("name_bucket")).distinct()
-        hist = history_rows(spark, history).withColumn("name_bucket", name_bucket())
-        rows = hist.join(touched, "name_bucket", "left_semi").drop("name_bucket")
-        rebuilt = FA.build_fact(rows, links, as_of).withColumn("name_bucket", name_bucket("Ad_Name"))
+        H.keep_batch(batch, history, batch_id)
+        rows = H.read_buckets(spark, history, CONNECTOR_ROWS, H.touched_buckets(batch))
+        rebuilt = FA.build_fact(rows, links, as_of).withColumn("name_bucket", H.name_bucket("Ad_Name"))
         (
             rebuilt.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")

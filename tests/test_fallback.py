@@ -31,19 +31,6 @@ def records(spark, rows):
     return spark.createDataFrame(rows, INSIGHT_RECORDS)
 
 
-def test_first_arrival_within_a_fetch(spark):
-    df = records(spark, [
-        record("A", "1", "2025-03-01", 1, 0, spend="9"),
-        record("A", "1", "2025-03-01", 0, 7, spend="5"),
-        record("A", "1", "2025-03-01", 0, 7, spend="5"),
-        record("A", None, "2025-03-01", 0, 1),
-        record("A", "", "2025-03-01", 0, 2),
-        record("A", "1", "2025-03-01", 0, 0, fetched=FETCH + dt.timedelta(days=1)),
-    ])
-    got = {(r.ad_id, r.fetched_at, r.page, r.pos) for r in FB.land_records(df).collect()}
-    assert got == {("1", FETCH, 0, 7), ("", FETCH, 0, 1), ("1", FETCH + dt.timedelta(days=1), 0, 0)}
-
-
 def test_gaps_and_empty_accounts(spark):
     df = FB.with_day(records(spark, [record("A", "1", "2025-03-01", 0, 0), record("A", "2", "2025-03-03", 0, 1),
                                      record("C", "3", "2025-02-27", 0, 0)]))

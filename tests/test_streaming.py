@@ -139,3 +139,38 @@ def test_winner_stream_equals_queue_job_after_each_batch(spark):
     assert ("steady", "Level 1 Winner", D(2025, 1, 11)) in keys(streamed)
     assert ("steady", "Level 3 Winner", D(2025, 2, 5)) in keys(streamed)
     assert ("late", "Level 2 Winner", D(2025, 1, 3)) in keys(streamed)
+
+
+def test_a_batch_reads_only_its_names_buckets(spark):
+    from adpulse.plans import alerts as AP
+    from adpulse.streaming import history as H
+
+    folder = tempfile.mkdtemp(prefix="adpulse-history-") + "/h"
+    rows = [connector_row(f"n{i}", D(2025, 1, 1 + i % 3), i, dt.datetime(2025, 1, 9)) for i in range(40)]
+    H.keep_batch(H.day_summary(spark.createDataFrame(rows, CONNECTOR_ROWS)), folder, 0)
+    again = spark.createDataFrame([connector_row("n7", D(2025, 1, 2), 100, dt.datetime(2025, 1, 9))], CONNECTOR_ROWS)
+    for _ in range(2):  # a replay writes the same rows in the same place
+        H.keep_batch(H.day_summary(again), folder, 1)
+    buckets = H.touched_buckets(again)
+    read = H.read_buckets(spark, folder, H.SUMMARY, buckets)
+    assert f"PartitionFilters: [isnotnull(name_bucket" in (plan := read._jdf.queryExecution().executedPlan().toString()) and str(buckets[0]) in plan
+    assert sorted(r.spend for r in read.where("ad_name = 'n7'").collect()) == [7, 100]
+    merged = folder + "-merged"
+    H.merge_summaries(spark, folder, merged)
+    assert [r.spend for r in H.read_buckets(spark, merged, H.SUMMARY, buckets).where("ad_name = 'n7'").collect()] == [107]
+    assert AP.T.daily_totals(AP.T.metric_rows(H.summary_as_fact(read), "Ad_Name", "Date", AP.T.FACT_METRICS)).count() == read.select("ad_name", "date").distinct().count()
+
+
+def test_day_summaries_tell_winner_jobs_what_raw_rows_do(spark):
+    from adpulse.plans import alerts as AP
+    from adpulse.streaming import history as H
+    from tests.test_reports_on_built_rows import profile_rows
+
+    names = CONNECTOR_ROWS.fieldNames()
+    rows = spark.createDataFrame([tuple({**dict.fromkeys(names), **r}[c] for c in names) for r in profile_rows()], CONNECTOR_ROWS)
+    wanted = rows.select("ad_name").distinct()
+
+    def told(fact):
+        return sorted(map(tuple, AP.with_queue_attributes(wanted, fact).collect()), key=repr)
+
+    assert told(H.summary_as_fact(H.day_summary(rows))) == told(AP.connector_as_fact(rows))
