@@ -84,7 +84,7 @@ def contaminated(spark: SparkSession, docs: DataFrame, items: DataFrame, size: i
     ``items`` has item_id and text. Case of A-Z and ASCII punctuation don't
     matter. Items with fewer than ``size`` words say nothing about a leak and
     aren't searched for; documents without a match have no row, and a null text
-    matches nothing. Repeated documents give a row each.
+    matches nothing. Rows that repeat a doc_id, null included, give one row with the items of all.
     """
     sets = _item_sets(items, size).cache()
     total = sets.agg(F.sum(F.length("shingles") / 8)).first()[0] or 0
@@ -109,8 +109,6 @@ def contaminated(spark: SparkSession, docs: DataFrame, items: DataFrame, size: i
     sets.unpersist()
     if out is None:
         return spark.createDataFrame([], "doc_id bigint, item_ids array<bigint>")
-    if blocks == 1:
-        return out
     return out.groupBy("doc_id").agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("item_ids")))).alias("item_ids"))
 
 

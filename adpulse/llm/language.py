@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
+from adpulse.llm.components import unused_name
 from adpulse.llm.words import slices
 
 #: Distinct training texts of each language that a model is fitted on, about.
@@ -69,13 +70,14 @@ def fit_languages(docs: DataFrame, texts_per_language: int = TEXTS_PER_LANGUAGE)
     """Fit on the text and non-null lang of ``docs``.
 
     The sample is chosen by a hash of the text and holds each text once, so it
-    is bounded whatever the number of documents or copies.
+    is bounded whatever the number of documents or copies. A model fitted on no
+    text knows no language.
     """
     known = docs.where("lang is not null and text is not null").select(F.col("lang").cast("string").alias("lang"), "text")
     # One row for each language; distinct texts, since copies add nothing to the sample.
     counts = known.groupBy("lang").agg(F.count_distinct(F.xxhash64("text")).alias("n")).collect()
     if not counts:
-        raise ValueError("no labelled text to learn languages from")
+        return LanguageModel(pd.DataFrame({"lang": [], "word": [], "n": []}), pd.DataFrame({"lang": [], "gram": [], "n": []}, dtype=str))
     share = F.create_map(*(F.lit(x) for row in counts for x in (row["lang"], int(texts_per_language / row["n"] * 2**20) + 1)))
     sample = known.where(F.pmod(F.xxhash64("text"), F.lit(2**20)) < share[F.col("lang")]).distinct()
     words = (sample.select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)"), F.lit(1))).alias("word"))
@@ -94,7 +96,9 @@ def fit_languages(docs: DataFrame, texts_per_language: int = TEXTS_PER_LANGUAGE)
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """``docs`` with lang_pred and score (0 to 1) added.
 
-    A null text, or one without a letter, is ``und`` with score 0. A text whose
+    A null text, or one without a letter, is ``und`` with score 0, as is every text
+    if the model knows no language. Of equally likely languages the first by name
+    is given, and repeated rows are each identified. A text whose
     letters no training text held gets an arbitrary language with a score of
     one part in the number of languages.
     """
@@ -113,7 +117,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
             used += len(new)
             langs, scores = [], []
             for own in words:
-                if not any(c.isalpha() for w in own for c in w):
+                if not model.langs or not any(c.isalpha() for w in own for c in w):
                     langs.append("und"), scores.append(0.0)
                     continue
                 total = table[np.fromiter(map(index.__getitem__, own), np.int64, len(own))].sum(0, dtype=np.float64)
@@ -129,5 +133,6 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 def keep_identified(docs: DataFrame, model: LanguageModel, least: float = 0.5) -> DataFrame:
     """``docs`` whose language is identified with a score of ``least`` or more."""
-    found = identify_languages(docs, model).where((F.col("lang_pred") != "und") & (F.col("score") >= least))
-    return found.select(docs.columns)
+    own = {c: unused_name(docs, f"own_{c}") for c in ("lang_pred", "score") if c in docs.columns}
+    found = identify_languages(docs.withColumnsRenamed(own), model).where((F.col("lang_pred") != "und") & (F.col("score") >= least))
+    return found.select(*(F.col(own.get(c, c)).alias(c) for c in docs.columns))

@@ -8,9 +8,10 @@ be similar, a likelihood over all registers drops the unlikely pairs, and the
 rest are compared on their full sets.
 
 Equal texts are sketched once. Documents that share a band with the same
-smallest document form a family, and those unlike it form families of their own; a large family is dealt into blocks, each pair
-of blocks is compared in one small task, and a task returns a spanning forest of
-its links instead of all pairs, so no link between components is lost.
+smallest document form a family, and those unlike it form families of their own; a large family is dealt into blocks that share
+its first document, and what a block doesn't connect to that one is compared with the
+whole family. A task returns a spanning forest of its links instead of all pairs, so
+no link between components is lost.
 """
 
 from __future__ import annotations
@@ -34,7 +35,7 @@ BASE, RATE, TOP = 1.001, 20.0, 65535
 LEAST_LIKELY = 0.3
 #: Room for errors of the estimate, more than twice its usual one.
 SLACK = 0.1
-BLOCK = 200
+BLOCK = 500
 #: Documents of one band that are grouped again in one task, about.
 CROWD = 1000
 
@@ -195,6 +196,36 @@ def _links(size: int, percent: int):
     return link
 
 
+def family_links(spark: SparkSession, families: DataFrame, texts: DataFrame, links) -> DataFrame:
+    """(a, b) links that connect all linked documents of each family.
+
+    ``families`` has family, its first document, and the doc_id of each other
+    one. A large family is dealt into blocks that all hold its first document, and each
+    is compared within itself. Only documents that nothing there connects to the
+    first one are then compared with the whole family.
+    """
+    heads = families.groupBy("family").agg((F.count("*") + 1).alias("n")).withColumn("blocks", F.ceil(F.col("n") / BLOCK).cast("int"))
+    members = families.join(heads.select("family", "blocks"), "family")
+    mine = F.pmod(F.xxhash64("doc_id"), "blocks").cast("int")
+    first = heads.select("family", F.col("family").alias("doc_id"), "blocks", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
+    dealt = write_table(spark, members.select("family", "doc_id", "blocks", mine.alias("block")).unionByName(first), "family-blocks")
+
+    def compared(units: DataFrame) -> DataFrame:
+        # The units are a written table, so texts stay where they are as long as that is small.
+        grouped = texts.join(units, "doc_id").groupBy("family", "lo", "hi")
+        return grouped.applyInPandas(lambda key, rows: links(rows).assign(family=key[0]), "a bigint, b bigint, family bigint")
+
+    near = write_table(spark, compared(dealt.select("family", "doc_id", F.col("block").alias("lo"), F.lit(0).alias("hi"))), "block-links")
+    large = dealt.where("blocks > 1 and doc_id <> family")
+    apart = large.join(near.where("b = family").select("family", F.col("a").alias("doc_id")), ["family", "doc_id"], "left_anti")
+    sizes = apart.groupBy("family").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("pieces"))
+    piece = F.pmod(F.xxhash64("doc_id", F.lit(1)), "pieces").cast("int")
+    others = (apart.join(sizes, "family").select("family", "doc_id", piece.alias("lo"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("hi"))
+              .unionByName(large.join(sizes, "family").select("family", "doc_id", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)).alias("lo"), F.col("block").alias("hi"))))
+    others = write_table(spark, others.distinct(), "family-rest")
+    return near.select("a", "b").unionByName(compared(others).select("a", "b"))
+
+
 def near_duplicates(spark: SparkSession, docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """(doc_id, n_shingles, component_id, kept) of every document.
 
@@ -210,14 +241,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, size: int = 5, percent
                .agg(F.min("doc_id").alias("leader")))
     own = sketch.join(leaders.select(F.col("leader").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
     families = write_table(spark, _families(spark, own, percent), "families")
-    heads = families.groupBy("family").agg((F.count("*") + 1).alias("n"))
-    members = (families.unionByName(heads.select("family", F.col("family").alias("doc_id")))
-               .join(heads, "family").withColumn("blocks", F.ceil(F.col("n") / BLOCK).cast("int")))
-    mine = F.pmod(F.xxhash64("doc_id"), "blocks").cast("int")
-    dealt = (members.join(texts, "doc_id")
-             .select("family", "doc_id", "text", mine.alias("i"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("j"))
-             .select("family", "doc_id", "text", F.least("i", "j").alias("lo"), F.greatest("i", "j").alias("hi")))
-    links = dealt.groupBy("family", "lo", "hi").applyInPandas(_links(size, percent), "a bigint, b bigint")
+    links = family_links(spark, families, texts, _links(size, percent))
     found = components(spark, links)
     classes = leaders.join(found, leaders["leader"] == found["node"], "left").select(
         "digest", "n_shingles", F.coalesce("component", "leader").alias("class"))

@@ -1,28 +1,35 @@
 """Personal data by fixed patterns and by bootstrapped contexts.
 
 Emails, IP addresses, card and phone numbers that match fixed patterns are the
-seeds. The words around them are lexical patterns; Spark scores patterns by the
+seeds, and so are secrets: long random strings that a text assigns to something. The words around seeds are lexical patterns; Spark scores patterns by the
 identifiers found in them and identifiers by their patterns, in turns, and
 patterns that hold with high confidence mark identifiers no fixed pattern knows.
 """
 
 from __future__ import annotations
 
+import hashlib
 import re
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adpulse.llm.components import write_table
+from adpulse.llm.components import unused_name, write_table
 from adpulse.llm.words import slices
 
-KINDS = ("email", "ip", "card", "phone")
+#: Kinds with a fixed pattern, and all kinds.
+FIXED_KINDS = ("email", "ip", "card", "phone")
+KINDS = (*FIXED_KINDS, "secret")
 ROUNDS = 3
 #: A pattern is trusted after so many different identifiers of one kind, if nearly all in it are of that kind.
 LEAST_SEEDS, LEAST_TRUST = 5, 0.9
-#: An unseen identifier has digits, so many at least, and is a single word of at most so many characters.
-LEAST_DIGITS, LONGEST = 4, 64
+#: An unseen identifier has digits, so many at least.
+LEAST_DIGITS = 4
+#: A random string changes so often between letters and digits; words and dates don't.
+LEAST_CHANGES = 5
+#: Longer identifiers are compared by a digest.
+LONG_VALUE = 64
 
 _LOCAL = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -31,6 +38,10 @@ _IP = re.compile(r"(?<![0-9])[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _DIGIT = re.compile(r"[0-9]+")
+_ASSIGNED = re.compile(r"[=:][ \t]{0,3}[\"']?([A-Za-z0-9+/_-]{16,})")
+_CHANGE = re.compile(r"(?<=[0-9])[A-Za-z]|(?<=[A-Za-z])[0-9]")
+_WORD = re.compile(r"[^\s\"'=]+")
+_GROUP = re.compile(r"[0-9().+/-]+")
 _EDGE = " \t\r\n\"'()[]<>{},;:!?.="
 
 
@@ -83,24 +94,40 @@ def _contexts(text: str, start: int, end: int) -> list[str]:
     return [f"{' '.join(before)} _", f"{before[-1]} _ {''.join(after)}"]
 
 
+def secret_spans(text: str) -> list[tuple[str, int, int]]:
+    """Random strings of 16 characters or more after an equals sign or a colon."""
+    if "=" not in text and ":" not in text:
+        return []
+    return [("secret", *m.span(1)) for m in _ASSIGNED.finditer(text) if len(_CHANGE.findall(m[1])) >= LEAST_CHANGES]
+
+
 def _candidates(text: str, taken: list[tuple[str, int, int]]) -> list[tuple[int, int]]:
-    """Words with digits that no fixed match touches."""
-    out, done = [], 0
-    spans = sorted((s, e) for _, s, e in taken)
-    for m in _DIGIT.finditer(text):
-        if m.start() < done:
+    """Words with digits that no seed touches; groups of digits with one blank between them are one word."""
+    joined, group = [], False
+    for m in _WORD.finditer(text):
+        digits = _GROUP.fullmatch(m[0]) is not None
+        if digits and group and m.start() == joined[-1][1] + 1 and text[m.start() - 1] == " ":
+            joined[-1][1] = m.end()
+        else:
+            joined.append([m.start(), m.end()])
+        group = digits
+    out, spans, at = [], sorted((s, e) for _, s, e in taken), 0
+    for start, end in joined:
+        word = text[start:end]
+        if not _DIGIT.search(word) or len(_digits(word)) < LEAST_DIGITS:
             continue
-        left = text[max(done, m.start() - LONGEST):m.start()]
-        tail = re.split(r"[\s=\"']", left)[-1]
-        word = re.match(r"[^\s\"']+", text[m.start():m.start() + LONGEST + 1])[0]
-        start, end = m.start() - len(tail), m.start() + len(word.rstrip(_EDGE))
-        done = max(end, m.end())
-        if end - start <= LONGEST and len(_digits(text[start:end])) >= LEAST_DIGITS:
-            if not any(s < end and start < e for s, e in spans):
-                out.append((start, end))
+        start, end = end - len(word.lstrip(_EDGE)), start + len(word.rstrip(_EDGE))
+        while at < len(spans) and spans[at][1] <= start:
+            at += 1
+        if at == len(spans) or spans[at][0] >= end:
+            out.append((start, end))
     return out
 
 
+def _value(text: str) -> str:
+    return text if len(text) <= LONG_VALUE else hashlib.blake2b(text.encode(), digest_size=16).hexdigest()
+
+
 _SPANS = "array<struct<kind: string, start: int, end: int>>"
 _HINTS = "array<struct<kind: string, start: int, end: int, value: string, patterns: array<string>>>"
 
@@ -115,8 +142,9 @@ def _scan(docs: DataFrame) -> DataFrame:
             for text in texts.to_pylist():
                 found = fixed_spans(text)
                 fixed.append([{"kind": k, "start": s, "end": e} for k, s, e in found])
+                found = found + secret_spans(text)
                 rest = [(None, s, e) for s, e in _candidates(text, found)] if _DIGIT.search(text) else []
-                hints.append([{"kind": k, "start": s, "end": e, "value": text[s:e], "patterns": _contexts(text, s, e)}
+                hints.append([{"kind": k, "start": s, "end": e, "value": _value(text[s:e]), "patterns": _contexts(text, s, e)}
                               for k, s, e in found + rest])
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), batch.column("text_key"), pa.array(fixed, pa.list_(span)), pa.array(hints, pa.list_(hint))],
@@ -150,7 +178,7 @@ def _trusted(spark: SparkSession, links: DataFrame) -> DataFrame:
 
 
 def find_personal_data(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """(doc_id, text_key, fixed, found) of each document: spans of the fixed patterns, and those added by context.
+    """(doc_id, text_key, fixed, found) of each document: spans of the fixed patterns, and secrets and those added by context.
 
     Spans are (kind, start, end) in code points. ``text_key`` is xxhash64 of
     the text, which tells rows with the same doc_id apart. A null or empty text
@@ -163,8 +191,10 @@ def find_personal_data(spark: SparkSession, docs: DataFrame) -> DataFrame:
              .groupBy("doc_id", "text_key").agg(F.collect_set(F.struct("kind", "start", "end")).alias("found"))
              .withColumnsRenamed({"doc_id": "d", "text_key": "k"}))
     same = F.col("doc_id").eqNullSafe(F.col("d")) & (F.col("text_key") == F.col("k"))
-    return scanned.select("doc_id", "text_key", "fixed").join(added, same, "left").select(
-        "doc_id", "text_key", "fixed", F.coalesce("found", F.array().cast(_SPANS)).alias("found"))
+    secrets = F.transform(F.filter("hints", lambda h: h["kind"] == "secret"), lambda h: F.struct(
+        h["kind"].alias("kind"), h["start"].alias("start"), h["end"].alias("end")))
+    return scanned.select("doc_id", "text_key", "fixed", secrets.alias("secrets")).join(added, same, "left").select(
+        "doc_id", "text_key", "fixed", F.concat("secrets", F.coalesce("found", F.array().cast(_SPANS))).alias("found"))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame) -> DataFrame:
@@ -172,8 +202,9 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame) -> DataFrame:
 
     Where spans overlap, the one that starts first, or else is longest, is replaced.
     """
+    doc, key, spans = (unused_name(docs, name) for name in ("doc", "key", "spans"))
     found = find_personal_data(spark, docs).where(F.size("found") > 0).select(
-        F.col("doc_id").alias("d"), F.col("text_key").alias("k"), "found").dropDuplicates(["d", "k"])
+        F.col("doc_id").alias(doc), F.col("text_key").alias(key), F.col("found").alias(spans)).dropDuplicates([doc, key])
     found = write_table(spark, found, "identifier-spans")  # its size is known to the join then; it is mostly small
 
     @F.arrow_udf("string")
@@ -189,8 +220,8 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame) -> DataFrame:
             out.append("".join(parts) + text[at:] if parts else text)
         return pa.array(out, pa.string())
 
-    same = F.col("doc_id").cast("bigint").eqNullSafe(F.col("d")) & (F.xxhash64("text") == F.col("k"))
-    masked = docs.join(found, same, "left").withColumn("text", mask("text", "found"))
+    same = F.col("doc_id").cast("bigint").eqNullSafe(F.col(doc)) & (F.xxhash64("text") == F.col(key))
+    masked = docs.join(found, same, "left").withColumn("text", mask("text", spans))
     if "n_chars" in docs.columns:
         masked = masked.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return masked.select(docs.columns)

@@ -13,14 +13,14 @@ from adpulse.llm.host_quality import host_rules
 from adpulse.llm.language import fit_languages, identify_languages
 from adpulse.llm.near_duplicates import near_duplicates
 from adpulse.llm.ngram_join import similar_documents
-from adpulse.llm.personal_data import KINDS, find_personal_data
+from adpulse.llm.personal_data import FIXED_KINDS, KINDS, find_personal_data
 from adpulse.llm.pieces import decode_pieces, encode_pieces
 from adpulse.llm.repeats import repeated_passages
 from adpulse.llm.shards import shard
 from adpulse.llm.source_divergence import source_divergence
 from adpulse.llm.token_alignment import align_tokens
 from adpulse.llm.token_files import encode_ids, read_token_files, write_token_files
-from adpulse.llm.toxicity import fit_grammar, score_toxicity
+from adpulse.llm.toxicity import fit_grammar, labelled_sample, score_toxicity
 from adpulse.session import new_work_dir
 
 
@@ -37,7 +37,7 @@ def document_toxicity(spark: SparkSession, tables: str) -> DataFrame:
     """Toxicity of each document; labels of a third of the documents are held out."""
     docs = _table(spark, tables, "documents")
     labels = _table(spark, tables, "labels").where(_fold(3) != 1).select("doc_id", "toxic")
-    scored = score_toxicity(docs, fit_grammar(docs.select("doc_id", "text").join(labels, "doc_id")))
+    scored = score_toxicity(docs, fit_grammar(labelled_sample(spark, docs.select("doc_id", "text"), labels)))
     return scored.select("doc_id", (_fold(3) == 1).alias("held_out"), "score",
                          (F.col("score") >= 0.7).cast("int").alias("predicted"), "n_matches")
 
@@ -69,9 +69,10 @@ def personal_data(spark: SparkSession, tables: str) -> DataFrame:
         return F.size(F.filter("fixed", lambda s: s["kind"] == kind)).cast("bigint")
 
     return found.select(
-        "doc_id", *(counted(k).alias(f"n_{k}") for k in KINDS),
+        "doc_id", *(counted(k).alias(f"n_{k}") for k in FIXED_KINDS),
         F.sha2(listed(F.col("fixed")), 256).alias("base_sha256"),
-        listed(F.concat("fixed", "found")).alias("spans"))
+        listed(F.concat("fixed", "found")).alias("spans"),
+        F.size(F.concat("fixed", "found")).cast("bigint").alias("n_spans"))
 
 
 def benchmark_leaks(spark: SparkSession, tables: str) -> DataFrame:

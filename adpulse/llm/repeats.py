@@ -63,10 +63,11 @@ def _suffixes(docs: DataFrame) -> DataFrame:
             whole = at + HEAD <= words.first[text + 1]
             at, text = at[whole], text[whole]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").take(pa.array(text)), pa.array(words.windows(HEAD)[at].view(np.int64)),
-                 pa.array((at - words.first[text]).astype(np.int32))], ["doc_id", "head", "at"])
+                [batch.column("doc_id").take(pa.array(text)), batch.column("text_key").take(pa.array(text)),
+                 pa.array(words.windows(HEAD)[at].view(np.int64)), pa.array((at - words.first[text]).astype(np.int32))],
+                ["doc_id", "text_key", "head", "at"])
 
-    return docs.mapInArrow(run, "doc_id bigint, head bigint, at int")
+    return docs.mapInArrow(run, "doc_id bigint, text_key int, head bigint, at int")
 
 
 def _around(docs: DataFrame) -> DataFrame:
@@ -186,17 +187,19 @@ def repeated_passages(spark: SparkSession, docs: DataFrame) -> DataFrame:
 
     Passages are (start, end) in words, end exclusive, joined where they touch.
     Case of A-Z doesn't matter. Null and short texts share nothing; rows with a
-    null doc_id are left out, and rows that repeat a doc_id count as one document.
+    null doc_id are left out. Rows that repeat a doc_id count as one document: they
+    share nothing with each other, and passages may be of any of their texts.
     """
-    texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").where("doc_id is not null and text is not null")
+    texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.hash("text").alias("text_key"), "text").where(
+        "doc_id is not null and text is not null")
     suffixes = write_table(spark, _suffixes(texts), "suffixes")
     # Written, so that the joins below deal out anew and a frequent beginning can be split over tasks.
     shared = write_table(spark, suffixes.groupBy("head").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b"), F.count("*").alias("n"))
               .where("a < b").select("head", (F.col("n") > OFTEN).alias("often")), "beginnings")
 
     def near(beginnings: DataFrame) -> DataFrame:
-        kept = suffixes.join(beginnings.select("head"), "head").groupBy("doc_id").agg(F.collect_list(F.struct("head", "at")).alias("suffixes"))
-        return _around(texts.dropDuplicates(["doc_id"]).join(kept, "doc_id"))
+        kept = suffixes.join(beginnings.select("head"), "head").groupBy("doc_id", "text_key").agg(F.collect_list(F.struct("head", "at")).alias("suffixes"))
+        return _around(texts.dropDuplicates(["doc_id", "text_key"]).join(kept, ["doc_id", "text_key"]))
 
     ordered = near(shared.where("not often")).repartition("head").sortWithinPartitions("head", "suffix", "before", "doc_id", "at")
     spans = ordered.mapInArrow(_extend, _SPANS)

@@ -15,9 +15,10 @@ import re
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adpulse.llm.components import write_table
 from adpulse.llm.words import slices
 
 #: Distinct toxic texts that a grammar is fitted on, about.
@@ -118,6 +119,22 @@ class Grammar:
         return Grammar(self.insults, w[:-1], float(w[-1]))
 
 
+def labelled_sample(spark: SparkSession, docs: DataFrame, labels: DataFrame, toxic_texts: int = TOXIC_TEXTS) -> DataFrame:
+    """(text, toxic) of a sample of documents with a label, bounded like the one that ``fit_grammar`` takes.
+
+    It is chosen from ids and hashes, so only the texts in it are moved.
+    """
+    hashes = docs.where("text is not null").select("doc_id", F.xxhash64("text").alias("hash"))
+    known = write_table(spark, hashes.join(labels.where("toxic is not null").select("doc_id", F.col("toxic").cast("int").alias("toxic")), "doc_id"), "labelled-ids")
+    counts = {row["toxic"]: row["n"] for row in known.groupBy("toxic").agg(F.count_distinct("hash").alias("n")).collect()}
+    share = F.create_map(*(F.lit(x) for toxic, n in counts.items() for x in (
+        toxic, int((toxic_texts if toxic == 1 else OTHERS * toxic_texts) / n * 2**20) + 1))) if counts else F.lit(None)
+    chosen = known.where(F.pmod("hash", F.lit(2**20)) < (share[F.col("toxic")] if counts else F.lit(0)))
+    chosen = write_table(spark, chosen.groupBy("hash", "toxic").agg(F.min("doc_id").alias("doc_id")), "sampled-ids")
+    found = docs.join(F.broadcast(chosen), "doc_id").where(F.xxhash64("text") == F.col("hash"))  # as few rows as the sample has texts
+    return write_table(spark, found.select("text", "toxic"), "sampled-texts")
+
+
 def fit_grammar(labelled: DataFrame, toxic_texts: int = TOXIC_TEXTS) -> Grammar:
     """Learn from (text, toxic 0 or 1); rows with a null in either are left out.
 
