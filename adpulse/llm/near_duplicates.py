@@ -143,8 +143,8 @@ def _families(spark: SparkSession, sketch: DataFrame, percent: int) -> DataFrame
     keyed, found, before = sketch.select("doc_id", F.explode("bands").alias("band")), [], None
     while True:
         shared = keyed.groupBy("band").agg(F.min("doc_id").alias("family"), F.max("doc_id").alias("last"))
-        members = (keyed.join(shared.where("family <> last").select("band", "family"), "band")
-                   .where("doc_id <> family").select("band", "family", "doc_id"))
+        members = write_table(spark, keyed.join(shared.where("family <> last").select("band", "family"), "band")
+                              .where("doc_id <> family").select("band", "family", "doc_id"), "band-members")
         scored = write_table(spark, _scored(members.select("family", "doc_id").distinct(), own), "likely")
         found.append(scored.where(F.col("alike") >= LEAST_LIKELY).select("family", "doc_id"))
         again = scored.where(F.col("alike") < settled).select("family", "doc_id")
@@ -168,7 +168,7 @@ def _families(spark: SparkSession, sketch: DataFrame, percent: int) -> DataFrame
 def _links(size: int, percent: int):
     """A function from the documents of two blocks to a spanning forest of their links."""
     def link(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.drop_duplicates("doc_id").sort_values("doc_id")
+        group = group.drop_duplicates(["doc_id", "text"]).sort_values("doc_id")
         ids = group["doc_id"].to_numpy()
         shingles, first = WordBlock(pa.array(group["text"], pa.string())).shingles(size)
         sets = [np.unique(shingles[a:b]) for a, b in zip(first[:-1], first[1:])]
@@ -232,14 +232,14 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, size: int = 5, percent
     Documents are linked when 100 x intersection >= ``percent`` x union of
     their shingle sets; ``component_id`` is the smallest doc_id reachable and
     ``kept`` marks that document. A text without words links with nothing.
-    Rows that repeat a doc_id count as one document in the links; a row with a
+    Rows that repeat a doc_id are each compared, and their links are that document's; a row with a
     null doc_id is returned with a null component and kept.
     """
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
     sketch = write_table(spark, sketches(texts, size), "sketches")
-    leaders = (sketch.where("n_shingles > 0 and doc_id is not null").groupBy("digest", "n_shingles")
-               .agg(F.min("doc_id").alias("leader")))
-    own = sketch.join(leaders.select(F.col("leader").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    leaders = write_table(spark, sketch.where("n_shingles > 0 and doc_id is not null").groupBy("digest", "n_shingles")
+                          .agg(F.min("doc_id").alias("leader")), "sketch-leaders")
+    own = write_table(spark, sketch.join(leaders.select(F.col("leader").alias("doc_id")).distinct(), "doc_id", "left_semi"), "leading-sketches")
     families = write_table(spark, _families(spark, own, percent), "families")
     links = family_links(spark, families, texts, _links(size, percent))
     found = components(spark, links)

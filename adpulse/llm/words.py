@@ -8,6 +8,7 @@ folded to lower case unless asked otherwise. A null text is an empty one.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
@@ -38,9 +39,21 @@ _FAR = constants(1, 13)[0]
 _PLACES = constants(64, 17)
 
 
+def give_back_memory() -> None:
+    """Return freed memory to the system, as far as the C library can."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim is not None:
+        trim(0)
+
+
 def slices(batches: Iterator[pa.RecordBatch], column: str = "text",
            limit: int = 1 << 20) -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
-    """Cut batches into runs of rows with about ``limit`` bytes of text (one row at least)."""
+    """Cut batches into runs of rows with about ``limit`` bytes of text (one row at least).
+
+    Workers live on after a task, so the memory that it and earlier ones no longer use is given back.
+    """
+    give_back_memory()
     for batch in batches:
         texts = batch.column(column).cast(pa.string()).fill_null("")
         ends = np.cumsum(_lengths(texts))
@@ -50,6 +63,8 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text",
             to = max(at + 1, int(np.searchsorted(ends, floor + limit, side="right")))
             yield batch.slice(at, to - at), texts.slice(at, to - at)
             at = to
+        batch = texts = None
+    give_back_memory()
 
 
 def _offsets(texts: pa.Array) -> np.ndarray:
