@@ -34,6 +34,20 @@ def reported_max_level(ledger: DataFrame, cfg: AlertConfig = DEFAULT_ALERTS) ->
     )
 
 
+def audit_claims(ledger: DataFrame, levels: DataFrame, tiers: TierConfig = DEFAULT_TIERS) -> DataFrame:
+    """Each name's highest reported level beside its actual one, and the bonus paid too much (negative: too little).
+
+    ``levels`` has ad_name and highest_level. Labels are read in any case and
+    spelling, with or without the word Winner; others claim nothing.
+    """
+    label = F.regexp_extract(F.lower("winner_type"), r"^\s*level ([0-9]+)( winner)?\s*$", 1).try_cast("bigint")
+    known = label.between(1, len(tiers.level_floors))
+    claims = ledger.where(F.col("ad_name").isNotNull() & known).groupBy("ad_name").agg(F.max(label).alias("claimed_level"))
+    actual = F.coalesce("highest_level", F.lit(0)).cast("bigint")
+    return claims.join(levels.select("ad_name", "highest_level"), "ad_name", "left").select(
+        "ad_name", "claimed_level", actual.alias("actual_level"), (bonus_of(F.col("claimed_level"), tiers) - bonus_of(actual, tiers)).alias("overpaid"))
+
+
 def new_winners(highest: DataFrame, ledger: DataFrame, cfg: AlertConfig = DEFAULT_ALERTS) -> DataFrame:
     """Highest tiers above anything reported and whose (name, label) is not in the ledger.
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from adpulse.config import DEFAULT_INGEST, IngestConfig
 from adpulse.functions import actions as A
 from adpulse.functions.calendar import day_range
-from adpulse.functions.parsing import parse_day, parse_decimal, parse_double
+from adpulse.functions.parsing import INTEGER_RE, NUMBER_RE, parse_day, parse_decimal, parse_double, trim_space
 from adpulse.schemas import FLAT
 
 ARRIVAL = ("account_id", "ad_id", "page", "pos", "fetched_at")
@@ -138,6 +138,26 @@ def flatten(records: DataFrame, cfg: IngestConfig = DEFAULT_INGEST) -> DataFrame
     )
 
 
+def unreadable(records: DataFrame, cfg: IngestConfig = DEFAULT_INGEST) -> Column:
+    """Names of a record's columns whose values the ingest can't read and would load as zero, joined by ``', '``."""
+    def bad(value: Column, pattern: str) -> Column:
+        return ~F.coalesce(trim_space(value).rlike(pattern), F.lit(False))
+
+    def bad_entry(column: str, types: Sequence[str], pattern: str) -> Column:
+        entries = F.coalesce(F.col(column), F.array().cast(records.schema[column].dataType))
+        wanted = lambda e: F.coalesce(e["action_type"].isin(list(types)), F.lit(False))
+        return F.exists(entries, lambda e: wanted(e) & bad(e["value"], pattern))
+
+    faults = {
+        "ad_id": null_to_empty("ad_id") == "",
+        **{c: bad(F.col(c), NUMBER_RE) for c in ("spend", "clicks", "impressions")},
+        "date_start": parse_day(F.col("date_start")).isNull(),
+        "actions": bad_entry("actions", [cfg.purchase_type], INTEGER_RE),
+        "action_values": bad_entry("action_values", cfg.purchase_value_types, NUMBER_RE),
+    }
+    return F.concat_ws(", ", *(F.when(is_bad, F.lit(name)) for name, is_bad in faults.items()))
+
+
 def _ascending(col: str, descending: bool = False) -> list[Column]:
     """Sort-key fields that order ``col`` ascending (or descending), NULL last, under ``min``."""
     c = F.col(col)

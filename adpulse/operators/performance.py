@@ -9,9 +9,10 @@ of joining the raw rows.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adpulse.config import DEFAULT_TIERS, TierConfig
@@ -265,3 +266,25 @@ def current_ad_days(rows: DataFrame) -> DataFrame:
         F.max(F.struct("synced_at", "v")).alias("k"), F.count("*").alias("versions"))
     return kept.select(*(F.col(c) if c in ("ad_id", "date") else F.col("k.synced_at") if c == "synced_at" else F.col(f"k.v.{c}")
                          for c in rows.columns), "versions")
+
+
+def creative_fatigue(rows: DataFrame, as_of: dt.date, min_impressions: int = 1000, recent_days: int = 7) -> DataFrame:
+    """How far each running ad name's click-through rate has fallen from that of its best week.
+
+    A week is any seven days that end on a day with rows of the name, and
+    counts from ``min_impressions``. Names whose last such week ended more than
+    ``recent_days`` ago are no longer running. Windows run over daily sums, so
+    a name's rows are added up before they meet in one task.
+    """
+    totals = {"spend": SUM_MONEY, "clicks": "bigint", "impressions": "bigint"}
+    daily = rows.where(F.col("ad_name").isNotNull() & (F.col("date") <= F.lit(as_of))).groupBy("ad_name", "date").agg(
+        *(F.coalesce(F.sum(c), F.lit(0)).cast(t).alias(c) for c, t in totals.items()))
+    week = Window.partitionBy("ad_name").orderBy(F.unix_date("date")).rangeBetween(-6, 0)
+    weeks = daily.select("ad_name", "date", *(F.sum(c).over(week).cast(t).alias(c) for c, t in totals.items())).where(
+        F.col("impressions") >= min_impressions).withColumn("ctr", ratio(F.col("clicks"), F.col("impressions")))
+    ends = weeks.groupBy("ad_name").agg(
+        F.max(F.struct("date", "spend", "ctr")).alias("now"), F.min(F.struct((-F.col("ctr")).alias("lost"), "date", "ctr")).alias("best"))
+    now, best = F.col("now.ctr"), F.col("best.ctr")
+    return ends.where(F.col("now.date") > F.date_sub(F.lit(as_of), recent_days)).select(
+        "ad_name", F.col("now.date").alias("current_day"), F.col("now.spend").alias("current_spend"), now.alias("current_ctr"),
+        F.col("best.date").alias("best_day"), best.alias("best_ctr"), (1 - ratio(now, best)).alias("decline"))

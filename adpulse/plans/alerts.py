@@ -19,6 +19,7 @@ from adpulse.config import DEFAULT_ALERTS, DEFAULT_DATES, DEFAULT_NAMING, DEFAUL
 from adpulse.functions import naming as N
 from adpulse.functions.parsing import trim_space
 from adpulse.operators import alerts as AL
+from adpulse.operators import performance as P
 from adpulse.operators import profile as PR
 from adpulse.operators import tiers as T
 from adpulse.schemas import OUTBOX, REPORTED_WINNERS, UNREPORTED_WINNERS, WINNER_COLUMNS
@@ -111,6 +112,13 @@ def reported_max_level(spark: SparkSession, base: str) -> DataFrame:
     return AL.reported_max_level(read_table(spark, base, "reported_winners"))
 
 
+def audit_reported_winners(spark: SparkSession, base: str) -> DataFrame:
+    """Reported winners whose level doesn't hold on the current connector rows, and the bonus that cost."""
+    current = P.current_ad_days(read_table(spark, base, "connector_rows"))
+    levels = T.name_levels(T.running_totals(T.daily_totals(T.metric_rows(current))))
+    return AL.audit_claims(read_table(spark, base, "reported_winners"), levels)
+
+
 def new_winner_keys(spark: SparkSession, base: str) -> DataFrame:
     """New highest tiers per name, merged insert-only into the queue; returns the candidates."""
     state = state_over(spark, base)

@@ -11,6 +11,8 @@ from adpulse.config import DEFAULT_DATES
 from adpulse.functions.parsing import parse_decimal
 from adpulse.operators import fallback as FB
 from adpulse.operators.performance import money_sum
+from adpulse.session import new_work_dir
+from adpulse.sources.sinks import write_table
 from adpulse.sources.tables import read_table
 
 
@@ -38,6 +40,21 @@ def insight_video_metrics(spark: SparkSession, base: str) -> DataFrame:
     return FB.video_metrics(_records(spark, base))
 
 
+def quarantine_insights(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
+    """Set aside landed records with values that can't be read, so that they aren't loaded as zeros.
+
+    Writes them whole, with the names of their faulty columns, to the table
+    ``quarantine`` of the folder, and all others to ``clean``. Returns the
+    keys and faults of what was set aside.
+    """
+    folder = folder or new_work_dir(spark, "quarantine")
+    records = _records(spark, base)
+    checked = records.withColumn("faults", FB.unreadable(records))
+    write_table(checked.where("faults = ''").drop("faults"), f"{folder}/clean")
+    aside = write_table(checked.where("faults <> ''"), f"{folder}/quarantine")
+    return aside.select("account_id", "fetched_at", "page", "pos", "ad_id", "faults")
+
+
 def account_day_gaps(spark: SparkSession, base: str) -> DataFrame:
     """Days of the fetch range on which an account with data has no record."""
     d = DEFAULT_DATES

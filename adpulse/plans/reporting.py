@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adpulse.config import DEFAULT_DATES
 from adpulse.operators import performance as P
 from adpulse.operators import profile as PR
 from adpulse.operators import tiers as T
@@ -81,6 +82,11 @@ def performance_by_period(spark: SparkSession, base: str) -> DataFrame:
     return P.performance_by_period(_connector(spark, base), read_table(spark, base, "campaign_entities"))
 
 
+def creative_fatigue(spark: SparkSession, base: str) -> DataFrame:
+    """Running ad names with their click-through rate now and in their best week, to replace tired creatives in time."""
+    return P.creative_fatigue(_connector(spark, base), DEFAULT_DATES.as_of)
+
+
 def join_hierarchy(spark: SparkSession, base: str) -> DataFrame:
     """Daily ad metrics with ad set, campaign, account and currency from the entity tables."""
     return hierarchy_join(

@@ -229,3 +229,43 @@ def test_a_level_reported_by_the_first_run_is_not_alerted_again(spark, tmp_path)
     state = alerts.state_over(spark, base, str(tmp_path / "state"))
     days = [D(2025, 12, 1), D(2025, 12, 10), D(2025, 12, 21), D(2025, 12, 22)]
     assert sorted((r for d in days for r in rows_of(alerts.run_winner_days(state, rows, d, d))), key=repr) == want
+
+
+def test_unreadable_records_are_set_aside_whole(spark, tmp_path):
+    good = {"clicks": " 7 ", "impressions": "+1e3"}
+    base = write(spark, tmp_path, insight_records=[
+        landed("1", "2025-9-1", **good, actions=[("purchase", "2"), ("other", "x")], action_values=[]),
+        landed("1", "2025-9-1", **good, actions=[("purchase", "3.0")], action_values=[("omni_purchase", "3.0")]),
+        landed("1", "2025-9-1", **good, actions=[("purchase", "3.0")], action_values=[("omni_purchase", "3.0")]),
+        landed("", "2025-02-30", spend="nan", clicks=None, impressions="1_000", actions=[("purchase", None)], action_values=[("purchase", "abc")])])
+    found = fallback.quarantine_insights(spark, base, str(tmp_path / "checked"))
+    every = "ad_id, spend, clicks, impressions, date_start, actions, action_values"
+    assert rows_of(found, "ad_id", "faults") == [("", every), ("1", "actions"), ("1", "actions")]
+    assert spark.read.parquet(f"{tmp_path}/checked/clean").count() == 1
+    assert spark.read.parquet(f"{tmp_path}/checked/quarantine").where("ad_id = ''").first().spend == "nan"
+
+
+def test_fatigue_compares_the_last_week_with_the_best(spark, tmp_path):
+    day = lambda d, clicks, impressions, name="a": synced(name, "1", d, 1, 0, clicks, impressions)
+    base = write(spark, tmp_path, connector_rows=[
+        day(D(2025, 11, 1), 60, 600), day(D(2025, 11, 7), 40, 400),  # 10% of the seven days' 1,000
+        day(D(2025, 11, 8), 400, 400),  # the first day is out by now: only 800 impressions
+        day(D(2025, 12, 26), 20, 1000), day(D(2025, 12, 31), 0, None), day(D(2026, 1, 1), 999, 1000),
+        day(D(2025, 12, 24), 10, 1000, "stopped"), day(D(2025, 12, 30), 0, 1000, "never clicked"), day(D(2025, 12, 30), 9, 999, "small")])
+    got = {r[0]: r[1:] for r in rows_of(reporting.creative_fatigue(spark, base))}
+    assert got == {"a": (D(2025, 12, 31), M("2.0000"), 0.02, D(2025, 11, 7), 0.1, pytest.approx(0.8)),
+                   "never clicked": (D(2025, 12, 30), M("1.0000"), 0.0, D(2025, 12, 30), 0.0, None)}
+
+
+def test_audit_finds_bonuses_paid_on_restated_figures(spark, tmp_path):
+    later = {"synced_at": dt.datetime(2025, 11, 1)}
+    base = write(
+        spark, tmp_path,
+        connector_rows=[synced("restated", "1", D(2025, 1, 1), 6000, 9600), synced("restated", "1", D(2025, 1, 1), 1000, 1600, **later),
+                        synced("twice", "2", D(2025, 1, 1), 600, 960), synced("twice", "2", D(2025, 1, 1), 600, 960),
+                        synced("more", "3", D(2025, 1, 1), 20000, 32000)],
+        reported_winners=[{"ad_name": n, "winner_type": t} for n, t in (
+            ("restated", " LEVEL 2 winner "), ("restated", "Level 1"), ("twice", "Level 1 Winner"), ("more", "Level 1"), ("gone", "level 3"),
+            ("no claim", "Level 4"), (None, "Level 1"))])
+    assert rows_of(alerts.audit_reported_winners(spark, base)) == [
+        ("gone", 3, 0, 150), ("more", 1, 3, -125), ("restated", 2, 1, 25), ("twice", 1, 0, 25)]
