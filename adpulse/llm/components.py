@@ -23,6 +23,15 @@ def unused_name(df: DataFrame, name: str) -> str:
     return name
 
 
+#: Rows of a few numbers that an executor can hold as the small side of a join: some tens of megabytes.
+FEW_ROWS = 1_000_000
+
+
+def small_side(df: DataFrame) -> DataFrame:
+    """``df``, a written table of narrow rows, to be joined without moving the other side if it has few rows."""
+    return F.broadcast(df) if df.count() <= FEW_ROWS else df
+
+
 def _to_smallest(edges: DataFrame, both_ways: bool) -> DataFrame:
     """Link the neighbours of each node to the smallest node among it and them."""
     around = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))) if both_ways else edges

@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adpulse.llm.components import components, write_table
+from adpulse.llm.components import components, small_side, write_table
 from adpulse.llm.words import WordBlock, constants, mix, slices
 
 BANDS, ROWS = 28, 5
@@ -211,8 +211,7 @@ def family_links(spark: SparkSession, families: DataFrame, texts: DataFrame, lin
     dealt = write_table(spark, members.select("family", "doc_id", "blocks", mine.alias("block")).unionByName(first), "family-blocks")
 
     def compared(units: DataFrame) -> DataFrame:
-        # The units are a written table, so texts stay where they are as long as that is small.
-        grouped = texts.join(units, "doc_id").groupBy("family", "lo", "hi")
+        grouped = texts.join(small_side(units), "doc_id").groupBy("family", "lo", "hi")
         return grouped.applyInPandas(lambda key, rows: links(rows).assign(family=key[0]), "a bigint, b bigint, family bigint")
 
     near = write_table(spark, compared(dealt.select("family", "doc_id", F.col("block").alias("lo"), F.lit(0).alias("hi"))), "block-links")
@@ -239,7 +238,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, size: int = 5, percent
     sketch = write_table(spark, sketches(texts, size), "sketches")
     leaders = write_table(spark, sketch.where("n_shingles > 0 and doc_id is not null").groupBy("digest", "n_shingles")
                           .agg(F.min("doc_id").alias("leader")), "sketch-leaders")
-    own = write_table(spark, sketch.join(leaders.select(F.col("leader").alias("doc_id")).distinct(), "doc_id", "left_semi"), "leading-sketches")
+    own = write_table(spark, sketch.join(small_side(leaders.select(F.col("leader").alias("doc_id"))), "doc_id", "left_semi"), "leading-sketches")
     families = write_table(spark, _families(spark, own, percent), "families")
     links = family_links(spark, families, texts, _links(size, percent))
     found = components(spark, links)
