@@ -1,17 +1,20 @@
 """Toxicity by a weighted finite-state pattern grammar.
 
-Small transducers read the word classes of a clause side by side: one each for
-negation, reported speech and targets, and one for insults and threats. Together
-they name what a clause does, such as a targeted insult or a negated one, and
-the document is scored from its matched clauses, not from isolated words.
+Three small transducers, for negation, reported speech and targets, each read
+the word classes of a clause and mark the insults, slights and threats that
+they cover. Composed, they are one transducer that names each match by what
+its clause does with it, such as a targeted insult or a negated threat. A
+document is scored from the weights of these matches, not from isolated words.
 
 Closed word classes are listed below. Insults, and the weight of each kind of
-clause, are learned from labelled texts.
+match, are learned from labelled texts.
 """
 
 from __future__ import annotations
 
 import re
+from itertools import product
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -40,9 +43,13 @@ NEGATIONS = frozenset("not never no nobody isn't aren't don't nicht kein keine n
 REPORTS = frozenset("said says told called quoted wrote claimed sagte nannte schrieb dit disait appelé dijo llamó escribió".split())
 OTHER, INSULT, THREAT, TARGET, NEGATION, REPORT, SLIGHT = range(7)
 
-KINDS = ("insult", "targeted insult", "negated insult", "reported insult", "threat", "weak threat", "slight")
-#: Weights before any label is seen, and that of no match.
-PRIOR, BIAS = np.array([3.0, 4.0, 1.0, 1.0, 4.0, 0.5, 1.0]), -3.0
+#: Words that can make a match, and what a clause does with them. A match is written as the sum of its
+#: word class and one of the marks; the first transducer to mark it decides.
+HITS = (INSULT, SLIGHT, THREAT)
+PLAIN, AIMED, REPORTED, NEGATED = range(0, 28, 7)
+KINDS = tuple(hit + mark for mark in (PLAIN, AIMED, REPORTED, NEGATED) for hit in HITS)
+#: Weights before any label is seen, in the same order, and that of no match.
+PRIOR, BIAS = np.array([3.0, 1.0, 0.0, 4.0, 1.5, 4.0, 1.0, 0.5, 0.5, 1.0, 0.5, 0.5]), -3.0
 #: How firmly weights are held near those.
 RIDGE = 0.1
 #: Matches of one kind beyond so many add nothing.
@@ -53,22 +60,66 @@ NEGATION_REACH = 3
 _TOKEN = re.compile(r"[^\W\d_]+(?:'[^\W\d_]+)?|[.!?;\n]")
 
 
-def clause_kinds(classes: list[int]) -> list[int]:
-    """The kinds of the matches in one clause, given the classes of its words."""
-    aimed, reported, negated, kinds = TARGET in classes, False, 0, []
-    for now in classes:
-        if now == NEGATION:
-            negated = NEGATION_REACH + 1
-        elif now == REPORT:
-            reported = True
-        elif now == INSULT:
-            kinds.append(2 if negated else 3 if reported else 1 if aimed else 0)
-        elif now == SLIGHT:
-            kinds.append(6)
-        elif now == THREAT and aimed:
-            kinds.append(5 if negated or reported else 4)
-        negated = max(0, negated - 1)
-    return kinds
+class Transducer(NamedTuple):
+    """Rewrites symbols one by one. A path counts only if it ends in a final state."""
+
+    starts: tuple[int, ...]
+    finals: frozenset[int]
+    #: (state, symbol read) to (next state, symbol written)
+    arcs: dict[tuple[int, int], tuple[int, int]]
+
+    def then(self, other: Transducer) -> Transducer:
+        """The composition: what this one writes is read by ``other``."""
+        starts = list(product(self.starts, other.starts))
+        number = {pair: i for i, pair in enumerate(starts)}
+        symbols, waiting, arcs = {symbol for _, symbol in self.arcs}, list(starts), {}
+        while waiting:
+            pair = waiting.pop()
+            for symbol in symbols:
+                mine = self.arcs.get((pair[0], symbol))
+                theirs = other.arcs.get((pair[1], mine[1])) if mine else None
+                if theirs:
+                    after = (mine[0], theirs[0])
+                    if after not in number:
+                        number[after] = len(number)
+                        waiting.append(after)
+                    arcs[number[pair], symbol] = number[after], theirs[1]
+        finals = frozenset(i for (a, b), i in number.items() if a in self.finals and b in other.finals)
+        return Transducer(tuple(range(len(starts))), finals, arcs)
+
+    def write(self, symbols: list[int]) -> list[int]:
+        """What the first path that counts writes."""
+        for state in self.starts:
+            written = []
+            for symbol in symbols:
+                state, out = self.arcs.get((state, symbol), (None, None))
+                if state is None:
+                    break
+                written.append(out)
+            if state in self.finals:
+                return written
+        return []
+
+
+def marker(cue: int, mark: int, moves: list[tuple[int | None, int, bool]], starts=(0,), finals=None) -> Transducer:
+    """A transducer that marks matches. ``moves`` gives for each state where a word of class ``cue`` leads (None:
+    nowhere), where any other word leads, and whether matches are marked there."""
+    arcs = {}
+    for state, (on_cue, otherwise, marks) in enumerate(moves):
+        for symbol in range(NEGATED + 7):
+            after = on_cue if symbol == cue else otherwise
+            if after is not None:
+                arcs[state, symbol] = after, symbol + mark if marks and symbol in HITS else symbol
+    return Transducer(starts, frozenset(range(len(moves)) if finals is None else finals), arcs)
+
+
+#: States count the words that the last negation still covers.
+_NEGATION = marker(NEGATION, NEGATED, [(NEGATION_REACH, max(left - 1, 0), left > 0) for left in range(NEGATION_REACH + 1)])
+#: Speech is reported from a word such as "said" to the end of the clause.
+_REPORT = marker(REPORT, REPORTED, [(1, 0, False), (1, 1, True)])
+#: A target counts wherever it stands in the clause: one path has none, the other marks matches and must meet one.
+_TARGET = marker(TARGET, AIMED, [(None, 0, False), (2, 1, True), (2, 2, True)], starts=(0, 1), finals=(0, 2))
+CLAUSE = _NEGATION.then(_REPORT).then(_TARGET)
 
 
 class Grammar:
@@ -87,20 +138,24 @@ class Grammar:
         return OTHER
 
     def matches(self, texts: list[str], known: dict[str, int]) -> np.ndarray:
-        """How many clauses of each kind each text has. ``known`` remembers word classes."""
-        out = np.zeros((len(texts), len(KINDS)))
+        """How many matches of each kind each text has. ``known`` remembers word classes."""
+        out, column = np.zeros((len(texts), len(KINDS))), {kind: i for i, kind in enumerate(KINDS)}
+        hits = set(HITS)
         for row, text in enumerate(texts):
             tokens = _TOKEN.findall(text.lower())
             if len(known) > CACHE:
                 known.clear()
             known.update((t, -1 if t in ".!?;\n" else self.word_class(t)) for t in set(tokens) if t not in known)
             classes = [known[t] for t in tokens]
-            if not {INSULT, THREAT, SLIGHT}.isdisjoint(classes):
+            if not hits.isdisjoint(classes):
                 ends = [i for i, c in enumerate(classes) if c < 0] + [len(classes)]
                 begin = 0
                 for end in ends:
-                    for kind in clause_kinds(classes[begin:end]):
-                        out[row, kind] += 1
+                    clause = classes[begin:end]
+                    if not hits.isdisjoint(clause):
+                        for symbol in CLAUSE.write(clause):
+                            if symbol in column:
+                                out[row, column[symbol]] += 1
                     begin = end + 1
         return out
 
@@ -168,7 +223,10 @@ def fit_grammar(labelled: DataFrame, toxic_texts: int = TOXIC_TEXTS) -> Grammar:
 
 
 def score_toxicity(docs: DataFrame, grammar: Grammar) -> DataFrame:
-    """(doc_id, score, n_matches) of each document; a null text is an empty one, which matches nothing."""
+    """(doc_id, score, n_matches) of each row, repeated ones and those with a null doc_id too.
+
+    A null text is an empty one, which matches nothing.
+    """
     def run(batches):
         known: dict[str, int] = {}
         for batch, texts in slices(batches):

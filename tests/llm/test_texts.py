@@ -5,6 +5,7 @@ All texts here are made up for the tests, personal data and insults included.
 
 from __future__ import annotations
 
+import itertools
 import os
 import random
 import re
@@ -25,7 +26,8 @@ from adpulse.llm.near_duplicates import _families, near_duplicates, sketches
 from adpulse.llm.personal_data import find_personal_data, fixed_spans, mask_personal_data
 from adpulse.llm.repeats import LEFT, RIGHT, _extend, _extend_range, repeated_passages
 from adpulse.llm.shards import shard
-from adpulse.llm.toxicity import INSULT, NEGATION, OTHER, REPORT, TARGET, THREAT, clause_kinds, fit_grammar, score_toxicity
+from adpulse.llm.toxicity import (AIMED, CLAUSE, HITS, NEGATED, NEGATION, NEGATION_REACH, PLAIN, REPORT, REPORTED, TARGET, fit_grammar,
+                                  score_toxicity)
 
 DOCS = "doc_id bigint, text string, lang string, source string, n_chars bigint, part int"
 WORDS = [a + b for a in ("ka", "lo", "mi", "ru", "te", "so", "ve") for b in ("n", "rd", "st", "lla", "mp", "x", "q", "gh")]
@@ -268,12 +270,19 @@ def test_languages_of_held_out_texts(spark, docs):
     assert all(0 <= r.score <= 1 for r in odd.values())
 
 
-def test_clause_grammar():
-    assert clause_kinds([OTHER, INSULT]) == [0]
-    assert clause_kinds([TARGET, OTHER, INSULT]) == [1]
-    assert clause_kinds([TARGET, NEGATION, OTHER, INSULT]) == [2]
-    assert clause_kinds([REPORT, TARGET, INSULT]) == [3]
-    assert clause_kinds([THREAT]) == [] and clause_kinds([THREAT, TARGET]) == [4]
+def test_clause_grammar_equals_a_plain_reading_of_every_short_clause():
+    def read(clause):
+        for i, word in enumerate(clause):
+            if word in HITS:
+                mark = (NEGATED if NEGATION in clause[max(0, i - NEGATION_REACH):i] else REPORTED if REPORT in clause[:i]
+                        else AIMED if TARGET in clause else PLAIN)
+                yield word + mark
+            else:
+                yield word
+
+    for length in range(7):
+        for clause in itertools.product(range(7), repeat=length):
+            assert CLAUSE.write(clause) == list(read(clause))
 
 
 def test_learned_insults_find_held_out_texts(spark, docs):
