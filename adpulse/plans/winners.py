@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from adpulse.config import DEFAULT_NAMING, DEFAULT_TIERS
 from adpulse.functions import naming as N
+from adpulse.operators import families
 from adpulse.operators import tiers as T
 from adpulse.sources.tables import read_table
 
@@ -101,3 +102,8 @@ def winners_by_angle(spark: SparkSession, base: str) -> DataFrame:
         F.count(F.when(F.col("highest_level") > 0, 1)).alias("winners"),
         F.count(F.when(F.col("highest_level") == top, 1)).alias("level_3"),
     )
+
+
+def brief_families(spark: SparkSession, base: str) -> DataFrame:
+    """Creative briefs grouped with all their iterations, to see which original ideas keep producing winners."""
+    return families.brief_families(T.metric_rows(read_table(spark, base, "connector_rows")))

@@ -269,3 +269,19 @@ def test_audit_finds_bonuses_paid_on_restated_figures(spark, tmp_path):
             ("no claim", "Level 4"), (None, "Level 1"))])
     assert rows_of(alerts.audit_reported_winners(spark, base)) == [
         ("gone", 3, 0, 150), ("more", 1, 3, -125), ("restated", 2, 1, 25), ("twice", 1, 0, 25)]
+
+
+def test_brief_families_join_all_iterations(spark, tmp_path):
+    name = lambda brief, parent, rest="x": f"{brief} - hook - v - {parent} - {rest}"
+    day = D(2025, 9, 1)
+    base = write(spark, tmp_path, connector_rows=[
+        # B300 and B310 descend from B200, which has no ads; B400 from B310; B310 and B400 name each other.
+        synced(name("B300", "B200"), "1", day, 600, 960), synced(name("B300", "B200"), "2", D(2025, 9, 2), 400, 640),
+        synced(name("B310", "B200"), "3", day, 999, 9999), synced(name("B400", "B310"), "4", day, None, None),
+        synced(name("B310", "B400"), "3", day, 1, 0),
+        # A self-link, no parent, a parent that is no brief, and a winner that has no date.
+        synced(name("B500", "B500"), "5", day, 1000, 1599), synced("B600", "6", day, 5), synced(name("B600", "b200"), "7", None, 1000, 5000),
+        synced(name("b700", "B200"), "8", day, 1), synced(None, "9", day, 1)])
+    assert rows_of(winners.brief_families(spark, base)) == [
+        ("B200", 3, 4, 1, M("2000.0000"), M("11599.0000")), ("B500", 1, 1, 0, M("1000.0000"), M("1599.0000")),
+        ("B600", 1, 2, 0, M("1005.0000"), M("5000.0000"))]
