@@ -25,8 +25,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adpulse.llm.components import components, small_side, write_table
+from adpulse.llm.components import small_side, write_table
 from adpulse.llm.words import WordBlock, constants, mix, slices
+from adpulse.operators.graph import components
 
 BANDS, ROWS = 28, 5
 #: Register steps grow by this base; with 16 bits they reach sets of any real size.
