@@ -9,6 +9,7 @@ from adpulse.config import DEFAULT_DATES
 from adpulse.operators import performance as P
 from adpulse.operators import profile as PR
 from adpulse.operators import tiers as T
+from adpulse.operators.budgets import reallocate_budgets
 from adpulse.operators.hierarchy import join_hierarchy as hierarchy_join
 from adpulse.session import new_work_dir
 from adpulse.sources.sinks import write_table
@@ -113,3 +114,8 @@ def platform_url(spark: SparkSession, base: str) -> DataFrame:
     return PR.platform_url(_connector(spark, base)).select(
         "ad_name", F.col("creative_facebook_url")
     )
+
+
+def budget_reallocation(spark: SparkSession, base: str) -> DataFrame:
+    """Daily budgets within each campaign, moved from ad sets that lose money to those that win."""
+    return reallocate_budgets(_connector(spark, base), read_table(spark, base, "adset_entities"), DEFAULT_DATES.as_of)

@@ -285,3 +285,30 @@ def test_brief_families_join_all_iterations(spark, tmp_path):
     assert rows_of(winners.brief_families(spark, base)) == [
         ("B200", 3, 4, 1, M("2000.0000"), M("11599.0000")), ("B500", 1, 1, 0, M("1000.0000"), M("1599.0000")),
         ("B600", 1, 2, 0, M("1005.0000"), M("5000.0000"))]
+
+
+def test_budgets_move_to_winning_ad_sets(spark, tmp_path):
+    row = lambda adset, spend, revenue, day=D(2025, 12, 31), **more: synced("n", f"ad {adset}", day, spend, revenue, adset_id=adset, **more)
+    adset = lambda i, campaign, budget, status="ACTIVE", day=1: {
+        "adset_id": i, "campaign_id": campaign, "daily_budget": budget and M(budget), "status": status, "updated_time": dt.datetime(2025, 1, day)}
+    base = write(
+        spark, tmp_path,
+        connector_rows=[
+            row("a", 100, 99), row("b", 100, 160), row("c", 100, 320), row("c", 100, 320),  # a repeated row counts once
+            row("d", 100, 159), row("e", 99, 0), row("f", 500, 0, D(2025, 12, 17)), row("g", 200, 0), row("h", 500, 5000), row("i", 500, 5000)],
+        adset_entities=[
+            adset("a", "1", "50.03"), adset("b", "1", "10", day=2), adset("c", "1", "10"), adset("d", "1", "10"), adset("e", "1", "10"),
+            adset("f", "1", "10"), adset("g", "2", "10"), adset("h", "2", "10", "PAUSED"), adset("i", "2", None),
+            adset("b", "2", "99")])
+    found = {r.adset_id: (r.campaign_id, r.change, r.new_budget) for r in reporting.budget_reallocation(spark, base).collect()}
+    # 10.01 is freed; a third of it is 3.34.
+    assert found == {
+        "a": ("1", M("-10.0100"), M("40.0200")), "b": ("1", M("3.3400"), M("13.3400")), "c": ("1", M("6.6700"), M("16.6700")),
+        **{i: ("1", M("0.0000"), M("10.0000")) for i in "def"}, "g": ("2", M("0.0000"), M("10.0000"))}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_budgets_of_a_campaign_keep_their_total(spark, root, folder):
+    moved = reporting.budget_reallocation(spark, str(root / folder))
+    assert moved.count() and not moved.groupBy("campaign_id").agg({"change": "sum"}).where("`sum(change)` <> 0").count()
+    assert not moved.where("new_budget <= 0").count()
