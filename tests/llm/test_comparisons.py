@@ -10,6 +10,7 @@ import os
 import random
 import re
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -18,6 +19,7 @@ from adpulse.llm import ngram_join, source_divergence, token_alignment
 from adpulse.llm.ngram_join import block_keys, similar_documents, similar_rows
 from adpulse.llm.token_alignment import align_tokens, group_ends
 from adpulse.llm.token_files import ByteTokenizer
+from adpulse.session import checkpoint_root
 
 # The columns after source are names that the operators use themselves.
 DOCS = "doc_id bigint, text string, lang string, source string, part int, unit int, row int, key int, n int"
@@ -82,6 +84,18 @@ def test_texts_of_one_doc_id_belong_together(spark):
     assert sorted((r.doc_id, r.component_id) for r in found) == [(1, 1), (2, 2), (3, 2), (3, 2), (4, 2)]
 
 
+def test_ngram_join_keeps_no_block_keys_in_tables(spark):
+    folder = Path(checkpoint_root(spark).removeprefix("file:"))
+
+    def stored():
+        return sum(f.stat().st_size for f in folder.glob("adpulse/n-gram-*/*.parquet"))
+
+    before = stored()
+    docs = [(i, prose(i, 1000), "", "") for i in range(400)]
+    assert similar_documents(spark, table(spark, docs)).where("doc_id = component_id").count() == 400
+    assert stored() - before < 400 * 8 * 100  # a document of 1,000 words has more than 100 keys of 8 bytes
+
+
 def test_similar_sets_share_a_block_key():
     r = np.random.default_rng(5)
     for n in [*range(1, 60), 200, 1000]:
