@@ -100,10 +100,9 @@ def fill_links(rows: DataFrame, links: DataFrame) -> DataFrame:
     ).drop("_lk_name", "_lk_url", "_lk_thumb")
 
 
-def name_level_table(rows: DataFrame, links: DataFrame, as_of: dt.date,
-                     cfg: NamingConfig = DEFAULT_NAMING) -> DataFrame:
-    """One row per distinct name: naming attributes, first creation date and link lookup."""
-    attrs = name_attributes(first_created(rows), as_of, "ad_name", cfg, keep=["Adset_First_Created_Time"])
+def name_columns(names: DataFrame, links: DataFrame, as_of: dt.date, cfg: NamingConfig = DEFAULT_NAMING) -> DataFrame:
+    """Naming attributes and link lookup of names that come with their first creation date."""
+    attrs = name_attributes(names, as_of, "ad_name", cfg, keep=["Adset_First_Created_Time"])
     lk = links.select(
         F.col("ad_name").alias("_lk_name"),
         F.col("creative_url").alias("_lk_url"),
@@ -112,12 +111,8 @@ def name_level_table(rows: DataFrame, links: DataFrame, as_of: dt.date,
     return attrs.join(lk, attrs["ad_name"] == lk["_lk_name"], "left").drop("_lk_name")
 
 
-def build_fact(rows: DataFrame, links: DataFrame, as_of: dt.date, cfg: NamingConfig = DEFAULT_NAMING,
-               extra: Sequence[str] = ()) -> DataFrame:
-    """Connector-layout rows to the 50-column fact table; columns of ``rows`` named in ``extra`` follow."""
-    kept = filter_created(rows, as_of)
-    per_name = name_level_table(kept, links, as_of, cfg).withColumnRenamed("ad_name", "_name")
-    joined = kept.join(per_name, kept["ad_name"].eqNullSafe(per_name["_name"]), "left")
+def row_columns(kept: DataFrame, as_of: dt.date, extra: Sequence[str] = ()) -> DataFrame:
+    """The fact columns that a row tells by itself; blank creative links are NULL, to be filled by name."""
     created = parse_created_time(F.col("ad_created_time"))
     campaign = F.col("campaign")
     cols = {
@@ -130,8 +125,8 @@ def build_fact(rows: DataFrame, links: DataFrame, as_of: dt.date, cfg: NamingCon
         "Adset_Created_Time": created,
         "Campaign_Type": N.campaign_type(campaign),
         "Campaign_Format": N.campaign_format(campaign),
-        "Creative_Thumbnail_URL_Fixed": F.coalesce(blank_to_null(F.col("creative_thumbnail_url")), F.col("_lk_thumb")),
-        "Creative_Facebook_URL_Fixed": F.coalesce(blank_to_null(F.col("link_url")), F.col("_lk_url")),
+        "Creative_Thumbnail_URL_Fixed": blank_to_null(F.col("creative_thumbnail_url")),
+        "Creative_Facebook_URL_Fixed": blank_to_null(F.col("link_url")),
         "Ad_Creative_Link": F.col("link_url"),
         "Spend": F.col("spend"),
         "Ad_Created_Time": created,
@@ -141,4 +136,22 @@ def build_fact(rows: DataFrame, links: DataFrame, as_of: dt.date, cfg: NamingCon
     }
     for src, dst in METRIC_RENAMES:
         cols[dst] = F.col(src)
-    return joined.select(*[(cols[c] if c in cols else F.col(c)).alias(c) for c in FACT_COLUMNS], *extra)
+    return kept.select(*[c.alias(name) for name, c in cols.items()], *extra)
+
+
+def join_names(rows: DataFrame, names: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+    """The fact table from :func:`row_columns` and :func:`name_columns`."""
+    names = names.withColumnRenamed("ad_name", "_name")
+    joined = rows.join(names, rows["Ad_Name"].eqNullSafe(names["_name"]), "left")
+    filled = {
+        "Creative_Thumbnail_URL_Fixed": F.coalesce("Creative_Thumbnail_URL_Fixed", "_lk_thumb"),
+        "Creative_Facebook_URL_Fixed": F.coalesce("Creative_Facebook_URL_Fixed", "_lk_url"),
+    }
+    return joined.select(*[filled.get(c, F.col(c)).alias(c) for c in FACT_COLUMNS], *extra)
+
+
+def build_fact(rows: DataFrame, links: DataFrame, as_of: dt.date, cfg: NamingConfig = DEFAULT_NAMING,
+               extra: Sequence[str] = ()) -> DataFrame:
+    """Connector-layout rows to the 50-column fact table; columns of ``rows`` named in ``extra`` follow."""
+    kept = filter_created(rows, as_of)
+    return join_names(row_columns(kept, as_of, extra), name_columns(first_created(kept), links, as_of, cfg), extra)

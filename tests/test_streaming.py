@@ -174,3 +174,27 @@ def test_day_summaries_tell_winner_jobs_what_raw_rows_do(spark):
         return sorted(map(tuple, AP.with_queue_attributes(wanted, fact).collect()), key=repr)
 
     assert told(H.summary_as_fact(H.day_summary(rows))) == told(AP.connector_as_fact(rows))
+
+
+def test_fact_stream_adds_rows_without_rewriting_earlier_ones(spark):
+    from pathlib import Path
+
+    from adpulse.operators import fact as FA
+
+    work = tempfile.mkdtemp(prefix="adpulse-stream-")
+    links = spark.createDataFrame([("a", "u", "t")], "ad_name string, creative_url string, thumbnail_url string")
+    created = CONNECTOR_ROWS.fieldNames().index("ad_created_time")
+    rows, before = [], {}
+    for batch, first in enumerate(["2025-01-05", "2024-12-01"]):  # the second batch moves the name's first creation date
+        row = list(connector_row("a", D(2025, 1, 1 + batch), 10, dt.datetime(2025, 2, 1 + batch)))
+        row[created] = first
+        rows.append(tuple(row))
+        land(spark, rows[-1:], CONNECTOR_ROWS, f"{work}/landing")
+        S.start_fact_stream(spark, f"{work}/landing", f"{work}/history", f"{work}/fact", links, f"{work}/ckpt").awaitTermination()
+        files = {f: f.stat().st_mtime_ns for f in Path(f"{work}/fact").rglob("batch_id=*/*.parquet")}
+        assert len(files) > len(before) and before.items() <= files.items()
+        before = files
+    want = FA.build_fact(spark.createDataFrame(rows, CONNECTOR_ROWS), links, D(2025, 12, 31))
+    got = S.read_fact(spark, f"{work}/fact")
+    assert got.columns == want.columns and sorted(got.collect(), key=str) == sorted(want.collect(), key=str)
+    assert {r.Adset_First_Created_Time for r in got.collect()} == {D(2024, 12, 1)}
