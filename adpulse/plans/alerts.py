@@ -30,6 +30,9 @@ from adpulse.sources.tables import read_paths, read_table, table_path
 # Keys of a queue that also holds a tier again when its achievement date moves.
 DATED_PAIR = (*AL.PAIR, "achieved_date")
 
+#: Most rows of a task, about, when each daily run repeats the rows it sees.
+REPEATED_ROWS = 2_000_000
+
 
 @dataclass
 class AlertState:
@@ -170,16 +173,18 @@ def tiers_by_run(rows: DataFrame, first: dt.date, last: dt.date, tiers: TierConf
     A run sees the rows synced before it. A name's figures change only at runs
     that see new rows of it, so only those are computed. Rows are summed by
     name, day and first run before later runs repeat them, so a name's work is
-    bounded by days x runs, however many rows it has.
+    bounded by days x runs, however many rows it has. Names are dealt over as
+    many tasks as the repeated rows need, which their size before doesn't tell.
     """
     def total(column: str) -> Column:
         return F.coalesce(F.sum(column), F.lit(0)).cast(T.SUM_MONEY).alias(column)
 
     seen = F.greatest(F.lit(first), F.date_add(F.to_date("synced_at"), 1))
     metrics = rows.select("ad_name", "date", "spend", F.col("action_values_omni_purchase").alias("revenue"), seen.alias("seen"))
-    sums = metrics.where(F.col("ad_name").isNotNull() & (F.col("seen") <= F.lit(last))).groupBy("ad_name", "date", "seen").agg(
-        total("spend"), total("revenue"))
-    runs = sums.withColumn("runs", F.collect_set("seen").over(Window.partitionBy("ad_name")))
+    sums = materialize(metrics.where(F.col("ad_name").isNotNull() & (F.col("seen") <= F.lit(last))).groupBy("ad_name", "date", "seen").agg(
+        total("spend"), total("revenue")))
+    tasks = sums.count() * ((last - first).days + 1) // REPEATED_ROWS + 1
+    runs = sums.repartition(tasks, "ad_name").withColumn("runs", F.collect_set("seen").over(Window.partitionBy("ad_name")))
     repeated = runs.withColumn("run_date", F.explode("runs")).where("run_date >= seen")
     days = repeated.groupBy("ad_name", "run_date", "date").agg(total("spend"), total("revenue"))
     so_far = Window.partitionBy("ad_name", "run_date").orderBy("date").rowsBetween(Window.unboundedPreceding, 0)

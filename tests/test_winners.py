@@ -209,3 +209,12 @@ def test_daily_runs_alert_each_winner_once(spark, tmp_path):
     alerted = [tuple(r) for d in range(1, 6) for r in AP.run_winner_days(daily, rows, D(2025, 12, d), D(2025, 12, d)).collect()]
     assert sorted(alerted) == sorted(want)
     assert daily.outbox.read().count() == daily.ledger.read().count() == len(want)
+
+
+def test_daily_runs_deal_names_over_tasks_by_repeated_rows(spark, monkeypatch):
+    rows = connector(spark).unionByName(connector(spark).withColumn("synced_at", F.lit(dt.datetime(2025, 12, 3, 5))))
+    whole = AP.tiers_by_run(rows, D(2025, 12, 1), D(2025, 12, 5))
+    monkeypatch.setattr(AP, "REPEATED_ROWS", 20, raising=False)
+    dealt = AP.tiers_by_run(rows, D(2025, 12, 1), D(2025, 12, 5))
+    assert dealt.rdd.getNumPartitions() > whole.rdd.getNumPartitions() == 1
+    assert sorted(dealt.collect(), key=str) == sorted(whole.collect(), key=str) != []
