@@ -43,10 +43,11 @@ class AppendOnlyTable:
         return seeds.unionByName(read_paths(self.spark, self.schema, [self.path]).select(*cols))
 
     def append(self, df: DataFrame) -> None:
-        writer = df.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields]).write.mode("append")
+        rows = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema.fields])
         if self.partition_by:
-            writer = writer.partitionBy(*self.partition_by)
-        writer.parquet(self.path)
+            # Few files for each partition: otherwise every task writes one to each.
+            rows = rows.hint("rebalance", *map(F.col, self.partition_by))
+        rows.write.mode("append").partitionBy(*self.partition_by).parquet(self.path)
 
 
 def key_match(left: DataFrame, right: DataFrame, keys: Sequence[str], null_safe: bool) -> Column:

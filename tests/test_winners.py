@@ -218,3 +218,11 @@ def test_daily_runs_deal_names_over_tasks_by_repeated_rows(spark, monkeypatch):
     dealt = AP.tiers_by_run(rows, D(2025, 12, 1), D(2025, 12, 5))
     assert dealt.rdd.getNumPartitions() > whole.rdd.getNumPartitions() == 1
     assert sorted(dealt.collect(), key=str) == sorted(whole.collect(), key=str) != []
+
+
+def test_appends_write_few_files_to_a_partition(spark, tmp_path):
+    rows = spark.range(80).selectExpr("id", "cast(id % 2 as int) as day").repartition(8)
+    table = AppendOnlyTable(spark, rows.schema, str(tmp_path / "t"), partition_by=("day",))
+    table.append(rows)
+    assert len(list(tmp_path.glob("t/day=*/*.parquet"))) == 2
+    assert table.read().count() == 80
