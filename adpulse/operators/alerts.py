@@ -3,7 +3,9 @@
 A (name, tier) pair moves from detected to queued to reported. The queue and
 ledger are append-only; a queued pair is *pending* while the ledger has no
 row with the same ad name and tier label (exact strings, NULL equal to NULL).
-All pair logic is joins and aggregates keyed by the pair.
+All pair logic is joins and aggregates keyed by the pair. The joins sort both
+sides (``merge`` hints), so no part of a queue or ledger is sent through Spark's
+driver, however often a stream repeats them.
 """
 
 from __future__ import annotations
@@ -53,10 +55,10 @@ def new_winners(highest: DataFrame, ledger: DataFrame, cfg: AlertConfig = DEFAUL
 
     Plain equality on names: a NULL name never matches the ledger.
     """
-    hist = reported_max_level(ledger.where(F.col("ad_name").isNotNull()), cfg).withColumnRenamed("ad_name", "_h_name")
+    hist = reported_max_level(ledger.where(F.col("ad_name").isNotNull()), cfg).withColumnRenamed("ad_name", "_h_name").hint("merge")
     with_hist = highest.join(hist, highest["ad_name"] == hist["_h_name"], "left").drop("_h_name")
     above = with_hist.where(F.col("level") > F.coalesce(F.col("max_level_overall"), F.lit(0)))
-    seen = ledger.select(*PAIR).distinct()
+    seen = ledger.select(*PAIR).distinct().hint("merge")
     return above.join(
         seen, (above["ad_name"] == seen["ad_name"]) & (above["winner_type"] == seen["winner_type"]), "left_anti"
     ).drop("max_level_overall")
@@ -68,7 +70,7 @@ def pair_match(left: DataFrame, right: DataFrame) -> Column:
 
 def pending(queue: DataFrame, ledger: DataFrame) -> DataFrame:
     """Queue rows whose pair has no ledger row (null-safe, exact strings)."""
-    done = ledger.select(*PAIR).distinct()
+    done = ledger.select(*PAIR).distinct().hint("merge")
     return queue.join(done, pair_match(queue, done), "left_anti")
 
 
@@ -106,7 +108,7 @@ def delivery_summary(receipts: DataFrame, cfg: AlertConfig = DEFAULT_ALERTS) ->
 def acknowledgements(pending_rows: DataFrame, receipts: DataFrame, cfg: AlertConfig = DEFAULT_ALERTS) -> DataFrame:
     """Pending pairs with at least one delivered receipt, with delivery time and receipt count."""
     pairs = pending_rows.select(*PAIR).distinct()
-    summary = delivery_summary(receipts, cfg).where(F.col("first_delivered_at").isNotNull())
+    summary = delivery_summary(receipts, cfg).where(F.col("first_delivered_at").isNotNull()).hint("merge")
     joined = pairs.join(summary, pair_match(pairs, summary), "inner")
     return joined.select(pairs["ad_name"], pairs["winner_type"], "first_delivered_at", "receipts")
 
@@ -130,7 +132,7 @@ def outbox_records(latest: DataFrame, emitted_at: Column) -> DataFrame:
 
 def ledger_rows(latest: DataFrame, acks: DataFrame) -> DataFrame:
     """Ledger rows for acknowledged pairs, copied from their latest queue row."""
-    a = acks.select(F.col("ad_name").alias("_a_name"), F.col("winner_type").alias("_a_type"), "first_delivered_at")
+    a = acks.select(F.col("ad_name").alias("_a_name"), F.col("winner_type").alias("_a_type"), "first_delivered_at").hint("merge")
     joined = latest.join(a, latest["ad_name"].eqNullSafe(a["_a_name"]) & latest["winner_type"].eqNullSafe(a["_a_type"]))
     return joined.select(*WINNER_COLUMNS.fieldNames(), F.col("first_delivered_at").alias("reported_at"))
 

@@ -100,7 +100,7 @@ def merge_insert_only(target: AppendOnlyTable, source: DataFrame, keys: Sequence
     pruning = [k for k in target.partition_by if k in keys]
     if pruning:
         existing = existing.where(touched_partitions(source, pruning))
-    existing = existing.distinct()
+    existing = existing.distinct().hint("merge")  # both sides are sorted: no keys pass through Spark's driver
     src = source.dropDuplicates(list(keys))
     new = materialize(src.join(existing, key_match(src, existing, keys, null_safe), "left_anti"))
     target.append(new)

@@ -226,3 +226,13 @@ def test_appends_write_few_files_to_a_partition(spark, tmp_path):
     table.append(rows)
     assert len(list(tmp_path.glob("t/day=*/*.parquet"))) == 2
     assert table.read().count() == 80
+
+
+def test_pair_joins_send_no_table_through_the_driver(spark):
+    st = state(spark, ledger_rows=[ledger_row("b", "Level 1 Winner")])
+    queue, ledger = st.queue.read(), st.ledger.read()
+    receipts = spark.createDataFrame([receipt(1, "a", "Level 1 Winner", "delivered", dt.datetime(2025, 3, 1))], ALERT_RECEIPTS)
+    acks = AL.acknowledgements(AL.pending(queue, ledger), receipts)
+    for joined in (acks, AL.ledger_rows(AL.latest_queue_rows(queue), acks)):
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "Broadcast" not in plan
