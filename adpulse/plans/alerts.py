@@ -68,48 +68,61 @@ def connector_as_fact(rows: DataFrame) -> DataFrame:
         F.col("spend").alias("Spend"),
         F.col("action_values_omni_purchase").alias("Revenue"),
         F.col("actions_offsite_conversion_fb_pixel_purchase").alias("Purchases"),
-        N.editor_tag(name, DEFAULT_NAMING).alias("Editor"),
-        N.creative_type(name, DEFAULT_NAMING).alias("CreativeType"),
         trim_space(F.col("link_url")).alias("Creative_Facebook_URL_Fixed"),
     )
 
 
-def winner_candidates(fact: DataFrame, ledger: DataFrame, tiers: TierConfig = DEFAULT_TIERS,
-                      cfg: AlertConfig = DEFAULT_ALERTS) -> DataFrame:
-    """Each name's highest tier, if above anything reported, with the queue attributes."""
-    running = T.running_totals(T.daily_totals(T.metric_rows(fact, "Ad_Name", "Date", T.FACT_METRICS)))
-    highest = T.highest_level(T.first_achievements(T.tier_days(running, tiers)))
-    return with_queue_attributes(AL.new_winners(highest, ledger, cfg), fact, cfg)
+def new_levels(daily: DataFrame, ledger: DataFrame, tiers: TierConfig = DEFAULT_TIERS,
+               cfg: AlertConfig = DEFAULT_ALERTS) -> DataFrame:
+    """Each name's highest tier by its daily totals, if above anything reported."""
+    highest = T.highest_level(T.first_achievements(T.tier_days(T.running_totals(daily), tiers)))
+    return AL.new_winners(highest, ledger, cfg)
 
 
 def with_queue_attributes(fresh: DataFrame, fact: DataFrame, cfg: AlertConfig = DEFAULT_ALERTS) -> DataFrame:
-    """Add what a queue row tells of its ad name: ad id, campaign, editor, creative type and platform URL."""
+    """Add what a queue row tells of its ad name: ad id, campaign, editor, creative type and platform URL.
+
+    Few names win, so only their rows are looked at, and their tags are read once for each name.
+    """
+    name = F.col("ad_name")
+    fresh = materialize(fresh)
+    names = fresh.select(name.alias("_name")).distinct()
+    fact = fact.join(names, fact["Ad_Name"].eqNullSafe(names["_name"]), "left_semi")
     profile = PR.ad_profile(
-        fact, "Ad_Name", "Date", "Ad_Id",
-        (("Ad_Id", "ad_id"), ("Campaign_Name", "campaign_name"), ("Editor", "editor"), ("CreativeType", "creative_type")),
-    ).drop("latest_date").withColumnRenamed("ad_name", "_p_name")
-    urls = PR.platform_url(fact, "Ad_Name", F.col("Creative_Facebook_URL_Fixed"), cfg).withColumnRenamed("ad_name", "_u_name")
+        fact, "Ad_Name", "Date", "Ad_Id", (("Ad_Id", "ad_id"), ("Campaign_Name", "campaign_name")),
+    ).drop("latest_date").withColumnRenamed("ad_name", "_p_name").hint("merge")
+    urls = PR.platform_url(fact, "Ad_Name", F.col("Creative_Facebook_URL_Fixed"), cfg).withColumnRenamed("ad_name", "_u_name").hint("merge")
     return (
         fresh.join(profile, fresh["ad_name"].eqNullSafe(profile["_p_name"]), "left")
         .join(urls, fresh["ad_name"].eqNullSafe(urls["_u_name"]), "left")
         .drop("_p_name", "_u_name")
+        .withColumns({"editor": N.editor_tag(name, DEFAULT_NAMING), "creative_type": N.creative_type(name, DEFAULT_NAMING)})
     )
 
 
-def queue_winners(fact: DataFrame, state: AlertState, tiers: TierConfig = DEFAULT_TIERS,
-                  cfg: AlertConfig = DEFAULT_ALERTS,
-                  keys: Sequence[str] = AL.PAIR) -> tuple[DataFrame, DataFrame]:
-    """Insert-only merge of new winners into the queue; returns (candidates, inserted rows).
+def queue_levels(fresh: DataFrame, fact: DataFrame, state: AlertState, tiers: TierConfig = DEFAULT_TIERS,
+                 cfg: AlertConfig = DEFAULT_ALERTS,
+                 keys: Sequence[str] = AL.PAIR) -> tuple[DataFrame, DataFrame]:
+    """Insert-only merge of new levels into the queue; returns (candidates, inserted rows).
 
-    Rows match null-safely on ``keys``: a tier once queued for a name isn't
-    queued again, also after a restatement moved its achievement date.
+    ``fact`` tells the attributes of their names. Rows match null-safely on
+    ``keys``: a tier once queued for a name isn't queued again, also after a
+    restatement moved its achievement date.
     """
-    candidates = materialize(winner_candidates(fact, state.ledger.read(), tiers, cfg))
+    candidates = materialize(with_queue_attributes(fresh, fact, cfg))
     rows = AL.queue_rows(candidates, F.current_timestamp(), tiers, cfg)
     inserted = merge_insert_only(state.queue, rows, keys, null_safe=True)
     return candidates, inserted
 
 
+def queue_winners(fact: DataFrame, state: AlertState, tiers: TierConfig = DEFAULT_TIERS,
+                  cfg: AlertConfig = DEFAULT_ALERTS,
+                  keys: Sequence[str] = AL.PAIR) -> tuple[DataFrame, DataFrame]:
+    """Find the new winners of a fact table and queue them, as :func:`queue_levels` does."""
+    daily = T.daily_totals(T.metric_rows(fact, "Ad_Name", "Date", T.FACT_METRICS))
+    return queue_levels(new_levels(daily, state.ledger.read(), tiers, cfg), fact, state, tiers, cfg, keys)
+
+
 def reported_max_level(spark: SparkSession, base: str) -> DataFrame:
     """Highest tier already reported per ad name, from the ledger's labels."""
     return AL.reported_max_level(read_table(spark, base, "reported_winners"))

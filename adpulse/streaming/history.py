@@ -12,12 +12,11 @@ turns back into rows that every winner job reads.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DecimalType, IntegerType, LongType, StringType, StructField, StructType
 
-from adpulse.config import DEFAULT_ALERTS, DEFAULT_NAMING, AlertConfig
-from adpulse.functions import naming as N
+from adpulse.config import DEFAULT_ALERTS, AlertConfig
 from adpulse.functions.parsing import trim_space
 from adpulse.operators.profile import on_platform
 from adpulse.sources.tables import read_paths
@@ -54,30 +53,53 @@ def keep_batch(rows: DataFrame, history: str, batch_id: int) -> None:
 
 
 def read_buckets(spark: SparkSession, history: str, schema: StructType, buckets: list[int]) -> DataFrame:
-    """All rows kept of the names in some buckets; other buckets' files are not opened."""
+    """All rows kept of the names in some buckets, with their ``batch_id``; other buckets' files are not opened."""
     stored = StructType([*schema.fields, StructField("name_bucket", IntegerType()), StructField("batch_id", LongType())])
-    return read_paths(spark, stored, [history]).where(F.col("name_bucket").isin(buckets)).select(*schema.fieldNames())
+    return read_paths(spark, stored, [history]).where(F.col("name_bucket").isin(buckets)).drop("name_bucket")
 
 
-def _summed(rows: DataFrame) -> DataFrame:
+def kept_buckets(spark: SparkSession, history: str, batch_id: int) -> list[int]:
+    """The buckets that a kept batch has rows in, told by the folders' names."""
+    stored = StructType([StructField("name_bucket", IntegerType()), StructField("batch_id", LongType())])
+    own = read_paths(spark, stored, [history]).where(F.col("batch_id") == batch_id)
+    return sorted(r[0] for r in own.select("name_bucket").distinct().collect())
+
+
+def of_touched_names(stored: DataFrame, batch_id: int) -> DataFrame:
+    """Those stored rows whose name has rows in the latest batch.
+
+    A name's last batch tells it, so its rows are brought together once, as
+    its running totals need them anyway.
+    """
+    last = F.max("batch_id").over(Window.partitionBy("ad_name"))
+    return stored.withColumn("last_batch", last).where(F.col("last_batch") == batch_id).drop("last_batch")
+
+
+def summed(rows: DataFrame) -> DataFrame:
+    """Summary rows with one row per name and day."""
     return rows.groupBy("ad_name", "date").agg(
         F.sum("spend").cast("decimal(28,4)").alias("spend"), F.sum("revenue").cast("decimal(28,4)").alias("revenue"),
         F.sum("purchases").alias("purchases"), F.min("first_ad").alias("first_ad"),
         F.min("first_campaign").alias("first_campaign"), F.max("url").alias("url"))
 
 
+def summary_rows(rows: DataFrame, cfg: AlertConfig = DEFAULT_ALERTS) -> DataFrame:
+    """Each connector row as a summary row of its own, with the columns that winner jobs ask for only."""
+    url = trim_space(F.col("link_url"))
+    return rows.select(
+        "ad_name", "date", "spend", F.col("action_values_omni_purchase").alias("revenue"),
+        F.col("actions_offsite_conversion_fb_pixel_purchase").alias("purchases"), F.col("ad_id").alias("first_ad"),
+        F.when(F.col("campaign").isNotNull(), F.struct("ad_id", "campaign")).alias("first_campaign"),
+        F.when(on_platform(url, cfg), url).alias("url"))
+
+
 def day_summary(rows: DataFrame, cfg: AlertConfig = DEFAULT_ALERTS) -> DataFrame:
     """Connector rows as one row per name and day with all that winner jobs ask of them.
 
     ``first_ad`` is the smallest ad id, ``first_campaign`` the smallest ad id
     with a campaign name and that name, ``url`` the greatest ad-platform link.
     """
-    url = trim_space(F.col("link_url"))
-    return _summed(rows.select(
-        "ad_name", "date", "spend", F.col("action_values_omni_purchase").alias("revenue"),
-        F.col("actions_offsite_conversion_fb_pixel_purchase").alias("purchases"), F.col("ad_id").alias("first_ad"),
-        F.when(F.col("campaign").isNotNull(), F.struct("ad_id", "campaign")).alias("first_campaign"),
-        F.when(on_platform(url, cfg), url).alias("url")))
+    return summed(summary_rows(rows, cfg))
 
 
 def summary_as_fact(summary: DataFrame) -> DataFrame:
@@ -95,7 +117,6 @@ def summary_as_fact(summary: DataFrame) -> DataFrame:
     return rows.select(
         F.col("r.ad").alias("Ad_Id"), name.alias("Ad_Name"), F.col("r.campaign").alias("Campaign_Name"), F.col("date").alias("Date"),
         figure("spend").alias("Spend"), figure("revenue").alias("Revenue"), figure("purchases").alias("Purchases"),
-        N.editor_tag(name, DEFAULT_NAMING).alias("Editor"), N.creative_type(name, DEFAULT_NAMING).alias("CreativeType"),
         figure("url").alias("Creative_Facebook_URL_Fixed"))
 
 
@@ -108,4 +129,4 @@ def merge_summaries(spark: SparkSession, history: str, target: str) -> None:
     stored = read_paths(spark, StructType([*SUMMARY.fields, StructField("batch_id", LongType())]), [history])
     last = stored.agg(F.max("batch_id")).first()[0]
     if last is not None:
-        keep_batch(_summed(stored), target, last)
+        keep_batch(summed(stored), target, last)

@@ -211,3 +211,25 @@ def test_fact_stream_adds_rows_without_rewriting_earlier_ones(spark):
     got = S.read_fact(spark, f"{work}/fact")
     assert got.columns == want.columns and sorted(got.collect(), key=str) == sorted(want.collect(), key=str)
     assert {r.Adset_First_Created_Time for r in got.collect()} == {D(2024, 12, 1)}
+
+
+def test_queue_attributes_are_read_for_winning_names_only(spark):
+    from adpulse.plans import alerts as AP
+    from tests.test_winners import connector
+
+    won = spark.createDataFrame([("late",)], "ad_name string")
+    told = AP.with_queue_attributes(won, AP.connector_as_fact(connector(spark)))
+    assert [(r.ad_name, r.ad_id, r.campaign_name) for r in told.collect()] == [("late", "5", "camp late")]
+    assert "LeftSemi" in told._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_touched_names_come_with_all_their_batches(spark):
+    from adpulse.streaming import history as H
+
+    folder = tempfile.mkdtemp(prefix="adpulse-history-") + "/h"
+    for batch, names in enumerate([("a", "b", None), ("a", None)]):
+        rows = [connector_row(n, D(2025, 1, 1), 5, dt.datetime(2025, 1, 9)) for n in names]
+        H.keep_batch(H.day_summary(spark.createDataFrame(rows, CONNECTOR_ROWS)), folder, batch)
+    stored = H.read_buckets(spark, folder, H.SUMMARY, H.kept_buckets(spark, folder, 1))
+    touched = H.of_touched_names(stored, 1).collect()
+    assert sorted((r.ad_name or "", r.batch_id) for r in touched) == [("", 0), ("", 1), ("a", 0), ("a", 1)]
